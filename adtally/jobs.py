@@ -9,15 +9,19 @@ wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import framing, parse
-from adtally.plans import loads
+from adtally.operators import fetch_log, framing, parse
+from adtally.plans import loads, quality, reports, runs
 from adtally.plans import performance as perf
-from adtally.plans import quality
-from adtally.sources import stored, tables
+from adtally.schema import stored_schema
+from adtally.sources import landing, stored, tables
 from adtally.sources.workspace import fresh_dir
 
+log = logging.getLogger(__name__)
+
 
 # --- landed reports --------------------------------------------------------
 
@@ -231,3 +235,144 @@ def duplicate_load_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.preview_rows(_stats(spark, folder))
+
+
+# --- fetch log and runs -----------------------------------------------------
+
+
+def fetch_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_log.fetch_attempt_log(tables.api_responses(spark, folder)).select(*fetch_log.ATTEMPT_COLUMNS)
+
+
+def _final(spark: SparkSession, folder: str) -> DataFrame:
+    attempts = fetch_log.fetch_attempt_log(tables.api_responses(spark, folder))
+    return fetch_log.fetch_final_outcome(attempts, tables.run_requests(spark, folder))
+
+
+def fetch_final_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    return _final(spark, folder)
+
+
+def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_log.fetch_retry_summary(_final(spark, folder))
+
+
+def run_report_date(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_log.run_report_date(tables.run_requests(spark, folder))
+
+
+# --- report bookkeeping, run status and writing jobs -------------------------
+
+
+def _audit(spark: SparkSession, folder: str, check_foreign: bool = False) -> DataFrame:
+    return framing.report_audit(tables.report_lines(spark, folder), tables.report_files(spark, folder), check_foreign)
+
+
+def load_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.load_row_accounting(tables.report_lines(spark, folder), _audit(spark, folder))
+
+
+def rejected_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantined lines as a table and return it."""
+    path = fresh_dir(spark, "quarantine")
+    reports.rejected_lines_quarantine(tables.report_lines(spark, folder), _audit(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_report_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.latest_report_per_day(_audit(spark, folder), tables.report_files(spark, folder))
+
+
+def late_report_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_report_arrivals(tables.report_files(spark, folder))
+
+
+def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.missing_report_days(_audit(spark, folder), tables.report_files(spark, folder))
+
+
+def load_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.load_status(
+        _final(spark, folder), tables.report_lines(spark, folder), _audit(spark, folder), tables.report_files(spark, folder)
+    )
+
+
+def _run_load(spark: SparkSession, folder: str, which) -> DataFrame:
+    table = fresh_dir(spark, "stats")
+    return which(
+        spark,
+        tables.run_requests(spark, folder),
+        tables.api_responses(spark, folder),
+        tables.report_lines(spark, folder),
+        tables.report_files(spark, folder),
+        table,
+    ).status
+
+
+def load_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dates of manual runs; return the status table."""
+    return _run_load(spark, folder, runs.load_dates)
+
+
+def load_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Load yesterday for each scheduled run; return the status table."""
+    return _run_load(spark, folder, runs.load_daily)
+
+
+def stored_vs_landed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    landed = reports.replace_mode_rows(
+        tables.report_lines(spark, folder), _audit(spark, folder, True), tables.report_files(spark, folder)
+    )
+    return reports.stored_vs_landed_diff(_stats(spark, folder), landed)
+
+
+def _stored_copy(spark: SparkSession, folder: str) -> str:
+    """A new stored table holding the rows of ``ad_stats``."""
+    table = fresh_dir(spark, "stats")
+    stored.write_partitioned(_stats(spark, folder), table, "append")
+    return table
+
+
+def load_reports_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace-mode load over a stored table that starts as ``ad_stats``."""
+    table = _stored_copy(spark, folder)
+    loads.load_reports(
+        spark, tables.report_lines(spark, folder), tables.report_files(spark, folder), table, mode="replace"
+    )
+    return stored.read_stored(spark, table)
+
+
+def load_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict load: all rows if every report passed, otherwise none (and nothing written)."""
+    table = fresh_dir(spark, "stats")
+    try:
+        loads.load_reports(
+            spark, tables.report_lines(spark, folder), tables.report_files(spark, folder), table, strict=True
+        )
+    except loads.RejectedReportsError as err:
+        log.warning("%s", err)
+        return spark.createDataFrame([], stored_schema())
+    return stored.read_stored(spark, table)
+
+
+def write_stats_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append ``ad_stats`` to a new stored table and read it back."""
+    table = fresh_dir(spark, "stats")
+    stored.write_partitioned(_stats(spark, folder), table, "append")
+    return stored.read_stored(spark, table)
+
+
+def repair_duplicate_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair repeated rows in a stored copy of ``ad_stats``; return the repaired table."""
+    table = _stored_copy(spark, folder)
+    stored.repair_duplicate_loads(spark, table)
+    return stored.read_stored(spark, table)
+
+
+def land_raw_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every landed report as its own text file and read the folder back."""
+    root = fresh_dir(spark, "landing")
+    landing.land_raw(tables.report_lines(spark, folder), tables.report_files(spark, folder), root).write.format(
+        "noop"
+    ).mode("overwrite").save()
+    return landing.read_landed(spark, root)

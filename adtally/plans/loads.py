@@ -52,9 +52,10 @@ def latest_per_client_day(audit: DataFrame, files: DataFrame, statuses: tuple[st
     Newest is the latest ``landed_at``, ties going to the greatest
     ``report_id``.  Works on one row per file, so it stays small.
     """
-    meta = files.select("report_id", "client_login", "landed_at")
+    meta = files.select("report_id", "client_login", "report_date", "landed_at")
     return (
         audit.where(F.col("status").isin(*statuses))
+        .select("report_id")
         .join(meta, "report_id")
         .groupBy("client_login", "report_date")
         .agg(F.max(F.struct("landed_at", "report_id")).alias("newest"))
