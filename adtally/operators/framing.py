@@ -132,3 +132,77 @@ def accepted_report_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
     """
     ok = audit.where(F.col("status") == "ok").select("report_id")
     return lines.join(ok, "report_id", "left_semi")
+
+
+# --- the same steps in DuckDB SQL, used by the tests --------------------------
+
+# ASCII white space as a DuckDB character list.
+WS_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+# The header line: the 34 names joined by tabs.
+HEADER_SQL = "replace('" + HEADER_LINE.replace("\t", ",") + "', ',', chr(9))"
+# A line without one trailing CR.
+LINE_TEXT_SQL = r"regexp_replace(value, '\r$', '')"
+VALID_FOOTER_SQL = r"regexp_matches(t, '^Total rows:\s*[0-9]+\s*$')"
+
+REPORT_DATA_LINES_SQL = f"""
+SELECT report_id, line_no, t AS value
+FROM (SELECT report_id, line_no, {LINE_TEXT_SQL} AS t FROM report_lines)
+WHERE contains(t, chr(9)) AND t <> {HEADER_SQL}
+"""
+
+FOOTER_TOTALS_SQL = f"""
+SELECT report_id, line_no,
+       CASE WHEN regexp_matches(trim(t[12:], {WS_SQL}), '^[0-9]+$') THEN try_cast(trim(t[12:], {WS_SQL}) AS BIGINT) END AS total
+FROM (SELECT report_id, line_no, {LINE_TEXT_SQL} AS t FROM report_lines)
+WHERE starts_with(t, 'Total rows:')
+"""
+
+# The date of a data line: its first tab-separated field, read leniently.
+DATE_TEXT_SQL = "nullif(split_part(t, chr(9), 1), '')"
+
+
+def date_sql(x: str) -> str:
+    """DuckDB: lenient date text (yyyy[-m[-d]] with optional time) to DATE."""
+    t = f"trim({x}, {WS_SQL})"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?$') THEN "
+        f"try_cast(regexp_extract({t}, '^([0-9]{{4}})', 1) || '-' || "
+        f"lpad(coalesce(nullif(regexp_extract({t}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') || '-' || "
+        f"lpad(coalesce(nullif(regexp_extract({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') AS DATE) END"
+    )
+
+
+def report_audit_sql(check_foreign: bool = False) -> str:
+    """DuckDB: the per-report audit, optionally with the foreign-date check."""
+    foreign = (
+        "WHEN min_date <> report_date OR max_date <> report_date THEN 'foreign_date' " if check_foreign else ""
+    )
+    return f"""
+WITH l AS (SELECT report_id, {LINE_TEXT_SQL} AS t FROM report_lines),
+c AS (
+  SELECT report_id, count(*) AS n_lines,
+         max(CASE WHEN trim(t, {WS_SQL}) = 'Содержание отчета:' THEN 1 ELSE 0 END) AS banner,
+         count(*) FILTER (WHERE {VALID_FOOTER_SQL}) AS valid_footers,
+         max(CASE WHEN {VALID_FOOTER_SQL} THEN try_cast(regexp_extract(t, '([0-9]+)', 1) AS BIGINT) END) AS footer_n,
+         count(*) FILTER (WHERE t = {HEADER_SQL}) AS headers,
+         min(CASE WHEN contains(t, chr(9)) AND t <> {HEADER_SQL} THEN {date_sql(DATE_TEXT_SQL)} END) AS min_date,
+         max(CASE WHEN contains(t, chr(9)) AND t <> {HEADER_SQL} THEN {date_sql(DATE_TEXT_SQL)} END) AS max_date
+  FROM l GROUP BY report_id),
+f AS (SELECT report_id, try_cast(regexp_extract(report_id, 'report_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS report_date
+      FROM report_files)
+SELECT report_id, report_date,
+       CASE WHEN valid_footers = 1 THEN footer_n END::BIGINT AS declared_rows,
+       CASE WHEN n_lines > 0 THEN n_lines - 3 - banner END::BIGINT AS actual_rows,
+       CASE WHEN n_lines IS NULL THEN 'empty' WHEN valid_footers <> 1 THEN 'bad_footer'
+            WHEN headers <> 1 THEN 'bad_header' WHEN n_lines - 3 - banner <> footer_n THEN 'count_mismatch'
+            {foreign}ELSE 'ok' END AS status
+FROM f LEFT JOIN c USING (report_id)
+"""
+
+
+REPORT_AUDIT_SQL = report_audit_sql()
+
+ACCEPTED_REPORT_LINES_SQL = f"""
+SELECT report_id, line_no, value FROM report_lines
+WHERE report_id IN (SELECT report_id FROM ({REPORT_AUDIT_SQL}) WHERE status = 'ok')
+"""

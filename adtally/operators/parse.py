@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.casts import cast_decimal, cast_long, first_field, parse_date, path_report_date
+from adtally.operators.framing import REPORT_DATA_LINES_SQL, WS_SQL, date_sql
 from adtally.schema import (
     AVG_COLUMNS,
     COLUMN_NAMES,
@@ -128,3 +129,96 @@ def foreign_date_rows(parsed: DataFrame) -> DataFrame:
         parsed.select(*KEY, path_report_date("report_id").alias("report_date"), "Date")
         .where(F.col("Date").isNotNull() & (F.col("Date") != F.col("report_date")))
     )
+
+
+# --- the same steps in DuckDB SQL, used by the tests --------------------------
+
+
+def parse_rows_sql(data_lines_sql: str = REPORT_DATA_LINES_SQL) -> str:
+    """DuckDB: split data lines into the 34 fields with the CSV quote rule.
+
+    A field starting with a double quote and ending with one (no quote
+    inside) loses its quotes; a field whose opening quote is never closed on
+    the line takes the rest of the line, tabs included, and later fields are
+    NULL; any other field stays as written; empty fields are NULL.
+    """
+    fields = ",\n       ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(COLUMN_NAMES) if i > 0)
+    return f"""
+WITH dl AS ({data_lines_sql}),
+sp AS (SELECT *, string_split(value, chr(9)) AS parts FROM dl),
+u AS (SELECT *, coalesce(list_min(list_filter(range(1, len(parts) + 1),
+          lambda i: starts_with(parts[i], '"') AND NOT contains(array_to_string(parts[i:], chr(9))[2:], '"'))), 1000) AS uq
+      FROM sp),
+p AS (SELECT report_id, line_no, value,
+        [CASE WHEN i > uq THEN NULL
+              WHEN i = uq THEN nullif(array_to_string(parts[i:], chr(9))[2:], '')
+              WHEN starts_with(parts[i], '"') AND ends_with(parts[i], '"') AND length(parts[i]) >= 2
+                   AND NOT contains(parts[i][2:-2], '"') THEN nullif(parts[i][2:-2], '')
+              ELSE nullif(parts[i], '') END
+         FOR i IN range(1, 35)] AS f
+      FROM u)
+SELECT report_id, line_no, {date_sql("nullif(split_part(value, chr(9), 1), '')")} AS Date,
+       {fields}
+FROM p
+"""
+
+
+def long_sql(x: str) -> str:
+    t = f"trim({x}, {WS_SQL})"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$') THEN "
+        f"try_cast(regexp_replace({t}, '^([+-]?)([0-9]*)[.][0-9]*$', '\\10\\2') AS BIGINT) END"
+    )
+
+
+def decimal_sql(x: str) -> str:
+    t = f"trim({x}, {WS_SQL})"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"AND abs(try_cast({t} AS DOUBLE)) < 9999999999.5 THEN round(try_cast({t} AS DOUBLE))::DECIMAL(10,0) END"
+    )
+
+
+def typed_rows_sql(parsed_sql: str) -> str:
+    cols = []
+    for name, kind in REPORT_FIELDS:
+        if kind == "long":
+            cols.append(f"{long_sql(name)} AS {name}")
+        elif kind == "avg":
+            cols.append(f"{decimal_sql(name)} AS {name}")
+        else:
+            cols.append(name)
+    return f"SELECT report_id, line_no, {', '.join(cols)} FROM ({parsed_sql})"
+
+
+PARSE_REPORT_ROWS_SQL = parse_rows_sql()
+TYPED_REPORT_ROWS_SQL = typed_rows_sql(PARSE_REPORT_ROWS_SQL)
+DROP_UNDATED_ROWS_SQL = f"SELECT * FROM ({TYPED_REPORT_ROWS_SQL}) WHERE Date IS NOT NULL"
+DEDUP_REPORT_ROWS_SQL = f"SELECT DISTINCT {', '.join(COLUMN_NAMES)} FROM ({DROP_UNDATED_ROWS_SQL})"
+
+PARSE_REPORT_DATE_SQL = f"""
+SELECT report_id, line_no, nullif(split_part(value, chr(9), 1), '') AS date_text,
+       {date_sql("nullif(split_part(value, chr(9), 1), '')")} AS Date
+FROM ({REPORT_DATA_LINES_SQL})
+"""
+
+
+def _values_sql(names: list[str], conv) -> str:
+    picks = " UNION ".join(
+        f"SELECT split_part(value, chr(9), {COLUMN_NAMES.index(n) + 1}) AS text FROM ({REPORT_DATA_LINES_SQL}) "
+        f"WHERE len(string_split(value, chr(9))) >= {COLUMN_NAMES.index(n) + 1}"
+        for n in names
+    )
+    return f"SELECT text, {conv('text')} AS value FROM ({picks}) WHERE text <> ''"
+
+
+CAST_LONG_VALUES_SQL = _values_sql(LONG_COLUMNS, long_sql)
+CAST_DECIMAL_VALUES_SQL = _values_sql(AVG_COLUMNS, decimal_sql)
+
+FOREIGN_DATE_ROWS_SQL = f"""
+SELECT report_id, line_no, report_date, Date FROM (
+  SELECT report_id, line_no,
+         try_cast(regexp_extract(report_id, 'report_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS report_date, Date
+  FROM ({PARSE_REPORT_ROWS_SQL}))
+WHERE Date IS NOT NULL AND Date <> report_date
+"""

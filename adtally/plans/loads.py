@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.framing import AUDIT_COLUMNS, report_audit, report_data_lines
-from adtally.operators.parse import converted_rows, dedup_report_rows
+from adtally.operators.framing import AUDIT_COLUMNS, report_audit, report_audit_sql, report_data_lines
+from adtally.operators.parse import converted_rows, dedup_report_rows, parse_rows_sql, typed_rows_sql
+from adtally.schema import COLUMN_NAMES as _COLS
 from adtally.schema import DEFAULT_AVG_TYPE
 from adtally.sources.stored import MAX_ROWS_PER_FILE, write_partitioned
 from adtally.sources.workspace import fresh_dir
@@ -123,3 +124,50 @@ def load_reports(
     rows = loaded_rows(lines, counted, quote, avg_type)
     write_partitioned(rows, table, mode, max_rows_per_file)
     return LoadOutcome(load_id, audit, table, counted)
+
+
+# --- the same loads in DuckDB SQL, used by the tests --------------------------
+
+
+def rows_of_reports_sql(report_ids_sql: str) -> str:
+    """DuckDB: distinct converted rows with a date, of the given reports' data lines."""
+    lines = f"""
+SELECT report_id, line_no, t AS value
+FROM (SELECT report_id, line_no, regexp_replace(value, '\\r$', '') AS t FROM report_lines
+      WHERE report_id IN ({report_ids_sql}))
+WHERE contains(t, chr(9)) AND t <> replace('{",".join(_COLS)}', ',', chr(9))
+"""
+    typed = typed_rows_sql(parse_rows_sql(lines))
+    return f"SELECT DISTINCT {', '.join(_COLS)} FROM ({typed}) WHERE Date IS NOT NULL"
+
+
+LOAD_REPORTS_SQL = rows_of_reports_sql(f"SELECT report_id FROM ({report_audit_sql()}) WHERE status = 'ok'")
+
+# Newest ok, non-foreign delivery per client and day.
+COUNTED_REPORTS_SQL = f"""
+SELECT arg_max(report_id, (landed_at, report_id)) AS report_id
+FROM ({report_audit_sql(True)}) a JOIN report_files f USING (report_id)
+WHERE a.status = 'ok' GROUP BY f.client_login, f.report_date
+"""
+
+REPLACE_MODE_ROWS_SQL = rows_of_reports_sql(COUNTED_REPORTS_SQL)
+
+LOAD_REPORTS_REPLACE_SQL = f"""
+WITH loaded AS ({REPLACE_MODE_ROWS_SQL})
+SELECT {', '.join(_COLS)} FROM ad_stats WHERE Date NOT IN (SELECT DISTINCT Date FROM loaded)
+UNION ALL
+SELECT * FROM loaded
+"""
+
+LOAD_REPORTS_STRICT_SQL = f"""
+SELECT * FROM ({LOAD_REPORTS_SQL})
+WHERE NOT EXISTS (SELECT 1 FROM ({report_audit_sql()}) WHERE status <> 'ok')
+"""
+
+WRITE_STATS_TABLE_SQL = f"SELECT {', '.join(_COLS)} FROM ad_stats"
+REPAIR_DUPLICATE_LOADS_SQL = f"SELECT DISTINCT {', '.join(_COLS)} FROM ad_stats"
+
+LAND_RAW_REPORTS_SQL = """
+SELECT f.report_date, regexp_extract(f.report_id, '[^/]+$') AS file_name, regexp_replace(l.value, '\\r$', '') AS value
+FROM report_files f JOIN report_lines l USING (report_id)
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import utc_date
-from adtally.operators.framing import report_data_lines
-from adtally.operators.parse import parse_report_rows, typed_report_rows
-from adtally.plans.loads import latest_per_client_day, loaded_rows
+from adtally.operators.fetch_log import RUN_DATES_SQL, FETCH_FINAL_OUTCOME_SQL
+from adtally.operators.framing import REPORT_DATA_LINES_SQL, report_audit_sql, report_data_lines
+from adtally.operators.parse import parse_report_rows, parse_rows_sql, typed_report_rows, typed_rows_sql
+from adtally.plans.loads import REPLACE_MODE_ROWS_SQL, latest_per_client_day, loaded_rows
 from adtally.plans.performance import unique_rows
 from adtally.schema import COLUMN_NAMES
 
@@ -215,3 +216,126 @@ def stored_vs_landed_diff(stats: DataFrame, landed: DataFrame) -> DataFrame:
 def replace_mode_rows(lines: DataFrame, audit_foreign: DataFrame, files: DataFrame) -> DataFrame:
     """The rows a replace-mode load would store: newest ok, non-foreign delivery per client and day."""
     return loaded_rows(lines, latest_per_client_day(audit_foreign, files))
+
+
+# --- the same reports in DuckDB SQL, used by the tests ------------------------
+
+_AUDIT = report_audit_sql()
+_TYPED_ALL = typed_rows_sql(parse_rows_sql(REPORT_DATA_LINES_SQL))
+
+LOAD_ROW_ACCOUNTING_SQL = f"""
+WITH a AS ({_AUDIT}), ok AS (SELECT * FROM a WHERE status = 'ok'),
+t AS (SELECT * FROM ({_TYPED_ALL}) WHERE report_id IN (SELECT report_id FROM ok)),
+n AS (SELECT report_id, count(*) FILTER (WHERE Date IS NULL) AS null_date_rows FROM t GROUP BY report_id),
+d AS (SELECT report_id, count(*) AS loaded_rows FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM t WHERE Date IS NOT NULL)
+      GROUP BY report_id)
+SELECT report_id, report_date, declared_rows, coalesce(null_date_rows, 0)::BIGINT AS null_date_rows,
+       (declared_rows - coalesce(null_date_rows, 0) - coalesce(loaded_rows, 0))::BIGINT AS duplicate_rows,
+       coalesce(loaded_rows, 0)::BIGINT AS loaded_rows
+FROM ok LEFT JOIN n USING (report_id) LEFT JOIN d USING (report_id)
+"""
+
+REJECTED_LINES_QUARANTINE_SQL = f"""
+WITH a AS ({_AUDIT}), t AS ({_TYPED_ALL}), dl AS ({REPORT_DATA_LINES_SQL})
+SELECT * FROM (
+  SELECT t.report_id, t.line_no,
+         CASE WHEN a.status IS NULL THEN 'report_unlisted' WHEN a.status <> 'ok' THEN 'report_' || a.status
+              WHEN t.Date IS NULL THEN 'null_date' END AS reason, dl.value
+  FROM t JOIN dl USING (report_id, line_no) LEFT JOIN a USING (report_id))
+WHERE reason IS NOT NULL
+"""
+
+LATEST_REPORT_PER_DAY_SQL = f"""
+WITH a AS ({_AUDIT})
+SELECT client_login, report_date, arg_max(report_id, (landed_at, report_id)) FILTER (WHERE status = 'ok') AS report_id,
+       max(landed_at) FILTER (WHERE status = 'ok') AS landed_at, (count(*) - 1)::BIGINT AS superseded
+FROM report_files JOIN (SELECT report_id, status FROM a) USING (report_id)
+GROUP BY client_login, report_date HAVING count(*) FILTER (WHERE status = 'ok') > 0
+"""
+
+LATE_REPORT_ARRIVALS_SQL = """
+SELECT report_id, client_login, report_date, landed_at, (timezone('UTC', landed_at)::DATE - report_date)::INT AS delay_days
+FROM report_files WHERE timezone('UTC', landed_at)::DATE - report_date > 1
+"""
+
+_NEWEST_FILE_SQL = f"""
+SELECT client_login, report_date, arg_max(report_id, (landed_at, report_id)) AS report_id,
+       arg_max(status, (landed_at, report_id)) AS status, bool_or(status = 'ok') AS has_ok
+FROM report_files LEFT JOIN (SELECT report_id, status FROM ({_AUDIT})) USING (report_id)
+GROUP BY client_login, report_date
+"""
+
+MISSING_REPORT_DAYS_SQL = f"""
+WITH s AS ({_NEWEST_FILE_SQL}),
+g AS (SELECT c.client_login, d::DATE AS report_date
+      FROM (SELECT DISTINCT client_login FROM report_files) c,
+           generate_series(DATE '2024-03-18', DATE '2024-03-31', INTERVAL 1 DAY) AS t(d))
+SELECT g.client_login, g.report_date, coalesce(s.status, 'no_file') AS reason
+FROM g LEFT JOIN s USING (client_login, report_date)
+WHERE NOT coalesce(s.has_ok, false)
+"""
+
+_STORED_COST = """
+SELECT Date, CampaignId, coalesce(sum(Cost), 0)::BIGINT AS stored_cost
+FROM (SELECT DISTINCT * FROM ad_stats) WHERE CampaignId IS NOT NULL GROUP BY 1, 2
+"""
+
+STORED_VS_LANDED_DIFF_SQL = f"""
+WITH s AS ({_STORED_COST}),
+l AS (SELECT Date, CampaignId, coalesce(sum(Cost), 0)::BIGINT AS landed_cost
+      FROM ({REPLACE_MODE_ROWS_SQL}) WHERE CampaignId IS NOT NULL GROUP BY 1, 2)
+SELECT Date, CampaignId, coalesce(stored_cost, 0) AS stored_cost, coalesce(landed_cost, 0) AS landed_cost,
+       coalesce(landed_cost, 0) - coalesce(stored_cost, 0) AS diff
+FROM s FULL OUTER JOIN l USING (Date, CampaignId)
+WHERE Date IN (SELECT Date FROM s) AND Date IN (SELECT Date FROM l)
+"""
+
+# Rows a report would load on its own, per ok report.
+_ROWS_PER_OK_REPORT_SQL = f"""
+SELECT report_id, count(*) AS loaded_rows
+FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM ({_TYPED_ALL}) WHERE Date IS NOT NULL)
+GROUP BY report_id
+"""
+
+
+def _stage_sql(keyed_sql: str, key_cols: str) -> str:
+    return f"""
+WITH k AS ({keyed_sql}), s AS ({_NEWEST_FILE_SQL}), r AS ({_ROWS_PER_OK_REPORT_SQL})
+SELECT {key_cols}, k.fetch_outcome, coalesce(s.status, 'missing') AS audit_status,
+       (CASE WHEN s.status = 'ok' THEN coalesce(r.loaded_rows, 0) ELSE 0 END)::BIGINT AS rows_loaded,
+       k.fetch_outcome = 'ready' AND coalesce(s.status, 'missing') = 'ok' AS succeeded
+FROM k LEFT JOIN s ON k.client_login = s.client_login AND k.report_date = s.report_date
+LEFT JOIN r ON r.report_id = s.report_id
+"""
+
+
+LOAD_STATUS_SQL = _stage_sql(
+    f"""
+WITH fo AS ({FETCH_FINAL_OUTCOME_SQL}),
+keys AS (SELECT client_login, report_date FROM fo WHERE report_date IS NOT NULL
+         UNION SELECT client_login, report_date FROM report_files),
+ff AS (SELECT client_login, report_date, arg_max(final_outcome, (last_at, run_id)) AS fetch_outcome
+       FROM fo WHERE report_date IS NOT NULL GROUP BY 1, 2)
+SELECT keys.client_login, keys.report_date, coalesce(ff.fetch_outcome, 'not_fetched') AS fetch_outcome
+FROM keys LEFT JOIN ff USING (client_login, report_date)
+""",
+    "k.client_login, k.report_date",
+)
+
+
+def run_status_sql(dag_id: str) -> str:
+    """DuckDB: the status of every run of one kind."""
+    return _stage_sql(
+        f"""
+WITH fo AS ({FETCH_FINAL_OUTCOME_SQL}), d AS ({RUN_DATES_SQL})
+SELECT r.run_id, r.client_login, d.report_date,
+       CASE WHEN d.report_date IS NULL THEN 'invalid_date' ELSE coalesce(fo.final_outcome, 'not_fetched') END AS fetch_outcome
+FROM run_requests r JOIN d USING (run_id) LEFT JOIN fo USING (run_id)
+WHERE r.dag_id = '{dag_id}'
+""",
+        "k.run_id, k.client_login, k.report_date",
+    )
+
+
+LOAD_DATES_SQL = run_status_sql("date_load")
+LOAD_DAILY_SQL = run_status_sql("daily_load")
