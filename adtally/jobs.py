@@ -19,6 +19,7 @@ from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
 from adtally.sources.workspace import fresh_dir
+from adtally.streaming import fetch_windows, landed
 
 log = logging.getLogger(__name__)
 
@@ -376,3 +377,53 @@ def land_raw_reports(spark: SparkSession, folder: str) -> DataFrame:
         "noop"
     ).mode("overwrite").save()
     return landing.read_landed(spark, root)
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream one table file of the folder (new files matching its name are picked up too)."""
+    schema = tables.read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing listing into a stored table that starts as ``ad_stats``."""
+    table = _stored_copy(spark, folder)
+    q = landed.incremental_load(
+        _stream_table(spark, folder, "report_files"),
+        tables.report_lines(spark, folder),
+        table,
+        fresh_dir(spark, "registry"),
+        fresh_dir(spark, "checkpoint"),
+    )
+    q.awaitTermination()
+    return stored.read_stored(spark, table)
+
+
+def streaming_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing listing into a spend table per day and campaign."""
+    path = fresh_dir(spark, "daily-spend")
+    q = landed.streaming_daily_spend(
+        _stream_table(spark, folder, "report_files"),
+        tables.report_lines(spark, folder),
+        path,
+        fresh_dir(spark, "registry"),
+        fresh_dir(spark, "checkpoint"),
+    )
+    q.awaitTermination()
+    return landed.read_daily_spend(spark, path)
+
+
+def fetch_error_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fetch log into failure counts per client and UTC hour."""
+    path = fresh_dir(spark, "fetch-windows")
+    q = fetch_windows.start_failure_windows(
+        _stream_table(spark, folder, "api_responses"), path, fresh_dir(spark, "checkpoint")
+    )
+    q.awaitTermination()
+    return fetch_windows.read_failure_windows(spark, path)
