@@ -46,7 +46,12 @@ def parse_date(c: Column | str) -> Column:
     Accepts ``yyyy``, ``yyyy-m`` and ``yyyy-m-d`` with one- or two-digit parts,
     optionally followed by a space or ``T`` and a time that is ignored.
     """
-    return strip_ws(c).try_cast("date")
+    t = strip_ws(c)
+    return F.when(t.rlike(_DATE_SHAPE), t.try_cast("date"))
+
+
+# yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or 'T' and more.
+_DATE_SHAPE = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
 
 
 # sign, digits, optional point and more digits: keep sign and integer part.
@@ -61,13 +66,27 @@ def cast_long(c: Column | str) -> Column:
     64-bit range give NULL.
     """
     t = strip_ws(c)
+    # Only text shaped like a number reaches the cast: a failing try_cast is
+    # far slower than a pattern check, and most junk ('--') fails.  Text with
+    # a point is first cut to its sign and integer part.
+    integer = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
     whole = F.regexp_replace(t, _FRACTION, "$10$2")
-    return F.when(t.rlike("[0-9]"), whole.try_cast("bigint"))
+    fractional = F.when(t.rlike(_FRACTIONAL), whole.try_cast("bigint"))
+    return F.when(t.contains("."), fractional).otherwise(integer)
+
+
+_INTEGER = r"^[+-]?[0-9]+$"
+_FRACTIONAL = r"^[+-]?([0-9]+[.][0-9]*|[.][0-9]+)$"
 
 
 def cast_decimal(c: Column | str, precision: int = 10, scale: int = 0) -> Column:
     """Text to DECIMAL(p, s), rounding halves away from zero; junk and overflow NULL."""
-    return strip_ws(c).try_cast(f"decimal({precision},{scale})")
+    t = strip_ws(c)
+    return F.when(t.rlike(_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
+
+
+# optional sign, digits with an optional fraction, optional exponent
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 # 'Total rows:' then optional white space, digits, optional white space.

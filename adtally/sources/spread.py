@@ -1,0 +1,19 @@
+"""Spread a small input over all cores before heavy per-row work.
+
+A large table arrives in many splits and needs nothing.  A small one (a few
+row groups) would be parsed by one or two tasks while the other cores wait;
+a round-robin repartition to the default parallelism fixes that for the
+price of shuffling a small input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin when ``df`` has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.spread import spread
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -14,8 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed report lines: ``report_id, line_no, value``."""
-    return read_table(spark, folder, "report_lines")
+    """Landed report lines: ``report_id, line_no, value``.
+
+    Every line is parsed, so a small file is spread over all cores.
+    """
+    return spread(read_table(spark, folder, "report_lines"))
 
 
 def report_files(spark: SparkSession, folder: str) -> DataFrame:
