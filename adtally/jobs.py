@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.ml import clusters, forecast, propensity
 from adtally.operators import fetch_log, framing, parse
 from adtally.plans import loads, quality, reports, runs
 from adtally.plans import performance as perf
@@ -427,3 +428,18 @@ def fetch_error_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return fetch_windows.read_failure_windows(spark, path)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.conversion_propensity(_stats(spark, folder))
+
+
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.spend_forecast(_daily(spark, folder))
+
+
+def campaign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.campaign_clusters(_stats(spark, folder))
