@@ -1,7 +1,8 @@
 """Lenient conversions of report text, written as native Spark expressions.
 
-The original job cast text with ANSI mode off: junk became NULL, fractions in
-integer columns were truncated and decimals rounded half away from zero.  With
+Report fields are cast the way Spark casts text with ANSI mode off: junk becomes
+NULL, fractions in integer columns are truncated and decimals are rounded half
+away from zero.  With
 ANSI mode on (the Spark 4 default) a plain cast throws on junk and a plain
 ``try_cast`` rejects ``12.7`` as a bigint, so each cast here rewrites the text
 first and then uses ``try_cast``.  All of them give the same answer whether

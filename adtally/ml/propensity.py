@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.plans.performance import unique_rows
+from adtally.sources.workspace import shared_root
 
 TRAIN_UNTIL = dt.date(2024, 3, 3)
 # Weight of the prior in the smoothed historical conversion rates.
@@ -42,21 +43,24 @@ UNIT_FEATURES = [
 HISTORY_FEATURES = ["ad_rate", "campaign_rate", "ad_seen"]
 
 
+def _total(c: str):
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
 def ad_day_units(stats: DataFrame) -> DataFrame:
     """One row per (Date, AdId) with delivery totals and the conversion label."""
-    z = lambda c: F.coalesce(F.sum(c), F.lit(0))
     units = (
         unique_rows(stats)
         .where(F.col("AdId").isNotNull())
         .groupBy("Date", "AdId")
         .agg(
             F.min("CampaignId").alias("CampaignId"),
-            z("Impressions").alias("impressions"),
-            z("Clicks").alias("clicks"),
-            z("Cost").alias("cost"),
-            z("Sessions").alias("sessions"),
-            z("Bounces").alias("bounces"),
-            (z("Conversions") > 0).alias("label"),
+            _total("Impressions").alias("impressions"),
+            _total("Clicks").alias("clicks"),
+            _total("Cost").alias("cost"),
+            _total("Sessions").alias("sessions"),
+            _total("Bounces").alias("bounces"),
+            (_total("Conversions") > 0).alias("label"),
             F.count(F.lit(1)).alias("rows"),
             F.avg((F.col("AdNetworkType") == "SEARCH").cast("double")).alias("search_share"),
             F.avg((F.col("Device") == "MOBILE").cast("double")).alias("mobile_share"),
@@ -84,7 +88,10 @@ def _history(train: DataFrame, key: str, name: str, prior: float) -> DataFrame:
 
 def conversion_propensity(stats: DataFrame, train_until: dt.date = TRAIN_UNTIL) -> DataFrame:
     """Score every unit after ``train_until`` with its chance of converting."""
-    units = ad_day_units(stats)
+    # The units feed several passes (prior, scaler, model, scoring): write them
+    # once to the shared checkpoint folder instead of recomputing the dedupe.
+    shared_root(stats.sparkSession)
+    units = ad_day_units(stats).checkpoint(eager=True)
     cut = F.lit(train_until.isoformat()).cast("date")
     train = units.where(F.col("Date") <= cut)
     score = units.where(F.col("Date") > cut)
@@ -112,7 +119,7 @@ def conversion_propensity(stats: DataFrame, train_until: dt.date = TRAIN_UNTIL)
         stages=[
             VectorAssembler(inputCols=features, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(labelCol="y", featuresCol="features", maxIter=100, regParam=0.001),
+            LogisticRegression(labelCol="y", featuresCol="features", maxIter=50, regParam=0.001),
         ]
     )
     train_h = with_history(train).withColumn("y", F.col("label").cast("double"))

@@ -2,7 +2,7 @@
 
 Fields bind by position to the fixed 34-column schema; the header is never
 consulted.  Splitting uses Spark's own CSV reader (``from_csv`` with a tab
-separator), which is what the original load used: empty fields are NULL,
+separator), the way a tab-separated file is read with a fixed schema: empty fields are NULL,
 missing fields are NULL, extra fields are ignored, a field that starts with a
 double quote is quoted, and an unclosed quote runs to the end of the line.
 Everything stays a JVM expression, so the whole chain is one codegen stage.

@@ -5,8 +5,8 @@ write the audit, admit the lines of accepted reports with a semi join against
 the written audit, keep the data lines, parse and convert them, drop rows
 without a date, remove repeats across the whole batch and write ORC by day.
 
-Append mode adds the rows to the table, as the original daily job did, so a
-day loaded twice is doubled.  Replace mode makes reloading safe: each report
+Append mode adds the rows to the table, so a day loaded twice is doubled;
+that is what a plain daily append does.  Replace mode makes reloading safe: each report
 is also checked for rows dated another day (``foreign_date``), only the newest
 accepted delivery per client and day counts, and the days present in the
 loaded rows replace the stored days.
