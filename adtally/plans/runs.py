@@ -73,3 +73,55 @@ def load_daily(
 ) -> RunLoad:
     """Load yesterday for each scheduled run (``dag_id = 'daily_load'``)."""
     return load_runs(spark, runs.where(F.col("dag_id") == "daily_load"), responses, lines, files, table)
+
+
+def fetch_and_load(
+    spark: SparkSession,
+    runs: DataFrame,
+    transport,
+    landing_root: str,
+    table: str,
+    mode: str = "append",
+    max_parallel: int = 4,
+    max_attempts: int = 100,
+    sleep=None,
+) -> RunLoad:
+    """Fetch each run's date from the reporting service, land it and load it.
+
+    The fetch runs once: its result (attempts and report lines) is written
+    to a fresh folder and everything after reads that copy, so no request is
+    repeated.  Each ready report is landed as its own text file under
+    ``landing_root``, audited and loaded into ``table``; one failed date
+    leaves the others loading.  Returns the status per run.
+    """
+    import time as _time
+
+    from adtally.sources.fetch import attempts_of, fetch_reports, lines_of
+    from adtally.sources.landing import land_raw
+
+    requests = run_dates(runs).where(F.col("report_date").isNotNull()).select("run_id", "client_login", "report_date")
+    fetched_path = fresh_dir(spark, "fetched")
+    fetch_reports(requests, transport, max_attempts, max_parallel, sleep or _time.sleep).write.parquet(fetched_path)
+    fetched = spark.read.parquet(fetched_path)
+
+    attempts = attempts_of(fetched)
+    lines, files = lines_of(fetched, landing_root)
+    files = files.withColumn("landed_at", F.current_timestamp())
+    land_raw(lines, files, landing_root).write.format("noop").mode("overwrite").save()
+
+    audit = report_audit(lines, files)
+    final = attempts.groupBy("run_id").agg(F.max_by("outcome", "attempt").alias("final_outcome"))
+    dated = run_dates(runs).select("run_id", "client_login", "report_date")
+    status = run_status(dated, final, lines, audit, files)
+    status_path = fresh_dir(spark, "run-status")
+    status.write.parquet(status_path)
+    written = spark.read.parquet(status_path)
+    chosen = written.where(F.col("audit_status") == "ok").select("report_id").distinct()
+    load_reports(
+        spark,
+        lines.join(chosen, "report_id", "left_semi"),
+        files.join(chosen, "report_id", "left_semi"),
+        table,
+        mode=mode,
+    )
+    return RunLoad(written.select(*STATUS_COLUMNS), table)

@@ -13,10 +13,11 @@ task rewrites the same files, so task retries are harmless.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.casts import drop_trailing_cr
@@ -84,3 +85,74 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         drop_trailing_cr("value").alias("value"),
     )
+
+
+def _plain_path(uri: Column) -> Column:
+    """A file URI as a plain path: scheme and authority removed, escapes decoded."""
+    return F.url_decode(F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""))
+
+
+def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed text files as report lines: ``report_id`` (the file's path) and ``value``.
+
+    Text sources carry no line numbers, so ``line_no`` is NULL; the frame
+    checks and the load never depend on line order.  Zero-byte files give no
+    lines: take the listing from :func:`listed_files` so the audit calls them
+    empty.
+    """
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root).select(
+        _plain_path(F.col("_metadata.file_path")).alias("report_id"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value"),
+    )
+
+
+def listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, zero-byte ones included, as a landing listing.
+
+    The listing is file metadata only (one row per file), read on the driver
+    the way Spark's own file index is.  ``client_login`` and ``report_date``
+    come from ``client=`` and ``report_date=`` folders of the path;
+    ``landed_at`` is the file's modification time.
+    """
+    import pyarrow.fs as pafs
+
+    if root.startswith("file:"):
+        fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+    elif "://" in root:
+        fs, base = pafs.FileSystem.from_uri(root)
+    else:
+        fs, base = pafs.LocalFileSystem(), root
+    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+    rows = [
+        (("/" + i.path.lstrip("/")) if isinstance(fs, pafs.LocalFileSystem) else i.path, i.mtime)
+        for i in infos
+        if i.type == pafs.FileType.File and not os.path.basename(i.path).startswith((".", "_"))
+    ]
+    listing = spark.createDataFrame(rows, "path string, landed_at timestamp")
+    return listing.select(
+        F.col("path").alias("report_id"),
+        F.regexp_extract("path", r"client=([^/]+)", 1).alias("client_login"),
+        F.regexp_extract("path", r"report_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date").alias("report_date"),
+        "landed_at",
+    )
+
+
+def scan_tsv(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+    """Frameless tab-separated report files with the fixed 34-field schema, all as text.
+
+    Columns bind by position and the header is not consulted; ``Date`` is
+    converted with :func:`adtally.functions.casts.parse_date` from the
+    first field, so a header line or a malformed date gives NULL there.
+    """
+    from adtally.functions.casts import parse_date
+    from adtally.schema import COLUMN_NAMES, raw_schema_ddl
+
+    raw = (
+        spark.read.schema(raw_schema_ddl())
+        .option("sep", "\t")
+        .option("quote", quote if quote else "\u0000")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return raw.select(parse_date("Date").alias("Date"), *COLUMN_NAMES[1:])

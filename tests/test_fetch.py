@@ -48,3 +48,38 @@ def test_stops(spark):
 def test_never_ready_stops_at_max_attempts(spark):
     attempts, lines = _run(spark, [fetch.Response(202, {"retryIn": "1"})])
     assert len(attempts) == 5 and lines == []
+
+
+def test_fetch_and_load_reports_each_date(spark):
+    import os
+    import tempfile
+
+    from adtally.plans.runs import fetch_and_load
+    from adtally.schema import HEADER_LINE
+    from adtally.sources import stored
+
+    # A made-up report body and run table for the test.
+    row = "2024-03-18\t1\tname\tTEXT\t2\tgroup\t3" + "\tx" * 15 + "\t5\t1\t100\t1\t0\t1.5\t10\t2.49\t1\t3\t0\t--"
+    body = "\n".join(["title", HEADER_LINE, row, row.replace("\t3\t", "\t4\t"), "Total rows: 2"]) + "\n"
+    runs = spark.createDataFrame(
+        [
+            (1, "a", "date_load", dt.datetime(2024, 3, 20, 6), "UTC", "2024-03-18"),
+            (2, "b", "date_load", dt.datetime(2024, 3, 20, 6), "UTC", "2024-03-18"),
+            (3, "c", "date_load", dt.datetime(2024, 3, 20, 6), "UTC", "18.03.2024"),
+        ],
+        "run_id bigint, client_login string, dag_id string, fired_at timestamp, host_tz string, chosen_date string",
+    )
+
+    def transport(request, attempt):
+        if request["client_login"] == "a":
+            return fetch.Response(200, {"RequestId": "r1"}, body)
+        return fetch.Response(500, {}, '{"error": "made up"}')
+
+    scratch = tempfile.mkdtemp(prefix="fetch-load-")
+    table = os.path.join(scratch, "stats")
+    result = fetch_and_load(spark, runs, transport, os.path.join(scratch, "landing"), table, sleep=lambda s: None)
+    status = {r["run_id"]: r for r in result.status.collect()}
+    assert status[1]["succeeded"] and status[1]["rows_loaded"] == 2
+    assert status[2]["fetch_outcome"] == "server_error" and not status[2]["succeeded"]
+    assert status[3]["fetch_outcome"] == "invalid_date" and status[3]["audit_status"] == "missing"
+    assert stored.read_stored(spark, table).count() == 2
