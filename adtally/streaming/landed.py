@@ -2,7 +2,9 @@
 
 The stream is the landing listing (one row per landed file: ``report_id,
 client_login, report_date, landed_at``); the lines of a file are read from
-the landing store when its listing row arrives.  Each micro-batch:
+the landing store when its listing row arrives, either from a lines table
+(:func:`table_lines`) or straight from the landed text files by path
+(:func:`landed_file_lines`).  Each micro-batch:
 
 1. audits its files (frame, count and foreign dates) and writes the audit to a
    registry table, in a folder of its own batch id, so a replayed batch
@@ -37,18 +39,55 @@ def _registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).dropDuplicates(["report_id"])
 
 
+# A source of report lines: given a DataFrame of ``report_id`` values, the
+# lines (``report_id, line_no, value``) of exactly those reports.
+LineSource = Callable[[DataFrame], DataFrame]
+
+
+def table_lines(lines: DataFrame) -> LineSource:
+    """Lines kept in a table: a semi join picks the wanted reports."""
+
+    def pick(report_ids: DataFrame) -> DataFrame:
+        return lines.join(report_ids.select("report_id").distinct(), "report_id", "left_semi")
+
+    return pick
+
+
+def landed_file_lines(spark: SparkSession) -> LineSource:
+    """Lines read from the landed text files themselves, only the wanted ones.
+
+    The wanted paths (a batch's files, or one day's newest deliveries) are a
+    short list, so they are read as a list of paths and no other file is
+    opened.
+    """
+    from adtally.sources.landing import scan_lines
+
+    def pick(report_ids: DataFrame) -> DataFrame:
+        paths = [r["report_id"] for r in report_ids.select("report_id").distinct().collect()]
+        if not paths:
+            return spark.createDataFrame([], "report_id string, line_no int, value string")
+        return scan_lines(spark, paths)
+
+    return pick
+
+
 def process_landed_batch(
     batch_files: DataFrame,
     batch_id: int,
-    lines: DataFrame,
+    lines: DataFrame | LineSource,
     registry_path: str,
     sink: Callable[[DataFrame], None],
 ) -> None:
-    """Audit one batch of newly landed files and rebuild the days they touch."""
+    """Audit one batch of newly landed files and rebuild the days they touch.
+
+    Only the lines of the batch's files are read for the audit, and only the
+    lines of the deliveries that now count for the touched days are read for
+    the rebuild.
+    """
     spark = batch_files.sparkSession
+    source = table_lines(lines) if isinstance(lines, DataFrame) else lines
     files = batch_files.select("report_id", "client_login", "report_date", "landed_at").dropDuplicates(["report_id"])
-    batch_lines = lines.join(files.select("report_id"), "report_id", "left_semi")
-    audit = report_audit(batch_lines, files, check_foreign=True)
+    audit = report_audit(source(files), files, check_foreign=True)
     entries = audit.drop("report_date").join(files, "report_id").select(*REGISTRY_COLUMNS)
     (
         entries.withColumn("batch", F.lit(batch_id))
@@ -60,7 +99,7 @@ def process_landed_batch(
     registry = _registry(spark, registry_path)
     touched = registry.where((F.col("batch") == batch_id) & (F.col("status") == "ok")).select("report_date").distinct()
     counted = latest_per_client_day(registry, registry).join(touched, "report_date", "left_semi")
-    sink(loaded_rows(lines, counted))
+    sink(loaded_rows(source(counted), counted))
 
 
 def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Callable[[DataFrame], None]:
@@ -97,7 +136,7 @@ def daily_spend_sink(path: str) -> Callable[[DataFrame], None]:
 
 def start_landed_stream(
     files_stream: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | LineSource,
     registry_path: str,
     checkpoint: str,
     sink: Callable[[DataFrame], None],
@@ -120,7 +159,7 @@ def start_landed_stream(
 
 def incremental_load(
     files_stream: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | LineSource,
     table: str,
     registry_path: str,
     checkpoint: str,
@@ -132,7 +171,7 @@ def incremental_load(
 
 def streaming_daily_spend(
     files_stream: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | LineSource,
     spend_path: str,
     registry_path: str,
     checkpoint: str,

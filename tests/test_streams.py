@@ -95,3 +95,31 @@ def test_fetch_windows_restart_does_not_double_count(spark, sf001):
         os.link(src, os.path.join(source, dst))
     run()
     assert_same(fetch_windows.read_failure_windows(spark, out), sf001, fetch_windows.FETCH_ERROR_WINDOWS_SQL)
+
+
+def test_stream_reading_landed_files_by_path(spark, sf0001):
+    """Files land as text; the stream reads only the files each batch needs."""
+    from adtally.sources import landing
+
+    scratch = tempfile.mkdtemp(prefix="stream-files-")
+    root = os.path.join(scratch, "landing")
+    landing.land_raw(tables.report_lines(spark, sf0001), tables.report_files(spark, sf0001), root).collect()
+    listing = landing.listed_files(spark, root)
+    # Keep the original delivery times so "newest delivery" means the same thing.
+    times = tables.report_files(spark, sf0001).select(
+        F.element_at(F.split("report_id", "/"), -1).alias("name"), F.col("landed_at").alias("t")
+    )
+    listing = (
+        listing.withColumn("name", F.element_at(F.split("report_id", "/"), -1))
+        .join(times, "name")
+        .select("report_id", "client_login", "report_date", F.col("t").alias("landed_at"))
+    )
+    src = os.path.join(scratch, "listing")
+    listing.coalesce(1).write.parquet(src)
+    table = os.path.join(scratch, "stats")
+    stored.write_partitioned(tables.ad_stats(spark, sf0001), table, "append")
+    stream = spark.readStream.schema(listing.schema).parquet(src)
+    landed.incremental_load(
+        stream, landed.landed_file_lines(spark), table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")
+    ).awaitTermination()
+    assert_same(stored.read_stored(spark, table), sf0001, landed.INCREMENTAL_LOAD_SQL)
