@@ -29,20 +29,24 @@ log = logging.getLogger(__name__)
 
 
 def report_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: declared and actual data rows and the frame status."""
     return framing.report_audit(tables.report_lines(spark, folder), tables.report_files(spark, folder))
 
 
 def accepted_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of reports whose audit is ok; none of any other report."""
     lines = tables.report_lines(spark, folder)
     audit = framing.report_audit(lines, tables.report_files(spark, folder))
     return framing.accepted_report_lines(lines, audit)
 
 
 def report_data_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of every report, frame and blank lines removed."""
     return framing.report_data_lines(tables.report_lines(spark, folder))
 
 
 def footer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every footer line and the row count it declares."""
     return framing.footer_totals(tables.report_lines(spark, folder))
 
 
@@ -51,34 +55,42 @@ def _data_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines split by position into the 34 fields, only the date parsed."""
     return parse.parse_report_rows(_data_lines(spark, folder))
 
 
 def typed_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed fields converted to the stored types, nothing dropped."""
     return parse.typed_report_rows(parse.parse_report_rows(_data_lines(spark, folder)))
 
 
 def drop_undated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Converted rows with a valid date."""
     return parse.converted_rows(_data_lines(spark, folder))
 
 
 def dedup_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct converted rows over all landed reports."""
     return parse.dedup_report_rows(parse.converted_rows(_data_lines(spark, folder)))
 
 
 def parse_report_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date text of each data line and the date it gives."""
     return parse.parse_report_date(_data_lines(spark, folder))
 
 
 def cast_long_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct id/count text and its 64-bit value."""
     return parse.cast_long_values(_data_lines(spark, folder))
 
 
 def cast_decimal_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct average text and its decimal(10,0) value."""
     return parse.cast_decimal_values(_data_lines(spark, folder))
 
 
 def foreign_date_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows dated another day than their report's folder."""
     return parse.foreign_date_rows(parse.parse_report_rows(_data_lines(spark, folder)))
 
 
@@ -104,138 +116,172 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, impressions and clicks per campaign and day."""
     return _daily(spark, folder)
 
 
 def spend_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost over the trailing seven calendar days per campaign."""
     return perf.spend_rolling_7d(_daily(spark, folder))
 
 
 def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in cost from the campaign's previous day with data."""
     return perf.day_over_day_change(_daily(spark, folder))
 
 
 def cumulative_month_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date cost per campaign, for budget pacing."""
     return perf.cumulative_month_spend(_daily(spark, folder))
 
 
 def campaign_rank_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns ranked by cost within each day."""
     return perf.campaign_rank_daily(_daily(spark, folder))
 
 
 def spend_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's share of the day's cost."""
     return perf.spend_share_by_campaign(_daily(spark, folder))
 
 
 def campaign_active_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive days on which a campaign spent money."""
     return perf.campaign_active_streaks(_daily(spark, folder))
 
 
 def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign days far from the trailing four-week norm."""
     return perf.spend_anomalies(_daily(spark, folder))
 
 
 def weekly_campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday-based weekly totals per campaign."""
     return perf.weekly_campaign_summary(_stats(spark, folder))
 
 
 def new_ads_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads first seen on each day, with the running total."""
     return perf.new_ads_per_day(_stats(spark, folder))
 
 
 def campaign_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals, efficiency ratios and latest name per campaign."""
     return perf.campaign_totals(_stats(spark, folder))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per day with active campaigns and ads."""
     return perf.daily_totals(_stats(spark, folder))
 
 
 def weighted_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Impression- and click-weighted positions per campaign and network."""
     return perf.weighted_positions(_stats(spark, folder))
 
 
 def top_ads_by_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most clicked ads per campaign."""
     return perf.top_ads_by_clicks(_stats(spark, folder))
 
 
 def top_placements_per_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten costliest network placements per campaign."""
     return perf.top_placements_per_campaign(_stats(spark, folder))
 
 
 def device_cost_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per campaign split by device type."""
     return perf.device_cost_pivot(_stats(spark, folder))
 
 
 def device_network_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals for every device and network combination with subtotals."""
     return perf.device_network_cube(_stats(spark, folder))
 
 
 def demographic_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance and cost share by gender, age and income."""
     return perf.demographic_performance(_stats(spark, folder))
 
 
 def geo_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance per targeted region and the share shown elsewhere."""
     return perf.geo_performance(_stats(spark, folder))
 
 
 def keyword_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance per keyword phrase, case and spacing ignored."""
     return perf.keyword_performance(_stats(spark, folder))
 
 
 def keyword_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword texts that differ only in case or spacing."""
     return perf.keyword_variants(_stats(spark, folder))
 
 
 def bounce_rate_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounce rate and pages per session by device and platform."""
     return perf.bounce_rate_by_platform(_stats(spark, folder))
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions to conversions per campaign type."""
     return perf.conversion_funnel(_stats(spark, folder))
 
 
 def roas_by_targeting_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per cost by targeting category and network."""
     return perf.roas_by_targeting_category(_stats(spark, folder))
 
 
 def wasted_spend_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads that spent money without a conversion."""
     return perf.wasted_spend_ads(_stats(spark, folder))
 
 
 def placement_blocklist_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Network placements with spend and no conversion."""
     return perf.placement_blocklist_candidates(_stats(spark, folder))
 
 
 def distinct_ads_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct shown ads per day (HyperLogLog++)."""
     return perf.distinct_ads_per_day_approx(_stats(spark, folder))
 
 
 def cpc_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile cost per click by type."""
     return perf.cpc_quantiles_approx(_stats(spark, folder))
 
 
 def criterion_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 targeting criteria by impressions."""
     return perf.criterion_heavy_hitters_approx(_stats(spark, folder))
 
 
 def campaign_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's exact names and when they were seen."""
     return quality.campaign_name_history(_stats(spark, folder))
 
 
 def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad groups under several campaigns and ads under several groups."""
     return quality.hierarchy_conflicts(_stats(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and distinct values of every stored column."""
     return quality.column_null_profile(_stats(spark, folder))
 
 
 def duplicate_load_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Days holding repeated rows, the sign of a double load."""
     return quality.duplicate_load_check(_stats(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Three stored rows, chosen repeatably by ad id."""
     return quality.preview_rows(_stats(spark, folder))
 
 
@@ -243,6 +289,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct fetch response with its outcome and wait."""
     return fetch_log.fetch_attempt_log(tables.api_responses(spark, folder)).select(*fetch_log.ATTEMPT_COLUMNS)
 
 
@@ -252,14 +299,17 @@ def _final(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_final_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: date fetched, final outcome, attempts and waiting time."""
     return _final(spark, folder)
 
 
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: fetches, failures, retries and waiting time."""
     return fetch_log.fetch_retry_summary(_final(spark, folder))
 
 
 def run_report_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's report date: yesterday in its host's time zone."""
     return fetch_log.run_report_date(tables.run_requests(spark, folder))
 
 
@@ -271,6 +321,7 @@ def _audit(spark: SparkSession, folder: str, check_foreign: bool = False) -> Dat
 
 
 def load_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted report: rows loaded, undated and repeated."""
     return reports.load_row_accounting(tables.report_lines(spark, folder), _audit(spark, folder))
 
 
@@ -282,18 +333,22 @@ def rejected_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_report_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest accepted delivery per client and day."""
     return reports.latest_report_per_day(_audit(spark, folder), tables.report_files(spark, folder))
 
 
 def late_report_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that landed more than a day after their date."""
     return reports.late_report_arrivals(tables.report_files(spark, folder))
 
 
 def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Client days in the range without a loadable report."""
     return reports.missing_report_days(_audit(spark, folder), tables.report_files(spark, folder))
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and day: fetch, audit, rows loaded and success."""
     return reports.load_status(
         _final(spark, folder), tables.report_lines(spark, folder), _audit(spark, folder), tables.report_files(spark, folder)
     )
@@ -322,6 +377,7 @@ def load_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_vs_landed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored versus newest landed cost per campaign and day."""
     landed = reports.replace_mode_rows(
         tables.report_lines(spark, folder), _audit(spark, folder, True), tables.report_files(spark, folder)
     )
@@ -434,12 +490,20 @@ def fetch_error_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that an ad day converts, learned from earlier days."""
     return propensity.conversion_propensity(_stats(spark, folder))
 
 
 def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day cost forecast per campaign."""
     return forecast.spend_forecast(_daily(spark, folder))
 
 
 def campaign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns grouped by similar performance profiles (k-means)."""
     return clusters.campaign_clusters(_stats(spark, folder))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that repeat an earlier delivery of the same client and day line for line."""
+    return reports.duplicate_deliveries(tables.report_lines(spark, folder), tables.report_files(spark, folder))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.casts import first_field, parse_date
 from adtally.functions.dates import utc_date
 from adtally.operators.fetch_log import RUN_DATES_SQL, FETCH_FINAL_OUTCOME_SQL
 from adtally.operators.framing import REPORT_DATA_LINES_SQL, report_audit_sql, report_data_lines
@@ -62,16 +63,18 @@ def rejected_lines_quarantine(lines: DataFrame, audit: DataFrame) -> DataFrame:
     reports whose date is missing or invalid get ``null_date``.  Repeats are
     not quarantined: one copy of them is stored.
     """
-    data = parse_report_rows(report_data_lines(lines)).select("report_id", "line_no", "Date")
-    values = report_data_lines(lines).select("report_id", "line_no", "value")
+    data = report_data_lines(lines).select("report_id", "line_no", "value", parse_date(first_field("value")).alias("Date"))
     status = audit.select("report_id", "status")
     reason = (
         F.when(F.col("status").isNull(), F.lit("report_unlisted"))
         .when(F.col("status") != "ok", F.concat(F.lit("report_"), F.col("status")))
         .when(F.col("Date").isNull(), F.lit("null_date"))
     )
-    flagged = data.join(status, "report_id", "left").select("report_id", "line_no", reason.alias("reason"))
-    return flagged.where(F.col("reason").isNotNull()).join(values, ["report_id", "line_no"])
+    return (
+        data.join(status, "report_id", "left")
+        .select("report_id", "line_no", reason.alias("reason"), "value")
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def latest_report_per_day(audit: DataFrame, files: DataFrame) -> DataFrame:
@@ -339,3 +342,35 @@ WHERE r.dag_id = '{dag_id}'
 
 LOAD_DATES_SQL = run_status_sql("date_load")
 LOAD_DAILY_SQL = run_status_sql("daily_load")
+
+
+def duplicate_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Landed files whose content repeats an earlier delivery of the same client and day.
+
+    Each report gets a fingerprint: its line count and two order-independent
+    sums of 64-bit hashes of (line_no, value).  Both are algebraic, so the
+    lines are never shuffled by report; only one row per file is compared.
+    """
+    h1 = F.xxhash64("line_no", "value").cast("decimal(20,0)")
+    h2 = F.xxhash64(F.lit("salt"), "value", "line_no").cast("decimal(20,0)")
+    prints = lines.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
+    )
+    listed = files.select("report_id", "client_login", "report_date", "landed_at").join(prints, "report_id", "left")
+    key = ["client_login", "report_date", F.coalesce("n", F.lit(0)).alias("n"), "s1", "s2"]
+    keyed = listed.select("report_id", "landed_at", *key)
+    first = keyed.groupBy("client_login", "report_date", "n", "s1", "s2").agg(
+        F.min(F.struct("landed_at", "report_id")).alias("first"), F.count(F.lit(1)).alias("copies")
+    )
+    return (
+        keyed.join(first.where(F.col("copies") > 1), ["client_login", "report_date", "n", "s1", "s2"])
+        .where(F.col("report_id") != F.col("first.report_id"))
+        .select(
+            "report_id",
+            "client_login",
+            "report_date",
+            "landed_at",
+            F.col("first.report_id").alias("original_report_id"),
+            F.col("n").alias("lines"),
+        )
+    )

@@ -81,3 +81,25 @@ def test_quotes_and_short_and_long_rows(spark):
     assert got[3]["Conversions"] == "--"
     no_quotes = {r["line_no"]: r for r in parse.parse_report_rows(lines, quote="").collect()}
     assert no_quotes[0]["Criterion"] == '"red shoes"'
+
+
+def test_duplicate_deliveries_match_line_by_line_comparison(spark, sf001):
+    from adtally.plans.reports import duplicate_deliveries
+    from adtally.sources import tables
+
+    lines = tables.report_lines(spark, sf001)
+    files = tables.report_files(spark, sf001)
+    got = {(r["report_id"], r["original_report_id"]) for r in duplicate_deliveries(lines, files).collect()}
+    content: dict = {}
+    for r in lines.collect():
+        content.setdefault(r["report_id"], []).append((r["line_no"], r["value"]))
+    meta = sorted(((r["landed_at"], r["report_id"]), r["client_login"], r["report_date"]) for r in files.collect())
+    expected, seen = set(), {}
+    for (landed, rid_), client, day in meta:
+        key = (client, day, tuple(sorted(content.get(rid_, []))))
+        if key in seen:
+            expected.add((rid_, seen[key]))
+        else:
+            seen[key] = rid_
+    assert got == expected
+    assert got
