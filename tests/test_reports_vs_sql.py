@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from adtally import jobs
@@ -44,14 +46,8 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, sf001, name):
-    assert_same(getattr(jobs, name)(spark, sf001), sf001, CASES[name])
-
-
-@pytest.mark.parametrize("name", ["campaign_totals", "keyword_variants", "geo_performance", "device_network_cube"])
-def test_report_matches_sql_on_odd_rows(spark, name):
-    import os
-
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(getattr(jobs, name)(spark, odd), odd, CASES[name])
+def test_report_matches_sql(spark, name, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(getattr(jobs, name)(spark, folder), folder, CASES[name])
