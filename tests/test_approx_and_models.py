@@ -78,6 +78,24 @@ def test_forecast_covers_seven_days_per_campaign(spark, sf001):
     assert per and all(r["n"] == 7 and r["lo"] >= 0 for r in per)
 
 
+def test_forecast_beats_repeating_last_week_on_held_out_days(spark, sf001):
+    import datetime as dt
+
+    from adtally.ml.forecast import spend_forecast
+    from adtally.plans.performance import campaign_daily_spend
+
+    daily = campaign_daily_spend(tables.ad_stats(spark, sf001))
+    cut = daily.agg(F.max("Date")).first()[0] - dt.timedelta(days=7)
+    train = daily.where(F.col("Date") <= cut)
+    actual = {(r["CampaignId"], r["Date"]): r["cost"] for r in daily.where(F.col("Date") > cut).collect()}
+    last_week = {(r["CampaignId"], r["Date"] + dt.timedelta(days=7)): r["cost"] for r in
+                 train.where(F.col("Date") > cut - dt.timedelta(days=7)).collect()}
+    forecast = {(r["CampaignId"], r["forecast_date"]): r["cost_forecast"] for r in spend_forecast(train).collect()}
+    ours = sum(abs(v - actual.get(k, 0)) for k, v in forecast.items())
+    naive = sum(abs(last_week.get(k, 0) - actual.get(k, 0)) for k in forecast)
+    assert ours < naive
+
+
 def test_clusters_are_stable_assignments(spark, sf001):
     got = jobs.campaign_clusters(spark, sf001).collect()
     campaigns = tables.ad_stats(spark, sf001).where(F.col("CampaignId").isNotNull()).select("CampaignId").distinct().count()
