@@ -101,3 +101,25 @@ def test_clusters_are_stable_assignments(spark, sf001):
     campaigns = tables.ad_stats(spark, sf001).where(F.col("CampaignId").isNotNull()).select("CampaignId").distinct().count()
     assert len(got) == campaigns
     assert len({r["cluster"] for r in got}) >= 2
+
+
+def test_clusters_are_a_kmeans_fixed_point(spark, sf001):
+    import numpy as np
+
+    from adtally.ml.clusters import WEEKDAYS
+
+    rows = jobs.campaign_clusters(spark, sf001).collect()
+    x = np.array(
+        [
+            [np.log1p(r["avg_daily_cost"]), r["ctr"], np.log1p(r["cpc"]), r["conversion_rate"], r["active_share"]]
+            + [r[f"share_{d}"] for d in WEEKDAYS]
+            for r in rows
+        ]
+    )
+    std = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / np.where(std > 0, std, 1.0)
+    labels = np.array([r["cluster"] for r in rows])
+    centers = {c: z[labels == c].mean(axis=0) for c in set(labels)}
+    for point, label in zip(z, labels):
+        dists = {c: np.sum((point - m) ** 2) for c, m in centers.items()}
+        assert dists[label] <= min(dists.values()) + 1e-9
