@@ -138,6 +138,31 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landing_listing_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of newly landed files under ``root``, as a landing listing.
+
+    Only file metadata is selected, so file contents are not read here; the
+    stream's lines come from :func:`adtally.streaming.landed.landed_file_lines`.
+    A zero-byte file never appears in a file stream; it could not be loaded
+    anyway (its audit is ``empty``).
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(root).select("path", "modificationTime")
+    path = _plain_path(F.col("path"))
+    return files.select(
+        path.alias("report_id"),
+        F.regexp_extract(path, r"client=([^/]+)", 1).alias("client_login"),
+        F.regexp_extract(path, r"report_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date").alias("report_date"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def scan_tsv(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     """Frameless tab-separated report files with the fixed 34-field schema, all as text.
 

@@ -123,3 +123,54 @@ def test_stream_reading_landed_files_by_path(spark, sf0001):
         stream, landed.landed_file_lines(spark), table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")
     ).awaitTermination()
     assert_same(stored.read_stored(spark, table), sf0001, landed.INCREMENTAL_LOAD_SQL)
+
+
+def test_stream_watching_the_landing_folder(spark, sf0001):
+    """New text files in the landing folder are loaded once each, across restarts."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from adtally.sources import landing
+    from adtally.plans import loads
+
+    scratch = tempfile.mkdtemp(prefix="stream-folder-")
+    staged, root = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
+    lines, files = tables.report_lines(spark, sf0001), tables.report_files(spark, sf0001)
+    landing.land_raw(lines, files, staged).collect()
+    names = sorted(
+        (r["landed_at"], r["report_id"]) for r in files.select("landed_at", "report_id").collect()
+    )
+    table = os.path.join(scratch, "stats")
+    registry, checkpoint = os.path.join(scratch, "reg"), os.path.join(scratch, "ck")
+
+    def deliver(batch):
+        # Deliver in landing order; modification times follow that order.
+        for _, rid in batch:
+            rel = rid.split("/report_date=")[0].rsplit("/", 1)[-1], "report_date=" + rid.split("/report_date=")[1]
+            src = os.path.join(staged, rel[1])
+            dst = os.path.join(root, rel[0], rel[1])
+            os.makedirs(os.path.dirname(dst), exist_ok=True)
+            with open(src, "rb") as f_in, open(dst, "wb") as f_out:
+                f_out.write(f_in.read())
+            time.sleep(0.01)
+
+    def run():
+        stream = landing.landing_listing_stream(spark, root, files_per_batch=4)
+        landed.incremental_load(stream, landed.landed_file_lines(spark), table, registry, checkpoint).awaitTermination()
+
+    half = len(names) // 2
+    deliver(names[:half])
+    run()
+    deliver(names[half:])
+    run()
+    registry_ids = {r["report_id"] for r in spark.read.parquet(registry).select("report_id").collect()}
+    nonempty = {r["report_id"] for r in lines.select("report_id").distinct().collect()}
+    assert len(registry_ids) == len(nonempty)
+
+    expected = os.path.join(scratch, "expected")
+    loads.load_reports(spark, landing.scan_lines(spark, root), landing.listed_files(spark, root), expected, mode="replace")
+    got = stored.read_stored(spark, table)
+    want = stored.read_stored(spark, expected)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where(F.col("Date").isNotNull()).count() > 0
