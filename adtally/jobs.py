@@ -507,3 +507,8 @@ def campaign_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that repeat an earlier delivery of the same client and day line for line."""
     return reports.duplicate_deliveries(tables.report_lines(spark, folder), tables.report_files(spark, folder))
+
+
+def landed_field_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed report and converted field: values and how many fail to convert."""
+    return reports.landed_field_quality(tables.report_lines(spark, folder))

@@ -32,16 +32,18 @@ def _csv_options(quote: str) -> dict[str, str]:
     return {"sep": "\t", "quote": quote if quote else "\u0000", "mode": "PERMISSIVE"}
 
 
-def parse_report_rows(data_lines: DataFrame, quote: str = '"') -> DataFrame:
+def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool = False) -> DataFrame:
     """Split data lines into the 34 fields, all text except ``Date``.
 
     ``Date`` is parsed from the first tab-separated field as written (see
     :func:`adtally.functions.casts.parse_date`); the other 33 fields keep
-    their text exactly, white space and Unicode included.
+    their text exactly, white space and Unicode included.  ``keep_value``
+    keeps the line itself as a last column.
     """
     fields = F.from_csv(F.col("value"), raw_schema_ddl(), _csv_options(quote)).alias("f")
-    return data_lines.select(*KEY, parse_date(first_field("value")).alias("Date"), fields).select(
-        *KEY, "Date", *[F.col(f"f.`{n}`").alias(n) for n in COLUMN_NAMES[1:]]
+    value = ["value"] if keep_value else []
+    return data_lines.select(*KEY, parse_date(first_field("value")).alias("Date"), fields, *value).select(
+        *KEY, "Date", *[F.col(f"f.`{n}`").alias(n) for n in COLUMN_NAMES[1:]], *value
     )
 
 

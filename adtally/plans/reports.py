@@ -16,10 +16,18 @@ from adtally.functions.casts import first_field, parse_date
 from adtally.functions.dates import utc_date
 from adtally.operators.fetch_log import RUN_DATES_SQL, FETCH_FINAL_OUTCOME_SQL
 from adtally.operators.framing import REPORT_DATA_LINES_SQL, report_audit_sql, report_data_lines
-from adtally.operators.parse import parse_report_rows, parse_rows_sql, typed_report_rows, typed_rows_sql
+from adtally.functions.casts import cast_decimal, cast_long
+from adtally.operators.parse import (
+    decimal_sql,
+    long_sql,
+    parse_report_rows,
+    parse_rows_sql,
+    typed_report_rows,
+    typed_rows_sql,
+)
 from adtally.plans.loads import REPLACE_MODE_ROWS_SQL, latest_per_client_day, loaded_rows
 from adtally.plans.performance import unique_rows
-from adtally.schema import COLUMN_NAMES
+from adtally.schema import AVG_COLUMNS, COLUMN_NAMES, LONG_COLUMNS
 
 
 def rows_per_report(lines: DataFrame, report_ids: DataFrame) -> DataFrame:
@@ -374,3 +382,64 @@ def duplicate_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
             F.col("n").alias("lines"),
         )
     )
+
+
+
+def landed_field_quality(lines: DataFrame) -> DataFrame:
+    """Per landed report and converted field: non-empty values and those that fail to convert.
+
+    The load turns unreadable ids, counts, averages and dates into NULL
+    without a trace; this view shows, per delivery, how often that happens,
+    so a change in the service's formats is seen on the day it lands.  Each
+    line's fields become (field, text, unreadable) entries and are counted
+    with algebraic aggregates, so the lines are never shuffled by report.
+    """
+    parsed = parse_report_rows(report_data_lines(lines), keep_value=True)
+    date_text = first_field("value")
+    entries = [
+        F.struct(
+            F.lit("Date").alias("field"),
+            date_text.alias("text"),
+            (date_text.isNotNull() & F.col("Date").isNull()).alias("unreadable"),
+        )
+    ]
+    for name in COLUMN_NAMES:
+        if name in LONG_COLUMNS or name in AVG_COLUMNS:
+            converted = cast_long(name) if name in LONG_COLUMNS else cast_decimal(name)
+            entries.append(
+                F.struct(
+                    F.lit(name).alias("field"),
+                    F.col(name).alias("text"),
+                    (F.col(name).isNotNull() & converted.isNull()).alias("unreadable"),
+                )
+            )
+    values = parsed.select("report_id", F.explode(F.array(*entries)).alias("e")).select("report_id", "e.*")
+    return (
+        values.where(F.col("text").isNotNull())
+        .groupBy("report_id", "field")
+        .agg(F.count(F.lit(1)).alias("values"), F.count_if("unreadable").alias("unreadable"))
+        .select("*", (F.col("unreadable") / F.col("values")).alias("unreadable_share"))
+    )
+
+
+def _field_quality_sql() -> str:
+    parsed = parse_rows_sql(REPORT_DATA_LINES_SQL)
+    parts = [
+        "SELECT report_id, 'Date' AS field, split_part(dl.value, chr(9), 1) AS text, p.Date IS NULL AS unreadable "
+        "FROM p JOIN dl USING (report_id, line_no) WHERE split_part(dl.value, chr(9), 1) <> ''"
+    ]
+    for name in COLUMN_NAMES:
+        if name in LONG_COLUMNS or name in AVG_COLUMNS:
+            conv = long_sql(name) if name in LONG_COLUMNS else decimal_sql(name)
+            parts.append(f"SELECT report_id, '{name}', {name}, ({conv}) IS NULL FROM p WHERE {name} IS NOT NULL")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH dl AS ({REPORT_DATA_LINES_SQL}), p AS ({parsed}),
+v AS ({union})
+SELECT report_id, field, count(*)::BIGINT AS "values", count(*) FILTER (WHERE unreadable)::BIGINT AS unreadable,
+       (count(*) FILTER (WHERE unreadable))::DOUBLE / count(*) AS unreadable_share
+FROM v GROUP BY report_id, field
+"""
+
+
+LANDED_FIELD_QUALITY_SQL = _field_quality_sql()

@@ -26,6 +26,7 @@ CASES = {
     "load_status": reports.LOAD_STATUS_SQL,
     "load_dates": reports.LOAD_DATES_SQL,
     "load_daily": reports.LOAD_DAILY_SQL,
+    "landed_field_quality": reports.LANDED_FIELD_QUALITY_SQL,
 }
 
 
