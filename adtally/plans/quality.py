@@ -116,9 +116,17 @@ GROUP BY Date HAVING max(copies) > 1
 """
 
 
-def preview_rows(stats: DataFrame, n: int = 3) -> DataFrame:
-    """``n`` stored rows chosen repeatably: by AdId, then every other column, nulls last."""
-    order = [F.col("AdId").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in COLUMN_NAMES if c != "AdId"]
+def preview_rows(stats: DataFrame, n: int = 3, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` stored rows chosen repeatably.
+
+    Rows are ordered by ``order_by`` (default ``AdId``), then by every other
+    column in stored order, ascending with nulls last, so ties never make
+    the choice arbitrary.  Spark keeps only the top ``n`` per task before
+    merging, so no full sort happens.
+    """
+    first = order_by or ["AdId"]
+    rest = [c for c in COLUMN_NAMES if c not in first]
+    order = [F.col(c).asc_nulls_last() for c in first + rest]
     return stats.select(*COLUMN_NAMES).orderBy(*order).limit(n)
 
 
