@@ -69,3 +69,22 @@ def test_strict_load_writes_nothing_and_names_rejects(spark, sf0001):
         assert {rid for rid, _ in err.rejected} == bad
         assert all(rid in str(err) for rid in bad)
     assert not os.path.exists(table)
+
+
+def test_repair_rewrites_only_days_with_repeats(spark, sf001):
+    stats = tables.ad_stats(spark, sf001)
+    table = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    stored.write_partitioned(stats, table, "append", max_rows_per_file=1000)
+    repeated = {r["Date"] for r in stored.duplicate_days(stats).collect()}
+    assert repeated, "the table is expected to hold repeated days"
+    before = {f: os.path.getmtime(f) for f in _orc_files(table)}
+    report = stored.repair_duplicate_loads(spark, table, max_rows_per_file=1000)
+    assert {r["Date"] for r in report.collect()} == repeated
+    after = {f: os.path.getmtime(f) for f in _orc_files(table)}
+    untouched = {f: t for f, t in before.items() if not any(f"Date={d}" in f for d in repeated)}
+    assert untouched == {f: t for f, t in after.items() if f in untouched}
+    fixed = stored.read_stored(spark, table)
+    assert fixed.count() == stats.distinct().count()
+    assert stored.duplicate_days(fixed).count() == 0
+    per_file = spark.read.orc(table).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) <= 1000
