@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.sources.workspace import shared_root
+
 FORECAST_SCHEMA = "CampaignId bigint, forecast_date date, horizon_day int, cost_forecast double, history_days bigint"
 
 
@@ -29,6 +31,10 @@ def spend_forecast(
     ``daily`` is the campaign daily spend (``Date, CampaignId, cost``).  The
     forecast starts the day after the table's last date.
     """
+    # The daily table is small (one row per campaign and day) and read three
+    # times below; write it once to the shared checkpoint folder.
+    shared_root(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
     origin = daily.agg(F.max("Date")).first()[0]
     if origin is None:
         return daily.sparkSession.createDataFrame([], FORECAST_SCHEMA)
