@@ -1,9 +1,11 @@
 """Spread a small input over all cores before heavy per-row work.
 
 A large table arrives in many splits and needs nothing.  A small one (a few
-row groups) would be parsed by one or two tasks while the other cores wait;
-a round-robin repartition to the default parallelism fixes that for the
-price of shuffling a small input.
+row groups) would be parsed by one or two tasks while the other cores wait.
+A ``rebalance`` hint without columns shuffles it round-robin and lets
+adaptive execution size the partitions from the data (about a megabyte
+each at least), so a small file on a large cluster does not turn into
+thousands of empty tasks.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin when ``df`` has fewer partitions than cores."""
+    """Rebalance ``df`` when it has fewer partitions than the cluster has cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.hint("rebalance")
     return df
