@@ -99,6 +99,14 @@ class HttpTransport:
 _OUTCOMES = {200: "ready", 201: "queued", 202: "building", 400: "bad_request", 500: "server_error", 502: "server_timeout"}
 
 
+def _header(headers: dict[str, str] | None, name: str) -> str | None:
+    """A response header by name, ignoring case as HTTP does."""
+    for key, value in (headers or {}).items():
+        if key.lower() == name.lower():
+            return value
+    return None
+
+
 def _poll(request: dict, transport, max_attempts: int, sleep: Callable[[float], None]) -> Iterator[tuple]:
     """Run the polling loop for one request, yielding attempt and line rows."""
     key = (request["run_id"], request["client_login"], request["report_date"])
@@ -108,14 +116,14 @@ def _poll(request: dict, transport, max_attempts: int, sleep: Callable[[float],
         except Exception as err:  # the fetch stops on any client-side failure
             resp = Response(None, exception=f"{type(err).__name__}: {err}")
         code, wait, detail = resp.status_code, None, None
-        request_id = resp.headers.get("RequestId") if resp.headers else None
+        request_id = _header(resp.headers, "RequestId")
         if code is None:
             outcome = "connection_error" if (resp.exception or "").startswith("ConnectionError") else "client_error"
             detail = resp.exception
         else:
             outcome = _OUTCOMES.get(code, "unexpected_status")
             if outcome in ("queued", "building"):
-                raw = resp.headers.get("retryIn") if resp.headers else None
+                raw = _header(resp.headers, "retryIn")
                 if raw is None:
                     wait = 60
                 elif str(raw).strip().lstrip("+").isdigit():

@@ -83,3 +83,8 @@ def test_fetch_and_load_reports_each_date(spark):
     assert status[2]["fetch_outcome"] == "server_error" and not status[2]["succeeded"]
     assert status[3]["fetch_outcome"] == "invalid_date" and status[3]["audit_status"] == "missing"
     assert stored.read_stored(spark, table).count() == 2
+
+
+def test_headers_are_read_without_regard_to_case(spark):
+    attempts, _ = _run(spark, [fetch.Response(201, {"RETRYIN": "7"}), fetch.Response(200, {}, "t\n")])
+    assert attempts == [("queued", 7), ("ready", None)]
