@@ -12,11 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.casts import first_field, parse_date
+from adtally.functions.casts import cast_decimal, cast_long, first_field, parse_date
 from adtally.functions.dates import utc_date
-from adtally.operators.fetch_log import RUN_DATES_SQL, FETCH_FINAL_OUTCOME_SQL
+from adtally.operators.fetch_log import FETCH_FINAL_OUTCOME_SQL, RUN_DATES_SQL
 from adtally.operators.framing import REPORT_DATA_LINES_SQL, report_audit_sql, report_data_lines
-from adtally.functions.casts import cast_decimal, cast_long
 from adtally.operators.parse import (
     decimal_sql,
     long_sql,
