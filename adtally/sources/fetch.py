@@ -107,7 +107,7 @@ def _header(headers: dict[str, str] | None, name: str) -> str | None:
     return None
 
 
-def _poll(request: dict, transport, max_attempts: int, sleep: Callable[[float], None]) -> Iterator[tuple]:
+def poll_report(request: dict, transport, max_attempts: int, sleep: Callable[[float], None]) -> Iterator[tuple]:
     """Run the polling loop for one request, yielding attempt and line rows."""
     key = (request["run_id"], request["client_login"], request["report_date"])
     for attempt in range(1, max_attempts + 1):
@@ -165,7 +165,7 @@ def fetch_reports(
         out: list[tuple] = []
         for batch in batches:
             for request in batch.to_dict("records"):
-                for row in _poll(request, transport, max_attempts, sleep):
+                for row in poll_report(request, transport, max_attempts, sleep):
                     out.append(row)
                     if len(out) >= batch_rows:
                         yield pd.DataFrame(out, columns=names)

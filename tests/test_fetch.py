@@ -88,3 +88,31 @@ def test_fetch_and_load_reports_each_date(spark):
 def test_headers_are_read_without_regard_to_case(spark):
     attempts, _ = _run(spark, [fetch.Response(201, {"RETRYIN": "7"}), fetch.Response(200, {}, "t\n")])
     assert attempts == [("queued", 7), ("ready", None)]
+
+
+def test_report_data_source(spark):
+    import os
+
+    from adtally.sources import report_source
+    from adtally.sources.ship import ship_package
+
+    report_source.register(spark)
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+    df = (
+        spark.read.format("adreports")
+        .option("clients", "up,down")
+        .option("dates", "2024-03-18,2024-03-19")
+        .option("transport", "tests.canned_service:make")
+        .load()
+    )
+    rows = df.collect()
+    attempts = sorted((r.client_login, str(r.report_date), r.attempt, r.outcome) for r in rows if r.kind == "attempt")
+    assert attempts == [
+        ("down", "2024-03-18", 1, "server_error"),
+        ("down", "2024-03-19", 1, "server_error"),
+        ("up", "2024-03-18", 1, "queued"),
+        ("up", "2024-03-18", 2, "ready"),
+        ("up", "2024-03-19", 1, "queued"),
+        ("up", "2024-03-19", 2, "ready"),
+    ]
+    assert sum(1 for r in rows if r.kind == "line") == 2 * 5
