@@ -7,8 +7,8 @@ the landing store when its listing row arrives, either from a lines table
 (:func:`landed_file_lines`).  Each micro-batch:
 
 1. audits its files (frame, count and foreign dates) and writes the audit to a
-   registry table, in a folder of its own batch id, so a replayed batch
-   overwrites its own entries instead of adding to them;
+   registry table (``<registry>/audit``), in a folder of its own batch id, so
+   a replayed batch overwrites its own entries instead of adding to them;
 2. takes the days its accepted files belong to and, from the whole registry,
    the newest accepted delivery per client for each of those days;
 3. rebuilds exactly those days from those deliveries (distinct converted
@@ -24,24 +24,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from adtally.operators.framing import report_audit
 from adtally.plans.loads import LOAD_REPORTS_REPLACE_SQL, REPLACE_MODE_ROWS_SQL, latest_per_client_day, loaded_rows
-from adtally.sources.stored import MAX_ROWS_PER_FILE, write_partitioned
+from adtally.schema import COLUMN_NAMES, stored_schema
+from adtally.sources.stored import MAX_ROWS_PER_FILE, read_stored, write_partitioned
+from adtally.sources.workspace import shared_root
 
 REGISTRY_COLUMNS = ["report_id", "client_login", "report_date", "landed_at", "status", "declared_rows", "actual_rows"]
 
 
-def _registry(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).dropDuplicates(["report_id"])
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The audit of every file the stream has processed, one row per file (with its batch)."""
+    return spark.read.parquet(f"{path}/audit").dropDuplicates(["report_id"])
 
 
 # A source of report lines: given a DataFrame of ``report_id`` values, the
 # lines (``report_id, line_no, value``) of exactly those reports.
 LineSource = Callable[[DataFrame], DataFrame]
+# A sink gets the rebuilt rows, the touched days, the batch id and the
+# registry folder (where it may keep state of its own).
+Sink = Callable[[DataFrame, list, int, str], None]
 
 
 def table_lines(lines: DataFrame) -> LineSource:
@@ -76,7 +84,7 @@ def process_landed_batch(
     batch_id: int,
     lines: DataFrame | LineSource,
     registry_path: str,
-    sink: Callable[[DataFrame], None],
+    sink: Sink,
 ) -> None:
     """Audit one batch of newly landed files and rebuild the days they touch.
 
@@ -94,27 +102,83 @@ def process_landed_batch(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
-        .parquet(registry_path)
+        .parquet(f"{registry_path}/audit")
     )
-    registry = _registry(spark, registry_path)
+    registry = read_registry(spark, registry_path)
     touched = registry.where((F.col("batch") == batch_id) & (F.col("status") == "ok")).select("report_date").distinct()
     counted = latest_per_client_day(registry, registry).join(touched, "report_date", "left_semi")
-    sink(loaded_rows(source(counted), counted))
+    days = [r["report_date"] for r in touched.collect()]
+    sink(loaded_rows(source(counted), counted), days, batch_id, registry_path)
 
 
-def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Callable[[DataFrame], None]:
-    """Replace the rebuilt days in the stored table."""
+def _days_in(spark: SparkSession, path: str) -> set:
+    """Days recorded under ``path`` (empty when nothing was written there yet)."""
+    try:
+        return {r["Date"] for r in spark.read.load(path, format=_format(path)).select("Date").distinct().collect()}
+    except AnalysisException:
+        return set()
 
-    def write(rows: DataFrame) -> None:
-        write_partitioned(rows, table, "replace", max_rows_per_file)
+
+def _format(path: str) -> str:
+    return "orc" if path.rstrip("/").endswith("/base") else "parquet"
+
+
+def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Sink:
+    """Replace the rebuilt days in the stored table.
+
+    Before the stream first replaces a day, the day's stored rows are kept in
+    a base snapshot beside the registry (recorded under the batch id, so a
+    replayed batch does not take the snapshot again).  When the deliveries
+    that now count for a touched day give no row with a date, the day goes
+    back to its snapshot, which is what one replace-mode load over all files
+    keeps.  A day that had no stored rows at all cannot be emptied again: the
+    stored table's folders are never deleted.
+    """
+
+    def write(rows: DataFrame, days: list, batch_id: int, state: str) -> None:
+        if not days:
+            return
+        spark = rows.sparkSession
+        saved_path, base_path = f"{state}/saved_days", f"{state}/base"
+        new_days = [d for d in days if d not in _days_in(spark, saved_path)]
+        if new_days:
+            try:
+                current = read_stored(spark, table).where(F.col("Date").isin(new_days))
+            except AnalysisException:
+                current = None  # the table does not exist yet: nothing to keep
+            if current is not None:
+                (
+                    current.withColumn("batch", F.lit(batch_id))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch", "Date")
+                    .orc(base_path)
+                )
+            (
+                spark.createDataFrame([(d,) for d in new_days], "Date date")
+                .withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(saved_path)
+            )
+        shared_root(spark)
+        rebuilt = rows.checkpoint(eager=True)
+        loaded_days = {r["Date"] for r in rebuilt.select("Date").distinct().collect()}
+        write_partitioned(rebuilt, table, "replace", max_rows_per_file)
+        empty_days = [d for d in days if d not in loaded_days]
+        if empty_days and _days_in(spark, base_path):
+            base_schema = stored_schema().add("batch", LongType())
+            base = spark.read.schema(base_schema).orc(base_path).where(F.col("Date").isin(empty_days))
+            write_partitioned(base.select(*COLUMN_NAMES), table, "replace", max_rows_per_file)
 
     return write
 
 
-def daily_spend_sink(path: str) -> Callable[[DataFrame], None]:
+def daily_spend_sink(path: str) -> Sink:
     """Replace the rebuilt days' spend per (Date, CampaignId)."""
 
-    def write(rows: DataFrame) -> None:
+    def write(rows: DataFrame, days: list, batch_id: int, state: str) -> None:
         spend = (
             rows.where(F.col("CampaignId").isNotNull())
             .groupBy("Date", "CampaignId")
@@ -139,7 +203,7 @@ def start_landed_stream(
     lines: DataFrame | LineSource,
     registry_path: str,
     checkpoint: str,
-    sink: Callable[[DataFrame], None],
+    sink: Sink,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over a listing of landed files.

@@ -68,7 +68,7 @@ def test_incremental_load_with_restart_equals_one_replace_load(spark, sf001):
     assert_same(stored.read_stored(spark, table), sf001, landed.INCREMENTAL_LOAD_SQL)
 
     # Replaying the last batch leaves the table as it is.
-    last_batch = spark.read.parquet(registry).agg(F.max("batch")).first()[0]
+    last_batch = landed.read_registry(spark, registry).agg(F.max("batch")).first()[0]
     batch_files = spark.read.parquet(chunks[-1][0])
     before = spark_rows(stored.read_stored(spark, table))
     landed.process_landed_batch(batch_files, last_batch, lines, registry, landed.stored_table_sink(table))
@@ -164,7 +164,7 @@ def test_stream_watching_the_landing_folder(spark, sf0001):
     run()
     deliver(names[half:])
     run()
-    registry_ids = {r["report_id"] for r in spark.read.parquet(registry).select("report_id").collect()}
+    registry_ids = {r["report_id"] for r in landed.read_registry(spark, registry).select("report_id").collect()}
     nonempty = {r["report_id"] for r in lines.select("report_id").distinct().collect()}
     assert len(registry_ids) == len(nonempty)
 
@@ -174,3 +174,46 @@ def test_stream_watching_the_landing_folder(spark, sf0001):
     want = stored.read_stored(spark, expected)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where(F.col("Date").isNotNull()).count() > 0
+
+
+def test_newest_delivery_without_dated_rows_restores_the_day(spark, sf0001):
+    """A day first replaced from one delivery goes back to its stored rows when a newer ok delivery has no dated row."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from adtally.plans import loads
+    from adtally.schema import BANNER_TEXT, HEADER_LINE
+
+    scratch = tempfile.mkdtemp(prefix="stream-restore-")
+    day = "2024-03-20"
+    # Report rows made up for the test.
+    row = day + "\t1\tname\tTEXT\t2\tgroup\t3" + "\tx" * 15 + "\t5\t1\t100\t1\t0\t1.5\t10\t2.49\t1\t3\t0\t--"
+    undated = row.replace(day, "--", 1)
+    first = f"/l/client=a/report_date={day}/r.tsv"
+    second = f"/l/client=a/report_date={day}/r_fix1.tsv"
+    frame = [BANNER_TEXT + " ", "title", HEADER_LINE]
+    bodies = {first: frame + [row, row.replace("\t3\t", "\t4\t"), "Total rows: 2"], second: frame + [undated, "Total rows: 1"]}
+    lines = spark.createDataFrame(
+        [(rid, i + 1, v) for rid, body in bodies.items() for i, v in enumerate(body)], "report_id string, line_no int, value string"
+    )
+    listing = spark.createDataFrame(
+        [
+            (first, "a", dt.date(2024, 3, 20), dt.datetime(2024, 3, 20, 22)),
+            (second, "a", dt.date(2024, 3, 20), dt.datetime(2024, 3, 22, 10)),
+        ],
+        "report_id string, client_login string, report_date date, landed_at timestamp",
+    )
+    src = os.path.join(scratch, "listing")
+    for i, rid in enumerate([first, second]):
+        listing.where(F.col("report_id") == rid).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    stats = tables.ad_stats(spark, sf0001)
+    table, expected = os.path.join(scratch, "stats"), os.path.join(scratch, "expected")
+    stored.write_partitioned(stats, table, "append")
+    stored.write_partitioned(stats, expected, "append")
+    stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    landed.incremental_load(stream, lines, table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")).awaitTermination()
+    loads.load_reports(spark, lines, listing, expected, mode="replace")
+    got, want = stored.read_stored(spark, table), stored.read_stored(spark, expected)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where(F.col("Date") == day).count() == stats.where(F.col("Date") == day).count() > 0
