@@ -140,10 +140,15 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
             return
         spark = rows.sparkSession
         saved_path, base_path = f"{state}/saved_days", f"{state}/base"
-        new_days = [d for d in days if d not in _days_in(spark, saved_path)]
-        if new_days:
+        shared_root(spark)
+        rebuilt = rows.checkpoint(eager=True)
+        loaded_days = {r["Date"] for r in rebuilt.select("Date").distinct().collect()}
+        saved = _days_in(spark, saved_path)
+        # Only days about to be replaced for the first time need a snapshot.
+        first_time = [d for d in loaded_days if d not in saved]
+        if first_time:
             try:
-                current = read_stored(spark, table).where(F.col("Date").isin(new_days))
+                current = read_stored(spark, table).where(F.col("Date").isin(first_time))
             except AnalysisException:
                 current = None  # the table does not exist yet: nothing to keep
             if current is not None:
@@ -155,21 +160,19 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
                     .orc(base_path)
                 )
             (
-                spark.createDataFrame([(d,) for d in new_days], "Date date")
+                spark.createDataFrame([(d,) for d in first_time], "Date date")
                 .withColumn("batch", F.lit(batch_id))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch")
                 .parquet(saved_path)
             )
-        shared_root(spark)
-        rebuilt = rows.checkpoint(eager=True)
-        loaded_days = {r["Date"] for r in rebuilt.select("Date").distinct().collect()}
         write_partitioned(rebuilt, table, "replace", max_rows_per_file)
-        empty_days = [d for d in days if d not in loaded_days]
-        if empty_days and _days_in(spark, base_path):
+        # Days replaced earlier whose counting deliveries now give no row go back to their snapshot.
+        restore = [d for d in days if d not in loaded_days and d in saved]
+        if restore and _days_in(spark, base_path):
             base_schema = stored_schema().add("batch", LongType())
-            base = spark.read.schema(base_schema).orc(base_path).where(F.col("Date").isin(empty_days))
+            base = spark.read.schema(base_schema).orc(base_path).where(F.col("Date").isin(restore))
             write_partitioned(base.select(*COLUMN_NAMES), table, "replace", max_rows_per_file)
 
     return write
