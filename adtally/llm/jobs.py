@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import decontaminate, exact_dedup, line_dedup, packing, token_counts
+from adtally.llm import decontaminate, exact_dedup, line_dedup, near_duplicates, packing, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
