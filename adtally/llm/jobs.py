@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import decontaminate, exact_dedup, line_dedup, near_duplicates, packing, token_counts
+from adtally.llm import decontaminate, exact_dedup, html_text, line_dedup, near_duplicates, packing, token_counts, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed archives, and their records read back."""
+    return warc.archived_pages(_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return html_text.main_text(_table(spark, folder, "pages"))
