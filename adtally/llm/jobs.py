@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import decontaminate, exact_dedup, html_text, line_dedup, near_duplicates, packing, token_counts, warc
+from adtally.llm import decontaminate, exact_dedup, html_text, line_dedup, near_duplicates, packing, secret_scan, token_counts, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return html_text.main_text(_table(spark, folder, "pages"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials and other secrets."""
+    return secret_scan.find_secrets(_table(spark, folder, "documents"))
