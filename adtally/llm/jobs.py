@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import decontaminate, exact_dedup, html_text, line_dedup, near_duplicates, packing, secret_scan, token_counts, warc
+from adtally.llm import decontaminate, exact_dedup, html_text, language, line_dedup, near_duplicates, packing, secret_scan, token_counts, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials and other secrets."""
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never sees the held-out fifth."""
+    documents = _table(spark, folder, "documents")
+    model = language.fit_language_model(documents.where(~language.held_out()))
+    rows = documents.select("doc_id", language.held_out().alias("held_out"), "text")
+    return language.predict_language(rows, model).drop("text")
