@@ -10,6 +10,9 @@ from adtally.sources.workspace import shared_root
 
 #: A lookup table up to this size goes to every executor; a larger one is shuffled.
 MAX_BROADCAST_BYTES = 32 << 20
+#: Rows sent to Python at a time; texts are long, and a worker holds several copies of a batch.
+TEXTS_PER_BATCH = 1000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -19,8 +22,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def with_workers(spark: SparkSession) -> None:
-    """Make this package importable where Python runs on executors."""
+    """Prepare the session for array code on executors: the package there, and small batches of long rows."""
     ship_package(spark)
+    rows = int(spark.conf.get(BATCH_ROWS))
+    if not 0 < rows <= TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

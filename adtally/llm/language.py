@@ -166,7 +166,7 @@ def label_shares(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.
     return shares, n
 
 
-def fit_language_model(documents: DataFrame, per_language: int = 200) -> LanguageModel:
+def fit_language_model(documents: DataFrame, per_language: int = 100) -> LanguageModel:
     """Train on at most ``per_language`` labelled texts of each value of ``lang``, chosen by a hash of their id."""
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

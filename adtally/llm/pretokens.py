@@ -27,7 +27,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 #: Encodings that a worker keeps before it starts anew; bounds its memory.
-MAX_KEPT = 1_000_000
+MAX_KEPT = 300_000
 
 
 @lru_cache(4)
@@ -122,12 +122,12 @@ class Encodings:
     def __init__(self, path: str):
         self.path = path
         self.special = [t.content.encode() for t in tokenizer(path).get_added_tokens_decoder().values()]
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}  # ids as 32-bit values
 
     def encode(self, text: bytes) -> np.ndarray:
         return np.array(tokenizer(self.path).encode(text.decode(), add_special_tokens=False).ids, np.uint32)
 
-    def look_up(self, hashes: np.ndarray, text_of) -> list[np.ndarray]:
+    def look_up(self, hashes: np.ndarray, text_of) -> list[bytes]:
         """The ids for each hash; ``text_of(k)`` gives the k-th pre-token's bytes."""
         if len(self.known) > MAX_KEPT:
             self.known.clear()
@@ -135,7 +135,7 @@ class Encodings:
         for k, h in enumerate(hashes.tolist()):
             ids = self.known.get(h)
             if ids is None:
-                ids = self.known[h] = self.encode(text_of(k))
+                ids = self.known[h] = self.encode(text_of(k)).tobytes()
             out.append(ids)
         return out
 
@@ -170,8 +170,8 @@ def token_ids(texts: pa.Array, cache: Encodings) -> Iterator[np.ndarray]:
         begin, end = begin[keep], end[keep]
         codes, hashes, first = distinct_spans(own, begin, end)
         parts = cache.look_up(hashes, lambda k: own[begin[first[k]] : end[first[k]]].tobytes())
-        size = np.fromiter((len(p) for p in parts), np.int64, len(parts))
-        flat = np.concatenate([np.zeros(0, np.uint32), *parts])
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        flat = np.frombuffer(b"".join(parts), np.uint32)
         low, n = np.cumsum(size) - size, size[codes]
         total = np.concatenate([[0], np.cumsum(n)])
         ids = flat[np.arange(total[-1]) - np.repeat(total[:-1] - low[codes], n)]

@@ -59,7 +59,7 @@ def text_counts(texts: pa.Array, table: tuple[np.ndarray, np.ndarray], cache: En
             size[found] = sizes[place[found]]
         miss = np.flatnonzero(~found)
         rest = cache.look_up(hashes[miss], lambda k: small[begin[first[miss[k]]] : end[first[miss[k]]]].tobytes())
-        size[miss] = [len(ids) for ids in rest]
+        size[miss] = [len(ids) // 4 for ids in rest]
         total = np.concatenate([[0], np.cumsum(size[codes])])
         out[a:b] = np.diff(total[np.searchsorted(begin, at)])
         for t in np.flatnonzero(~plain):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 #: Texts are taken in groups of about this many bytes, so arrays stay small; a longer text is a group of its own.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -40,7 +40,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets where each begins (one more offset than texts); null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column, "")
+    if column.null_count:
+        column = pc.fill_null(column, "")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, ends, data = column.buffers()
     if len(column) == 0:
