@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import cut_lineage
+from adtally.llm.frames import cut_lineage, frequent_items
 
 #: The same groups in SQL, without the split by frequency.
 EXACT_DUPLICATES_SQL = r"""
@@ -44,8 +44,7 @@ def exact_duplicates(documents: DataFrame, tracked: int = 4096) -> DataFrame:
             F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.monotonically_increasing_id().alias("row")).alias("own"),
         )
     )
-    common = rows.select(F.expr(f"approx_top_k(text_sha256, {tracked // 2}, {tracked})").alias("top")).select(F.inline("top"))
-    common = common.where(F.col("count") > 1).select(F.col("item").alias("text_sha256"))
+    common = frequent_items(rows, "text_sha256", tracked // 2, tracked).where(F.col("count") > 1).select(F.col("item").alias("text_sha256"))
     best, size = F.min("own").alias("best"), F.count(F.lit(1)).alias("group_size")
     winners = cut_lineage(rows.join(F.broadcast(common), "text_sha256").groupBy("text_sha256").agg(best, size))
     settled = rows.join(F.broadcast(winners), "text_sha256")

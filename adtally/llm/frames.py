@@ -46,3 +46,15 @@ def lookup_join(left: DataFrame, small: DataFrame, on: str, how: str, row_bytes:
     if small.count() * row_bytes <= MAX_BROADCAST_BYTES:
         small = F.broadcast(small)
     return left.join(small, on, how)
+
+
+def frequent_items(df: DataFrame, column: str, most: int, tracked: int) -> DataFrame:
+    """``item, count`` of about the ``most`` most frequent values, from a sketch with ``tracked`` counters.
+
+    Tasks send their counters, not their rows; these are merged in groups before the last merge.  An empty
+    table has no frequent values.
+    """
+    group = F.spark_partition_id() % int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = df.select(column, group.alias("part")).groupBy("part").agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"))
+    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    return merged.select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top")).select(F.inline("top"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import free_name, with_workers
+from adtally.llm.frames import free_name, frequent_items, with_workers
 from adtally.llm.pretokens import Encodings, distinct_spans, kinds, lower, plain_texts, split_bytes, tokenizer
 from adtally.llm.words import groups, span_hashes, text_bytes
 
@@ -23,8 +23,7 @@ from adtally.llm.words import groups, span_hashes, text_bytes
 def frequent_words(documents: DataFrame, most: int) -> list[str]:
     """About the ``most`` most frequent runs of letters, in lower case, over all texts."""
     word = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    top = word.select(F.expr(f"approx_top_k(word, {most}, {4 * most})").alias("top")).select(F.inline("top"))
-    return [r["item"] for r in top.collect() if r["item"]]
+    return [r["item"] for r in frequent_items(word, "word", most, 4 * most).collect() if r["item"]]
 
 
 def length_table(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +66,7 @@ def text_counts(texts: pa.Array, table: tuple[np.ndarray, np.ndarray], cache: En
     return out
 
 
-def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, limit: int = 2048, frequent: int = 20_000) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, limit: int = 2048, frequent: int = 10_000) -> DataFrame:
     """``documents`` without its text, with ``n_bytes, n_tokens, over_limit``.
 
     Counts are those of the tokenizer file (default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``, which
