@@ -56,5 +56,5 @@ def frequent_items(df: DataFrame, column: str, most: int, tracked: int) -> DataF
     """
     group = F.spark_partition_id() % int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketches = df.select(column, group.alias("part")).groupBy("part").agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"))
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all").alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     return merged.select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top")).select(F.inline("top"))

@@ -7,7 +7,8 @@ that share a long prefix stand side by side.  Matches are accepted down to the s
 target recall needs.  Within a prefix a node is compared with its nearest neighbours in the sorted order
 and with the first node of every longer shared prefix, so a group of thousands gives a number of pairs in
 proportion to its size and is still joined through them.  Every candidate is then verified on whole
-shingle sets, and verified links are closed to groups.
+shingle sets, and verified links are closed to groups.  A second pass looks much further along the sorted
+order, but only for neighbours in other groups, so it finds the few that the first one left apart.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from adtally.llm.frames import cut_lineage, lookup_join, with_workers
 from adtally.llm.words import U64, groups, mix, text_bytes, windows, word_hashes
 
 TREES, DEPTH = 12, 6
-#: Neighbours in sorted order that a node is compared with, to either side.
-NEAR = 4
+#: Neighbours in sorted order that a node is compared with, to either side: first by all nodes, then by
+#: each node with those that are still in another group.
+NEAR = (1, 48)
 
 
 def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -66,26 +68,29 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, row long, node long, signature binary")
 
 
-def candidates(nodes: DataFrame, prefix: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes that share at least ``prefix`` hashes in some tree."""
+def candidates(nodes: DataFrame, prefix: int, near: int) -> DataFrame:
+    """Distinct pairs ``a < b`` of nodes with different labels that share at least ``prefix`` hashes in some tree."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = nodes.select("node", "signature", tree)
-    rows = rows.select("tree", F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("path"), "node")
+    rows = nodes.select("node", "label", "signature", tree)
+    path = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("path")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Carried between batches: the last rows, and the first node of the prefix open at each length.
-        path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros(0, np.int64)
-        heads = np.zeros(DEPTH + 1, np.int64)
+        # Carried between batches: the last rows, and the first row of the prefix open at each length.
+        path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros((0, 2), np.int64)
+        heads = np.zeros((DEPTH + 1, 2), np.int64)
         for batch in batches:
             raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
             own = np.column_stack([batch.column(0).to_numpy(), raw.astype(np.int64)])
             old = len(path)
-            path, node = np.concatenate([path, own]), np.concatenate([node, batch.column(2).to_numpy()])
+            path = np.concatenate([path, own])
+            node = np.concatenate([node, np.column_stack([batch.column(2).to_numpy(), batch.column(3).to_numpy()])])
             a, b = [], []
-            for step in range(1, NEAR + 1):
+            for step in range(1, near + 1):
                 low = max(old, step)
-                same = (path[low:, : prefix + 1] == path[low - step : len(path) - step, : prefix + 1]).all(1)
-                at = low + np.flatnonzero(same)
+                if low >= len(node):
+                    break
+                at = low + np.flatnonzero(node[low:, 1] != node[low - step : len(node) - step, 1])
+                at = at[(path[at, : prefix + 1] == path[at - step, : prefix + 1]).all(1)]
                 a.append(node[at - step])
                 b.append(node[at])
             for length in range(prefix, DEPTH + 1):
@@ -93,17 +98,18 @@ def candidates(nodes: DataFrame, prefix: int) -> DataFrame:
                 low = max(old, 1)
                 new[low - old :] = (path[low:, : length + 1] != path[low - 1 : -1, : length + 1]).any(1)
                 begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-                head = np.where(begin >= 0, node[old:][np.maximum(begin, 0)], heads[length])
+                head = np.where(begin[:, None] >= 0, node[old:][np.maximum(begin, 0)], heads[length])
                 a.append(head)
                 b.append(node[old:])
                 heads[length] = head[-1]
-            path, node = path[-NEAR:], node[-NEAR:]
+            path, node = path[-near:], node[-near:]
             a, b = np.concatenate(a), np.concatenate(b)
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
+            a, b = a[a[:, 1] != b[:, 1], 0], b[a[:, 1] != b[:, 1], 0]
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    ordered = rows.repartitionByRange("tree", "path").sortWithinPartitions("tree", "path", "node")
-    return ordered.mapInArrow(neighbours, "a long, b long").distinct()
+    rows = rows.select("tree", path, "node", "label").repartitionByRange("tree", "path")
+    return rows.sortWithinPartitions("tree", "path", "node").mapInArrow(neighbours, "a long, b long").distinct()
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -142,6 +148,21 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole shingle sets are as similar as asked."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id")
+    texts = lookup_join(
+        documents.select(F.col("doc_id").cast("long"), "text"), cut_lineage(needed.distinct()), "doc_id", "left_semi", row_bytes=40
+    )
+    sets = cut_lineage(shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles")))
+    size = sets.select("node", F.size("shingles").alias("n"))
+    close = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
+    close = close.where(F.least("na", "nb") >= similarity * F.greatest("na", "nb"))
+    both = close.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+    common = F.size(F.array_intersect("sa", "sb"))
+    return cut_lineage(both.where(common >= similarity * (F.col("na") + F.col("nb") - common)).select("a", "b"))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
     """One row per document: ``doc_id, row, class_id, n_links, kept``.
 
@@ -157,18 +178,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     signed = cut_lineage(signatures(documents, width))
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
     nodes = cut_lineage(nodes)
-    pairs = cut_lineage(candidates(nodes, shortest_prefix(similarity, recall)))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id").distinct()
-    texts = lookup_join(documents.select(F.col("doc_id").cast("long"), "text"), cut_lineage(needed), "doc_id", "left_semi", row_bytes=40)
-    sets = cut_lineage(shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles")))
-    size = sets.select("node", F.size("shingles").alias("n"))
-    close = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-    close = close.where(F.least("na", "nb") >= similarity * F.greatest("na", "nb"))
-    both = close.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    links = cut_lineage(both.where(common >= similarity * (F.col("na") + F.col("nb") - common)).select("a", "b"))
+    prefix, links, done = shortest_prefix(similarity, recall), None, None
+    labelled = nodes.withColumn("label", F.col("node"))
+    for near in NEAR:
+        pairs = candidates(labelled, prefix, near)
+        pairs = cut_lineage(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
+        found = verified(pairs, nodes, documents, similarity, width)
+        links, done = (found, pairs) if links is None else (links.unionByName(found), None)
+        labels = connected(links)
+        labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    labels = cut_lineage(connected(links).join(degree, "node", "full"))
+    labels = cut_lineage(labels.join(degree, "node", "full"))
     own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row").alias("own")
     grouped = lookup_join(signed.select("node", own), labels, "node", "left", row_bytes=60)
     grouped = grouped.select("own", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("label", "node").alias("label"))
