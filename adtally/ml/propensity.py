@@ -119,7 +119,7 @@ def conversion_propensity(stats: DataFrame, train_until: dt.date = TRAIN_UNTIL)
         stages=[
             VectorAssembler(inputCols=features, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(labelCol="y", featuresCol="features", maxIter=20, regParam=0.001, tol=1e-4),
+            LogisticRegression(labelCol="y", featuresCol="features", maxIter=10_000, regParam=0.001, tol=1e-4),
         ]
     )
     train_h = with_history(train).withColumn("y", F.col("label").cast("double"))

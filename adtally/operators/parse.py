@@ -25,11 +25,14 @@ from adtally.schema import (
 )
 
 KEY = ["report_id", "line_no"]
+#: The reader fails on lines of over 20,480 fields; only the first 34 matter, so what follows so many tabs is left out.
+MAX_TABS = 20_000
 
 
 def _csv_options(quote: str) -> dict[str, str]:
     # An empty quote string turns quoting off: quotes are kept as written.
-    return {"sep": "\t", "quote": quote if quote else "\u0000", "mode": "PERMISSIVE"}
+    # A backslash is an ordinary character.
+    return {"sep": "\t", "quote": quote if quote else "\u0000", "escape": "\u0000", "mode": "PERMISSIVE"}
 
 
 def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool = False) -> DataFrame:
@@ -40,7 +43,7 @@ def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool
     their text exactly, white space and Unicode included.  ``keep_value``
     keeps the line itself as a last column.
     """
-    fields = F.from_csv(F.col("value"), raw_schema_ddl(), _csv_options(quote)).alias("f")
+    fields = F.from_csv(F.substring_index("value", "\t", MAX_TABS), raw_schema_ddl(), _csv_options(quote)).alias("f")
     value = ["value"] if keep_value else []
     return data_lines.select(*KEY, parse_date(first_field("value")).alias("Date"), fields, *value).select(
         *KEY, "Date", *[F.col(f"f.`{n}`").alias(n) for n in COLUMN_NAMES[1:]], *value

@@ -79,15 +79,18 @@ def column_null_profile(stats: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in COLUMN_NAMES)
     long = stats.selectExpr(f"stack({len(COLUMN_NAMES)}, {pairs}) AS (column_name, v)")
     per_value = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    return (
+    # An empty table still has a row for each column.
+    names = stats.sparkSession.createDataFrame([(c,) for c in COLUMN_NAMES], "column_name string")
+    counted = (
         per_value.groupBy("column_name")
         .agg(
             F.sum("n").cast("bigint").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
             F.count("v").cast("bigint").alias("distinct_values"),
         )
-        .select("*", F.when(F.col("rows") != 0, F.col("nulls") / F.col("rows")).alias("null_share"))
     )
+    filled = names.join(counted, "column_name", "left").fillna(0, ["rows", "nulls", "distinct_values"])
+    return filled.select("*", F.when(F.col("rows") != 0, F.col("nulls") / F.col("rows")).alias("null_share"))
 
 
 def _null_profile_sql() -> str:

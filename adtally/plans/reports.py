@@ -364,7 +364,7 @@ def duplicate_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
     )
     listed = files.select("report_id", "client_login", "report_date", "landed_at").join(prints, "report_id", "left")
-    key = ["client_login", "report_date", F.coalesce("n", F.lit(0)).alias("n"), "s1", "s2"]
+    key = ["client_login", "report_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "s1", "s2")]]
     keyed = listed.select("report_id", "landed_at", *key)
     first = keyed.groupBy("client_login", "report_date", "n", "s1", "s2").agg(
         F.min(F.struct("landed_at", "report_id")).alias("first"), F.count(F.lit(1)).alias("copies")

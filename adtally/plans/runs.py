@@ -11,6 +11,7 @@ reported in the status table while the others load.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,18 @@ def load_runs(
     """Status per run, then one append of every accepted delivery the runs chose.
 
     ``runs`` is a slice of the run table (``dag_id`` tells scheduled from
-    manual runs).  The status table is appended to ``status_path``.
+    manual runs).  The status table is appended to ``status_path``; its
+    ``load_id`` tells this load's rows from earlier ones, whose reports are stored already.
     """
     dated = run_dates(runs).select("run_id", "client_login", "report_date")
     final = fetch_final_outcome(fetch_attempt_log(responses), runs)
     audit = report_audit(lines, files)
     status = run_status(dated, final, lines, audit, files)
     status_path = status_path or fresh_dir(spark, "run-status")
-    status.write.mode("append").parquet(status_path)
-    written = spark.read.parquet(status_path).where(F.col("run_id").isNotNull())
+    load_id = uuid.uuid4().hex
+    status.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(status_path)
+    own = spark.read.option("mergeSchema", "true").parquet(status_path).where(F.col("load_id") == load_id)
+    written = own.where(F.col("run_id").isNotNull())
     chosen = written.where(F.col("audit_status") == "ok").select("report_id").distinct()
     chosen_files = files.join(chosen, "report_id", "left_semi")
     chosen_lines = lines.join(chosen, "report_id", "left_semi")
@@ -82,8 +86,8 @@ def fetch_and_load(
     landing_root: str,
     table: str,
     mode: str = "append",
-    max_parallel: int = 4,
-    max_attempts: int = 100,
+    max_parallel: int | None = None,
+    max_attempts: int | None = None,
     sleep=None,
 ) -> RunLoad:
     """Fetch each run's date from the reporting service, land it and load it.
@@ -107,7 +111,7 @@ def fetch_and_load(
     attempts = attempts_of(fetched)
     lines, files = lines_of(fetched, landing_root)
     files = files.withColumn("landed_at", F.current_timestamp())
-    land_raw(lines, files, landing_root).write.format("noop").mode("overwrite").save()
+    land_raw(lines, files, landing_root, client_folders=True).write.format("noop").mode("overwrite").save()
 
     audit = report_audit(lines, files)
     final = attempts.groupBy("run_id").agg(F.max_by("outcome", "attempt").alias("final_outcome"))

@@ -1,8 +1,8 @@
 """Fetch reports from the reporting service on executors, in parallel.
 
-Each request (client, date) is one row; ``fetch_reports`` repartitions the
-requests into at most ``max_parallel`` tasks (the service limits its report
-queue) and every task runs the polling loop for its requests:
+Each request (client, date) is one row; ``fetch_reports`` gives every client's
+requests to one task, so clients do not wait for each other, and every task
+runs the polling loop for its requests:
 
 * 200: the report is ready; its text comes back as lines, after a banner line;
 * 201 / 202: queued or building; wait ``retryIn`` seconds (60 by default) and ask again;
@@ -21,8 +21,10 @@ environment variable on the executor so it never travels with the job.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -69,16 +71,26 @@ def report_request_body(report_date: str, fields: list[str] | None = None, name_
 class HttpTransport:
     """POST report requests over HTTPS, optionally through a proxy."""
 
-    def __init__(self, url: str, token_env: str = "REPORTS_API_TOKEN", proxy: str | None = None, timeout: int = 300):
+    def __init__(
+        self,
+        url: str,
+        token_env: str = "REPORTS_API_TOKEN",
+        proxy: str | None = None,
+        timeout: int = 300,
+        fields: list[str] | None = None,
+        name_prefix: str = "custom1",
+    ):
         self.url, self.token_env, self.proxy, self.timeout = url, token_env, proxy, timeout
+        self.fields, self.name_prefix = fields, name_prefix
 
     def __call__(self, request: dict, attempt: int) -> Response:
         import urllib.error
         import urllib.request
 
-        body = json.dumps(report_request_body(str(request["report_date"]))).encode("utf-8")
+        body = json.dumps(report_request_body(str(request["report_date"]), self.fields, self.name_prefix)).encode("utf-8")
         headers = {
             "Authorization": "Bearer " + os.environ.get(self.token_env, ""),
+            "Client-Login": request["client_login"] or "",
             "Accept-Language": "ru",
             "processingMode": "auto",
             "Content-Type": "application/json; charset=utf-8",
@@ -107,10 +119,13 @@ def _header(headers: dict[str, str] | None, name: str) -> str | None:
     return None
 
 
-def poll_report(request: dict, transport, max_attempts: int, sleep: Callable[[float], None]) -> Iterator[tuple]:
-    """Run the polling loop for one request, yielding attempt and line rows."""
+def poll_report(request: dict, transport, max_attempts: int | None, sleep: Callable[[float], None]) -> Iterator[tuple]:
+    """Run the polling loop for one request, yielding attempt and line rows.
+
+    A report still queued or building at attempt ``max_attempts`` ends with the outcome ``attempts_exhausted``.
+    """
     key = (request["run_id"], request["client_login"], request["report_date"])
-    for attempt in range(1, max_attempts + 1):
+    for attempt in itertools.count(1):
         try:
             resp = transport(request, attempt)
         except Exception as err:  # the fetch stops on any client-side failure
@@ -126,10 +141,12 @@ def poll_report(request: dict, transport, max_attempts: int, sleep: Callable[[fl
                 raw = _header(resp.headers, "retryIn")
                 if raw is None:
                     wait = 60
-                elif str(raw).strip().lstrip("+").isdigit():
+                elif re.fullmatch(r"\+?[0-9]+", str(raw).strip()):
                     wait = int(str(raw).strip())
                 else:
                     outcome, detail = "client_error", f"unreadable retryIn: {raw!r}"
+                if wait is not None and attempt == max_attempts:
+                    outcome, wait = "attempts_exhausted", None
             elif outcome != "ready":
                 detail = resp.text
         yield (*key, "attempt", attempt, code, outcome, wait, request_id, detail, None, None)
@@ -147,14 +164,15 @@ def poll_report(request: dict, transport, max_attempts: int, sleep: Callable[[fl
 def fetch_reports(
     requests: DataFrame,
     transport: Callable[[dict, int], Response],
-    max_attempts: int = 100,
-    max_parallel: int = 4,
+    max_attempts: int | None = None,
+    max_parallel: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
     batch_rows: int = 10_000,
 ) -> DataFrame:
     """Fetch one report per request row (``run_id, client_login, report_date`` and any extra columns).
 
-    ``max_attempts`` bounds the polling of a report that never gets ready.
+    A report is polled until it is ready or fails; ``max_attempts`` sets a limit.
+    ``max_parallel`` bounds the number of tasks where the service limits its queue.
     Lines are handed to Spark in batches of ``batch_rows``, so a large report
     is never held whole in memory.
     """
@@ -174,8 +192,8 @@ def fetch_reports(
             yield pd.DataFrame(out, columns=names)
 
     ship_package(requests.sparkSession)
-    spread = requests.repartition(max_parallel, F.col("run_id"))
-    return spread.mapInPandas(run, FETCHED_SCHEMA)
+    tasks = max_parallel or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks, "client_login").mapInPandas(run, FETCHED_SCHEMA)
 
 
 def attempts_of(fetched: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ task rewrites the same files, so task retries are harmless.
 from __future__ import annotations
 
 import os
+import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,11 +37,12 @@ def _writer(root: str):
             fs, base = pafs.FileSystem.from_uri(root)
         else:
             fs, base = pafs.LocalFileSystem(), root
-        current, handle, count, out = None, None, 0, []
+        current, handle, count, out, unfinished = None, None, 0, [], ""
 
         def close():
             if handle is not None:
                 handle.close()
+                fs.move(unfinished, current[1])
                 out.append((current[0], current[1], count))
 
         for batch in batches:
@@ -48,7 +51,9 @@ def _writer(root: str):
                     close()
                     path = f"{base.rstrip('/')}/{rel}"
                     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                    current, handle, count = (rid, path), fs.open_output_stream(path), 0
+                    # Written under another name, so attempts of one task never share a file.
+                    unfinished = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+                    current, handle, count = (rid, path), fs.open_output_stream(unfinished), 0
                 if value is not None:
                     handle.write(value.encode("utf-8") + b"\n")
                     count += 1
@@ -58,15 +63,18 @@ def _writer(root: str):
     return write
 
 
-def land_raw(lines: DataFrame, files: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+def land_raw(lines: DataFrame, files: DataFrame, root: str, partitions: int | None = None, client_folders: bool = False) -> DataFrame:
     """Write one text file per listed report under ``root``; return what was written.
 
-    Every ``files`` row gets a file, so zero-byte reports are written empty.
+    Files lie under ``report_date=``, with ``client_folders`` under ``client=`` first, from which a
+    listing of the folder takes the client again.  Every ``files`` row gets a file, so zero-byte reports are written empty.
     The returned DataFrame (report, path, line count) is lazy: running it
     writes the files.
     """
     name = F.element_at(F.split("report_id", "/"), -1)
     rel = F.concat(F.lit("report_date="), F.date_format("report_date", "yyyy-MM-dd"), F.lit("/"), name)
+    if client_folders:
+        rel = F.concat(F.lit("client="), F.coalesce("client_login", F.lit("")), F.lit("/"), rel)
     listed = files.select("report_id", rel.alias("rel_path"))
     rows = listed.join(lines.select("report_id", "line_no", "value"), "report_id", "left")
     n = partitions or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -87,9 +95,9 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _plain_path(uri: Column) -> Column:
-    """A file URI as a plain path: scheme and authority removed, escapes decoded."""
-    return F.url_decode(F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""))
+def _landed_path(uri: Column) -> Column:
+    """A file's URI with its escapes decoded; a local file's as a plain path, any other with its store."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^file:(//)?(?=/)", ""), F.lit("+"), F.lit("%2B")))
 
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +109,7 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     empty.
     """
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root).select(
-        _plain_path(F.col("_metadata.file_path")).alias("report_id"),
+        _landed_path(F.col("_metadata.file_path")).alias("report_id"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value"),
     )
@@ -123,9 +131,12 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
         fs, base = pafs.FileSystem.from_uri(root)
     else:
         fs, base = pafs.LocalFileSystem(), root
+    store = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://[^/]*", root)
+    # Paths within a bucket begin with its name, which the store's address has already.
+    at = store[0].partition("://")[2] if store else ""
     infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
     rows = [
-        (("/" + i.path.lstrip("/")) if isinstance(fs, pafs.LocalFileSystem) else i.path, i.mtime)
+        (("/" + i.path.lstrip("/")) if isinstance(fs, pafs.LocalFileSystem) else f"{store[0]}/{i.path.removeprefix(at).lstrip('/')}", i.mtime)
         for i in infos
         if i.type == pafs.FileType.File and not os.path.basename(i.path).startswith((".", "_"))
     ]
@@ -154,7 +165,7 @@ def landing_listing_stream(spark: SparkSession, root: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(root).select("path", "modificationTime")
-    path = _plain_path(F.col("path"))
+    path = _landed_path(F.col("path"))
     return files.select(
         path.alias("report_id"),
         F.regexp_extract(path, r"client=([^/]+)", 1).alias("client_login"),

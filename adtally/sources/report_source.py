@@ -11,7 +11,7 @@ Options:
 * ``url`` (with optional ``token_env`` and ``proxy``): the service, reached
   with :class:`adtally.sources.fetch.HttpTransport`; or ``transport``: a
   ``module:function`` path that, given the options, returns a transport.
-* ``max_attempts``: polling limit per report (default 100).
+* ``max_attempts``: polling limit per report (default none).
 
 Call :func:`register` once per session before reading.
 """
@@ -63,7 +63,7 @@ class ReportReader(DataSourceReader):
             "client_login": partition.client_login,
             "report_date": dt.date.fromisoformat(partition.report_date),
         }
-        max_attempts = int(self.options.get("max_attempts", "100"))
+        max_attempts = int(self.options["max_attempts"]) if "max_attempts" in self.options else None
         yield from fetch.poll_report(request, transport, max_attempts, time.sleep)
 
 
