@@ -13,6 +13,7 @@ order, but only for neighbours in other groups, so it finds the few that the fir
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from adtally.llm.frames import cut_lineage, lookup_join, with_workers
 from adtally.llm.words import U64, groups, mix, text_bytes, windows, word_hashes
 
 TREES, DEPTH = 12, 6
+#: Hashes in the sketch that estimates a pair's similarity; the first of them are those of the trees.
+SKETCH = 128
 #: Neighbours in sorted order that a node is compared with, to either side: first by all nodes, then by
 #: each node with those that are still in another group.
 NEAR = (1, 48)
@@ -43,72 +46,95 @@ def shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id, row, node, signature``: ``node`` is a hash of all shingles, null for a text without words."""
-    factors = mix(np.arange(1, TREES * DEPTH + 1, dtype=U64) * U64(977)) | U64(1)
+    """``doc_id, row, node, size, signature, sketch``: ``node`` is a hash of all shingles, null for a text without words.
+
+    The size is the number of distinct shingles.  The sketch has one byte of each of more hashes, enough to estimate a similarity.
+    """
+    factors = mix(np.arange(1, SKETCH + 1, dtype=U64) * U64(977)) | U64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node = np.zeros(batch.num_rows, np.int64)
+            node, size = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
             parts: list[bytes | None] = [None] * batch.num_rows
             for a, _, hashes, text in shingles(batch.column(2), width):
                 if not len(hashes):
                     continue
                 own, at = np.unique(text, return_index=True)
                 node[a + own] = np.add.reduceat(mix(hashes ^ U64(99)), at).view(np.int64)
+                size[a + own] = [len(np.unique(x)) for x in np.split(hashes, at[1:])]
                 least = np.empty((len(own), len(factors)), ">u4")
                 for k, f in enumerate(factors):
                     least[:, k] = np.minimum.reduceat((hashes * f) >> U64(32), at)
                 for t, row in zip(own, least):
                     parts[a + int(t)] = row.tobytes()
-            signature = pa.array(parts, pa.binary())
+            signature = pa.array([p and p[: 4 * TREES * DEPTH] for p in parts], pa.binary())
+            sketch = pa.array([p and p[3::4] for p in parts], pa.binary())
             ids = pa.array(node, mask=np.array([p is None for p in parts], bool))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids, signature], ["doc_id", "row", "node", "signature"])
+            columns = [batch.column(0), batch.column(1), ids, pa.array(size), signature, sketch]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "node", "size", "signature", "sketch"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInArrow(sign, "doc_id long, row long, node long, signature binary")
+    return rows.mapInArrow(sign, "doc_id long, row long, node long, size int, signature binary, sketch binary")
+
+
+def least_agreement(similarity: float) -> int:
+    """Hashes that two sketches share at this similarity, but for a chance of about 1 in 10,000."""
+    return max(0, math.floor(SKETCH * similarity - 4 * math.sqrt(SKETCH * similarity * (1 - similarity))))
 
 
-def candidates(nodes: DataFrame, prefix: int, near: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes with different labels that share at least ``prefix`` hashes in some tree."""
+def candidates(nodes: DataFrame, prefix: int, near: int, similarity: float) -> DataFrame:
+    """Distinct pairs ``a < b`` of nodes with different labels that share at least ``prefix`` hashes in some tree.
+
+    Pairs whose sizes or sketches differ too much for ``similarity`` are left out where they are found.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = nodes.select("node", "label", "signature", tree)
+    rows = nodes.select("node", "label", "size", "signature", "sketch", tree)
     path = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("path")
+    least = least_agreement(similarity)
+
+    def close(size: np.ndarray, sketch: np.ndarray, other_size: np.ndarray, other_sketch: np.ndarray) -> np.ndarray:
+        near_size = np.minimum(size, other_size) >= similarity * np.maximum(size, other_size)
+        return near_size & ((sketch == other_sketch).sum(1) >= least)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Carried between batches: the last rows, and the first row of the prefix open at each length.
-        path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros((0, 2), np.int64)
-        heads = np.zeros((DEPTH + 1, 2), np.int64)
+        path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros((0, 3), np.int64)
+        sketch = np.zeros((0, SKETCH), np.uint8)
+        heads, head_sketches = np.zeros((DEPTH + 1, 3), np.int64), np.zeros((DEPTH + 1, SKETCH), np.uint8)
         for batch in batches:
             raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
             own = np.column_stack([batch.column(0).to_numpy(), raw.astype(np.int64)])
             old = len(path)
             path = np.concatenate([path, own])
-            node = np.concatenate([node, np.column_stack([batch.column(2).to_numpy(), batch.column(3).to_numpy()])])
-            a, b = [], []
+            node = np.concatenate([node, np.column_stack([batch.column(k).to_numpy() for k in (2, 3, 4)])])
+            raw = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8)
+            sketch = np.concatenate([sketch, raw.reshape(-1, SKETCH)])
+            pairs = [np.zeros((0, 2), np.int64)]
             for step in range(1, near + 1):
                 low = max(old, step)
                 if low >= len(node):
                     break
                 at = low + np.flatnonzero(node[low:, 1] != node[low - step : len(node) - step, 1])
                 at = at[(path[at, : prefix + 1] == path[at - step, : prefix + 1]).all(1)]
-                a.append(node[at - step])
-                b.append(node[at])
+                at = at[close(node[at, 2], sketch[at], node[at - step, 2], sketch[at - step])]
+                pairs.append(np.column_stack([node[at - step, 0], node[at, 0]]))
             for length in range(prefix, DEPTH + 1):
                 new = np.ones(len(path) - old, bool)
                 low = max(old, 1)
                 new[low - old :] = (path[low:, : length + 1] != path[low - 1 : -1, : length + 1]).any(1)
                 begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-                head = np.where(begin[:, None] >= 0, node[old:][np.maximum(begin, 0)], heads[length])
-                a.append(head)
-                b.append(node[old:])
-                heads[length] = head[-1]
-            path, node = path[-near:], node[-near:]
-            a, b = np.concatenate(a), np.concatenate(b)
-            a, b = a[a[:, 1] != b[:, 1], 0], b[a[:, 1] != b[:, 1], 0]
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    rows = rows.select("tree", path, "node", "label").repartitionByRange("tree", "path")
+                carried = begin < 0
+                begin = np.maximum(begin, 0)
+                head = np.where(carried[:, None], heads[length], node[old:][begin])
+                head_sketch = np.where(carried[:, None], head_sketches[length], sketch[old:][begin])
+                keep = (head[:, 1] != node[old:, 1]) & close(head[:, 2], head_sketch, node[old:, 2], sketch[old:])
+                pairs.append(np.column_stack([head[keep, 0], node[old:][keep, 0]]))
+                heads[length], head_sketches[length] = head[-1], head_sketch[-1]
+            path, node, sketch = path[-near:], node[-near:], sketch[-near:]
+            found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    rows = rows.select("tree", path, "node", "label", "size", "sketch").repartitionByRange("tree", "path")
     return rows.sortWithinPartitions("tree", "path", "node").mapInArrow(neighbours, "a long, b long").distinct()
 
 
@@ -150,17 +176,15 @@ def connected(links: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float, width: int) -> DataFrame:
     """The pairs ``a, b`` whose whole shingle sets are as similar as asked."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id")
+    paired = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
+    needed = paired.join(nodes, "node").select("doc_id")
     texts = lookup_join(
         documents.select(F.col("doc_id").cast("long"), "text"), cut_lineage(needed.distinct()), "doc_id", "left_semi", row_bytes=40
     )
     sets = cut_lineage(shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles")))
-    size = sets.select("node", F.size("shingles").alias("n"))
-    close = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-    close = close.where(F.least("na", "nb") >= similarity * F.greatest("na", "nb"))
-    both = close.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
-    return cut_lineage(both.where(common >= similarity * (F.col("na") + F.col("nb") - common)).select("a", "b"))
+    return cut_lineage(both.where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
@@ -176,12 +200,12 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     """
     with_workers(documents.sparkSession)
     signed = cut_lineage(signatures(documents, width))
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
-    nodes = cut_lineage(nodes)
+    shared = [F.first(c).alias(c) for c in ("size", "signature", "sketch")]
+    nodes = cut_lineage(signed.where("node IS NOT NULL").groupBy("node").agg(*shared, F.min("doc_id").alias("doc_id")))
     prefix, links, done = shortest_prefix(similarity, recall), None, None
     labelled = nodes.withColumn("label", F.col("node"))
     for near in NEAR:
-        pairs = candidates(labelled, prefix, near)
+        pairs = candidates(labelled, prefix, near, similarity)
         pairs = cut_lineage(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
         found = verified(pairs, nodes, documents, similarity, width)
         links, done = (found, pairs) if links is None else (links.unionByName(found), None)
