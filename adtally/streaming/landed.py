@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from adtally.operators.framing import report_audit
 from adtally.plans.loads import LOAD_REPORTS_REPLACE_SQL, REPLACE_MODE_ROWS_SQL, latest_per_client_day, loaded_rows
@@ -123,6 +123,12 @@ def _format(path: str) -> str:
     return "orc" if path.rstrip("/").endswith("/base") else "parquet"
 
 
+def _empty_days(spark: SparkSession, path: str, days: list, schema: StructType, file_format: str) -> None:
+    """Give each of these days a file of zero rows in place of its rows."""
+    for day in days:
+        spark.createDataFrame([], schema).write.mode("overwrite").format(file_format).save(f"{path}/Date={day}")
+
+
 def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Sink:
     """Replace the rebuilt days in the stored table.
 
@@ -131,8 +137,7 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
     replayed batch does not take the snapshot again).  When the deliveries
     that now count for a touched day give no row with a date, the day goes
     back to its snapshot, which is what one replace-mode load over all files
-    keeps.  A day that had no stored rows at all cannot be emptied again: the
-    stored table's folders are never deleted.
+    keeps.  A day that had no stored rows then holds a file of zero rows again.
     """
 
     def write(rows: DataFrame, days: list, batch_id: int, state: str) -> None:
@@ -170,7 +175,10 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
         write_partitioned(rebuilt, table, "replace", max_rows_per_file)
         # Days replaced earlier whose counting deliveries now give no row go back to their snapshot.
         restore = [d for d in days if d not in loaded_days and d in saved]
-        if restore and _days_in(spark, base_path):
+        kept = _days_in(spark, base_path) if restore else set()
+        stored_columns = StructType([f for f in stored_schema() if f.name != "Date"])
+        _empty_days(spark, table, [d for d in restore if d not in kept], stored_columns, "orc")
+        if kept.intersection(restore):
             base_schema = stored_schema().add("batch", LongType())
             base = spark.read.schema(base_schema).orc(base_path).where(F.col("Date").isin(restore))
             write_partitioned(base.select(*COLUMN_NAMES), table, "replace", max_rows_per_file)
@@ -179,9 +187,11 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
 
 
 def daily_spend_sink(path: str) -> Sink:
-    """Replace the rebuilt days' spend per (Date, CampaignId)."""
+    """Replace the touched days' spend per (Date, CampaignId); a day without rows any more is emptied."""
 
     def write(rows: DataFrame, days: list, batch_id: int, state: str) -> None:
+        spark = rows.sparkSession
+        shared_root(spark)
         spend = (
             rows.where(F.col("CampaignId").isNotNull())
             .groupBy("Date", "CampaignId")
@@ -191,12 +201,16 @@ def daily_spend_sink(path: str) -> Sink:
                 F.coalesce(F.sum("Impressions"), F.lit(0)).cast("bigint").alias("impressions"),
             )
         )
+        spend = spend.checkpoint()
         (
             spend.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Date")
             .parquet(path)
         )
+        filled = {r["Date"] for r in spend.select("Date").distinct().collect()}
+        emptied = [d for d in days if d is not None and d not in filled]
+        _empty_days(spark, path, emptied, spend.drop("Date").schema, "parquet")
 
     return write
 

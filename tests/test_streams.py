@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally import jobs
+from adtally.plans import loads
+from adtally.schema import BANNER_TEXT, HEADER_LINE
 from adtally.sources import stored, tables
 from adtally.streaming import fetch_windows, landed
 from tests.oracle import assert_same, spark_rows
@@ -176,20 +179,11 @@ def test_stream_watching_the_landing_folder(spark, sf0001):
     assert got.where(F.col("Date").isNotNull()).count() > 0
 
 
-def test_newest_delivery_without_dated_rows_restores_the_day(spark, sf0001):
-    """A day first replaced from one delivery goes back to its stored rows when a newer ok delivery has no dated row."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from adtally.plans import loads
-    from adtally.schema import BANNER_TEXT, HEADER_LINE
-
-    scratch = tempfile.mkdtemp(prefix="stream-restore-")
-    day = "2024-03-20"
+def _delivery_then_one_without_dates(spark, day, scratch):
+    """Lines, listing and a stream of two deliveries of a day, one a batch; the newer has no dated row."""
     # Report rows made up for the test.
-    row = day + "\t1\tname\tTEXT\t2\tgroup\t3" + "\tx" * 15 + "\t5\t1\t100\t1\t0\t1.5\t10\t2.49\t1\t3\t0\t--"
-    undated = row.replace(day, "--", 1)
+    row = f"{day}\t1\tname\tTEXT\t2\tgroup\t3" + "\tx" * 15 + "\t5\t1\t100\t1\t0\t1.5\t10\t2.49\t1\t3\t0\t--"
+    undated = row.replace(str(day), "--", 1)
     first = f"/l/client=a/report_date={day}/r.tsv"
     second = f"/l/client=a/report_date={day}/r_fix1.tsv"
     frame = [BANNER_TEXT + " ", "title", HEADER_LINE]
@@ -197,23 +191,40 @@ def test_newest_delivery_without_dated_rows_restores_the_day(spark, sf0001):
     lines = spark.createDataFrame(
         [(rid, i + 1, v) for rid, body in bodies.items() for i, v in enumerate(body)], "report_id string, line_no int, value string"
     )
+    landed_at = dt.datetime.combine(day, dt.time(22))
     listing = spark.createDataFrame(
-        [
-            (first, "a", dt.date(2024, 3, 20), dt.datetime(2024, 3, 20, 22)),
-            (second, "a", dt.date(2024, 3, 20), dt.datetime(2024, 3, 22, 10)),
-        ],
+        [(first, "a", day, landed_at), (second, "a", day, landed_at + dt.timedelta(days=1))],
         "report_id string, client_login string, report_date date, landed_at timestamp",
     )
     src = os.path.join(scratch, "listing")
     for i, rid in enumerate([first, second]):
         listing.where(F.col("report_id") == rid).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    return lines, listing, stream
+
+
+@pytest.mark.parametrize("day", [dt.date(2024, 3, 20), dt.date(2031, 1, 5)], ids=["stored day", "new day"])
+def test_newest_delivery_without_dated_rows_restores_the_day(spark, sf0001, day):
+    """The day goes back to its stored rows, or to none if it had none, as after one replace-mode load."""
+    scratch = tempfile.mkdtemp(prefix="stream-restore-")
+    lines, listing, stream = _delivery_then_one_without_dates(spark, day, scratch)
     stats = tables.ad_stats(spark, sf0001)
     table, expected = os.path.join(scratch, "stats"), os.path.join(scratch, "expected")
     stored.write_partitioned(stats, table, "append")
     stored.write_partitioned(stats, expected, "append")
-    stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
     landed.incremental_load(stream, lines, table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")).awaitTermination()
     loads.load_reports(spark, lines, listing, expected, mode="replace")
     got, want = stored.read_stored(spark, table), stored.read_stored(spark, expected)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert got.where(F.col("Date") == day).count() == stats.where(F.col("Date") == day).count() > 0
+    stored_before = stats.where(F.col("Date") == day).count()
+    assert got.where(F.col("Date") == day).count() == stored_before
+    assert (stored_before > 0) == (day.year == 2024)
+
+
+def test_daily_spend_drops_a_superseded_delivery(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-spend-")
+    lines, listing, stream = _delivery_then_one_without_dates(spark, dt.date(2031, 1, 5), scratch)
+    spend, registry, checkpoint = (os.path.join(scratch, name) for name in ("spend", "reg", "ck"))
+    landed.streaming_daily_spend(stream, lines, spend, registry, checkpoint).awaitTermination()
+    assert landed.read_daily_spend(spark, spend).count() == 0
+    assert os.path.isdir(os.path.join(spend, "Date=2031-01-05"))
