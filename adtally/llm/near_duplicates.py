@@ -25,8 +25,9 @@ from adtally.llm.frames import cut_lineage, lookup_join, with_workers
 from adtally.llm.words import U64, groups, mix, text_bytes, windows, word_hashes
 
 TREES, DEPTH = 12, 6
-#: Hashes in the sketch that estimates a pair's similarity; the first of them are those of the trees.
-SKETCH = 128
+#: Hashes in the sketch that estimates a pair's similarity, two bits of each; the first are those of the trees.
+SKETCH = 512
+SKETCH_BYTES = SKETCH // 4
 #: Neighbours in sorted order that a node is compared with, to either side: first by all nodes, then by
 #: each node with those that are still in another group.
 NEAR = (1, 48)
@@ -48,7 +49,7 @@ def shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray
 def signatures(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id, row, node, size, signature, sketch``: ``node`` is a hash of all shingles, null for a text without words.
 
-    The size is the number of distinct shingles.  The sketch has one byte of each of more hashes, enough to estimate a similarity.
+    The size is the number of distinct shingles.  The sketch has the last two bits of each of many hashes, enough to estimate a similarity.
     """
     factors = mix(np.arange(1, SKETCH + 1, dtype=U64) * U64(977)) | U64(1)
 
@@ -56,6 +57,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             node, size = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
             parts: list[bytes | None] = [None] * batch.num_rows
+            sketches: list[bytes | None] = [None] * batch.num_rows
             for a, _, hashes, text in shingles(batch.column(2), width):
                 if not len(hashes):
                     continue
@@ -65,12 +67,12 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 least = np.empty((len(own), len(factors)), ">u4")
                 for k, f in enumerate(factors):
                     least[:, k] = np.minimum.reduceat((hashes * f) >> U64(32), at)
-                for t, row in zip(own, least):
-                    parts[a + int(t)] = row.tobytes()
-            signature = pa.array([p and p[: 4 * TREES * DEPTH] for p in parts], pa.binary())
-            sketch = pa.array([p and p[3::4] for p in parts], pa.binary())
+                bits = (least & 3).astype(np.uint8).reshape(len(own), SKETCH_BYTES, 4)
+                packed = np.bitwise_or.reduce(bits << np.array([0, 2, 4, 6], np.uint8), axis=2)
+                for t, row, sketch in zip(own, least[:, : TREES * DEPTH], packed):
+                    parts[a + int(t)], sketches[a + int(t)] = row.tobytes(), sketch.tobytes()
             ids = pa.array(node, mask=np.array([p is None for p in parts], bool))
-            columns = [batch.column(0), batch.column(1), ids, pa.array(size), signature, sketch]
+            columns = [batch.column(0), batch.column(1), ids, pa.array(size), pa.array(parts, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "node", "size", "signature", "sketch"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
@@ -78,8 +80,12 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
 
 
 def least_agreement(similarity: float) -> int:
-    """Hashes that two sketches share at this similarity, but for a chance of about 1 in 10,000."""
-    return max(0, math.floor(SKETCH * similarity - 4 * math.sqrt(SKETCH * similarity * (1 - similarity))))
+    """Hashes whose bits agree in two sketches at this similarity, but for a chance of about 1 in 10,000.
+
+    Two bits of different hashes agree by chance one time in four.
+    """
+    alike = similarity + (1 - similarity) / 4
+    return max(0, math.floor(SKETCH * alike - 4 * math.sqrt(SKETCH * alike * (1 - alike))))
 
 
 def candidates(nodes: DataFrame, prefix: int, near: int, similarity: float) -> DataFrame:
@@ -94,13 +100,15 @@ def candidates(nodes: DataFrame, prefix: int, near: int, similarity: float) -> D
 
     def close(size: np.ndarray, sketch: np.ndarray, other_size: np.ndarray, other_sketch: np.ndarray) -> np.ndarray:
         near_size = np.minimum(size, other_size) >= similarity * np.maximum(size, other_size)
-        return near_size & ((sketch == other_sketch).sum(1) >= least)
+        differing = sketch ^ other_sketch
+        differing = np.bitwise_count((differing | differing >> 1) & 0x55).sum(1, dtype=np.int64)
+        return near_size & (SKETCH - differing >= least)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Carried between batches: the last rows, and the first row of the prefix open at each length.
         path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros((0, 3), np.int64)
-        sketch = np.zeros((0, SKETCH), np.uint8)
-        heads, head_sketches = np.zeros((DEPTH + 1, 3), np.int64), np.zeros((DEPTH + 1, SKETCH), np.uint8)
+        sketch = np.zeros((0, SKETCH_BYTES), np.uint8)
+        heads, head_sketches = np.zeros((DEPTH + 1, 3), np.int64), np.zeros((DEPTH + 1, SKETCH_BYTES), np.uint8)
         for batch in batches:
             raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
             own = np.column_stack([batch.column(0).to_numpy(), raw.astype(np.int64)])
@@ -108,7 +116,7 @@ def candidates(nodes: DataFrame, prefix: int, near: int, similarity: float) -> D
             path = np.concatenate([path, own])
             node = np.concatenate([node, np.column_stack([batch.column(k).to_numpy() for k in (2, 3, 4)])])
             raw = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8)
-            sketch = np.concatenate([sketch, raw.reshape(-1, SKETCH)])
+            sketch = np.concatenate([sketch, raw.reshape(-1, SKETCH_BYTES)])
             pairs = [np.zeros((0, 2), np.int64)]
             for step in range(1, near + 1):
                 low = max(old, step)
