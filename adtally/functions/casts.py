@@ -94,8 +94,13 @@ _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _FOOTER = r"^Total rows:\s*([0-9]+)\s*\z"
 
 
+def is_footer(c: Column | str) -> Column:
+    """Whether a line is a valid footer, however large the count it declares."""
+    return _col(c).rlike(_FOOTER)
+
+
 def footer_total(c: Column | str) -> Column:
-    """Declared row count of a valid footer line, else NULL."""
+    """Declared row count of a valid footer line; NULL for other lines and counts beyond 64 bits."""
     c = _col(c)
     digits = F.regexp_extract(c, _FOOTER, 1)
     return F.when(digits != "", digits.try_cast("bigint"))

@@ -19,6 +19,7 @@ from adtally.functions.casts import (
     first_field,
     footer_rest_total,
     footer_total,
+    is_footer,
     parse_date,
     path_report_date,
     strip_ws,
@@ -73,7 +74,7 @@ def frame_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max((strip_ws(text) == F.lit(BANNER_TEXT)).cast("int")).alias("banner"),
-        F.count(footer_n).alias("valid_footers"),
+        F.count_if(is_footer(text)).alias("valid_footers"),
         F.max(footer_n).alias("footer_n"),
         F.count_if(text == F.lit(HEADER_LINE)).alias("headers"),
         F.min(data_date).alias("min_date"),
@@ -94,7 +95,7 @@ def audit_status(counts: DataFrame, check_foreign: bool = False) -> DataFrame:
         F.when(F.col("n_lines").isNull() | (F.col("n_lines") == 0), F.lit("empty"))
         .when(F.col("valid_footers") != 1, F.lit("bad_footer"))
         .when(F.col("headers") != 1, F.lit("bad_header"))
-        .when(actual != declared, F.lit("count_mismatch"))
+        .when(~actual.eqNullSafe(declared), F.lit("count_mismatch"))
     )
     if check_foreign:
         foreign = (F.col("min_date") != F.col("report_date")) | (F.col("max_date") != F.col("report_date"))
@@ -194,7 +195,7 @@ SELECT report_id, report_date,
        CASE WHEN valid_footers = 1 THEN footer_n END::BIGINT AS declared_rows,
        CASE WHEN n_lines > 0 THEN n_lines - 3 - banner END::BIGINT AS actual_rows,
        CASE WHEN n_lines IS NULL THEN 'empty' WHEN valid_footers <> 1 THEN 'bad_footer'
-            WHEN headers <> 1 THEN 'bad_header' WHEN n_lines - 3 - banner <> footer_n THEN 'count_mismatch'
+            WHEN headers <> 1 THEN 'bad_header' WHEN n_lines - 3 - banner IS DISTINCT FROM footer_n THEN 'count_mismatch'
             {foreign}ELSE 'ok' END AS status
 FROM f LEFT JOIN c USING (report_id)
 """

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from adtally.operators.framing import report_audit
 from adtally.operators.parse import parse_report_rows
 from adtally.plans.quality import column_null_profile
-from adtally.schema import COLUMN_NAMES
+from adtally.schema import COLUMN_NAMES, HEADER_LINE
 from adtally.sources import fetch, landing
 
 
@@ -40,3 +41,10 @@ def test_landed_files_keep_their_client(spark, tmp_path):
     listed = {r.report_id: r.client_login for r in landing.listed_files(spark, str(tmp_path)).collect()}
     read = {r.report_id: r.value for r in landing.scan_lines(spark, str(tmp_path)).collect()}
     assert listed == read and sorted(listed.values()) == ["a", "b"]
+
+
+def test_footer_count_beyond_64_bits_is_a_mismatch(spark):
+    text = ["title", HEADER_LINE, "2024-03-18\t1", "Total rows: " + "9" * 30]
+    lines = spark.createDataFrame([("r", i, t) for i, t in enumerate(text, 1)], "report_id string, line_no int, value string")
+    row = report_audit(lines, lines.select("report_id").distinct()).first()
+    assert (row.status, row.declared_rows, row.actual_rows) == ("count_mismatch", None, 1)
