@@ -79,10 +79,9 @@ def ad_day_units(stats: DataFrame) -> DataFrame:
     ).fillna(0.0, subset=["search_share", "mobile_share", "avg_click_position"])
 
 
-def _history(train: DataFrame, key: str, name: str, prior: float) -> DataFrame:
+def _history(train: DataFrame, key: str, name: str) -> DataFrame:
     return train.where(F.col(key).isNotNull()).groupBy(key).agg(
-        ((F.sum(F.col("label").cast("double")) + PRIOR_UNITS * prior) / (F.count(F.lit(1)) + PRIOR_UNITS)).alias(name),
-        F.log1p(F.count(F.lit(1))).alias(f"{name}_units"),
+        F.sum(F.col("label").cast("double")).alias(f"{name}_hits"), F.count(F.lit(1)).alias(f"{name}_units")
     )
 
 
@@ -98,20 +97,23 @@ def conversion_propensity(stats: DataFrame, train_until: dt.date = TRAIN_UNTIL)
     # The overall training rate is one number; it anchors the smoothed rates.
     prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
 
-    def with_history(df: DataFrame) -> DataFrame:
-        ad = _history(train, "AdId", "ad_rate", prior)
-        campaign = _history(train, "CampaignId", "campaign_rate", prior)
+    def with_history(df: DataFrame, own: int) -> DataFrame:
+        """Add the historical rates; ``own`` is 1 for training units, whose own label is left out of them."""
+
+        def rate(name: str):
+            hits = F.col(f"{name}_hits") - own * F.col("label").cast("double")
+            return F.coalesce((hits + PRIOR_UNITS * prior) / (F.col(f"{name}_units") - own + PRIOR_UNITS), F.lit(prior))
+
         return (
-            df.join(ad, "AdId", "left")
-            .join(campaign, "CampaignId", "left")
-            .select(
-                "*",
-                F.coalesce("ad_rate", F.lit(prior)).alias("ad_rate_f"),
-                F.coalesce("campaign_rate", F.lit(prior)).alias("campaign_rate_f"),
-                F.coalesce("ad_rate_units", F.lit(0.0)).alias("ad_seen"),
+            df.join(_history(train, "AdId", "ad"), "AdId", "left")
+            .join(_history(train, "CampaignId", "campaign"), "CampaignId", "left")
+            .withColumns(
+                {
+                    "ad_rate": rate("ad"),
+                    "campaign_rate": rate("campaign"),
+                    "ad_seen": F.coalesce(F.log1p(F.col("ad_units") - own), F.lit(0.0)),
+                }
             )
-            .drop("ad_rate", "campaign_rate", "ad_rate_units", "campaign_rate_units")
-            .withColumnsRenamed({"ad_rate_f": "ad_rate", "campaign_rate_f": "campaign_rate"})
         )
 
     features = UNIT_FEATURES + HISTORY_FEATURES
@@ -122,7 +124,7 @@ def conversion_propensity(stats: DataFrame, train_until: dt.date = TRAIN_UNTIL)
             LogisticRegression(labelCol="y", featuresCol="features", maxIter=10_000, regParam=0.001, tol=1e-4),
         ]
     )
-    train_h = with_history(train).withColumn("y", F.col("label").cast("double"))
+    train_h = with_history(train, own=1).withColumn("y", F.col("label").cast("double"))
     model = pipeline.fit(train_h)
-    scored = model.transform(with_history(score))
+    scored = model.transform(with_history(score, own=0))
     return scored.select("Date", "AdId", "label", vector_to_array("probability")[1].alias("score"))
