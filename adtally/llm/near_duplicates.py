@@ -1,14 +1,14 @@
 """Near duplicates by an n-gram Jaccard join over a MinHash LSH forest.
 
 Each text becomes the set of its five-word shingles.  Texts with equal shingles are one node from the
-start, so large groups of copies cost nothing further.  A node's MinHash signature is cut into trees; the
-rows of a tree, sorted by their part of the signature, are its prefix trie read from left to right.  Texts
-that share a long prefix stand side by side.  Matches are accepted down to the shortest prefix that the
-target recall needs.  Within a prefix a node is compared with its nearest neighbours in the sorted order
-and with the first node of every longer shared prefix, so a group of thousands gives a number of pairs in
-proportion to its size and is still joined through them.  Every candidate is then verified on whole
-shingle sets, and verified links are closed to groups.  A second pass looks much further along the sorted
-order, but only for neighbours in other groups, so it finds the few that the first one left apart.
+start, so large groups of copies cost nothing further.  A node's MinHash signature is cut into trees, and
+nodes meet when they share a prefix of some tree, as long as the target recall allows.  All nodes that
+share a prefix are compared by size and sketch; those close enough, directly or through others, are a
+family.  Within a family all nodes are compared on whole shingle sets, which gives every link.
+
+Tasks compare the pairs but never send them on: a task returns for each node its number of links and one
+node that it is joined to, so results grow with the number of nodes.  Large groups are cut into blocks, and
+each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ TREES, DEPTH = 12, 6
 #: Hashes in the sketch that estimates a pair's similarity, two bits of each; the first are those of the trees.
 SKETCH = 512
 SKETCH_BYTES = SKETCH // 4
-#: Neighbours in sorted order that a node is compared with, to either side: first by all nodes, then by
-#: each node with those that are still in another group.
-NEAR = (1, 48)
+#: Nodes in a block of a large group: the fewest and the most.
+BLOCK = (128, 1000)
+#: Shingles taken at a time when common ones are counted.
+COLUMNS = 8192
 
 
 def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -88,62 +89,110 @@ def least_agreement(similarity: float) -> int:
     return max(0, math.floor(SKETCH * alike - 4 * math.sqrt(SKETCH * alike * (1 - alike))))
 
 
-def candidates(nodes: DataFrame, prefix: int, near: int, similarity: float) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes with different labels that share at least ``prefix`` hashes in some tree.
+def in_parts(rows: DataFrame, group: str) -> DataFrame:
+    """``part, side`` and the columns of ``rows``, which has ``node``, dealt so that any two of a ``group`` meet in one part.
 
-    Pairs whose sizes or sketches differ too much for ``similarity`` are left out where they are found.
+    A large group is cut into blocks, and each block meets itself and every other in a part.  ``side`` is
+    the row's block where two blocks meet, whose rows are then compared across only, and else -1.  Rows of
+    a part follow each other.
+    """
+    few, most = BLOCK
+    size = F.least(F.lit(float(most)), F.greatest(F.lit(float(few)), 4 * F.sqrt("count")))
+    large = rows.groupBy(group).count().where(F.col("count") > few).select(group, F.ceil(F.col("count") / size).cast("int").alias("blocks"))
+    cut = lookup_join(rows, cut_lineage(large), group, "left", row_bytes=40).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    cut = cut.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("part")
+    side = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side")
+    return cut.select(part, side, *[c for c in rows.columns if c != group]).repartition("part").sortWithinPartitions("part")
+
+
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows cut between parts only, and where each part begins (one more than parts)."""
+    kept: list[pa.RecordBatch] = []
+
+    def out() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(kept).combine_chunks()
+        part = table.column(0).to_numpy()
+        return table, np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        part = batch.column(0).to_numpy()
+        begin = int(np.append(-1, np.flatnonzero(part != part[-1]))[-1]) + 1
+        if begin:
+            kept.append(batch.slice(0, begin))
+        if kept and (begin or kept[-1].column(0)[0].as_py() != part[-1]):
+            yield out()
+            kept = []
+        kept.append(batch.slice(begin))
+    if kept:
+        yield out()
+
+
+def least_joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items the first that it is joined to by the pairs ``a, b``, directly or through others."""
+    label = np.arange(n)
+    while True:
+        least, new = np.minimum(label[a], label[b]), label.copy()
+        for items in (a, b, label[a], label[b]):
+            np.minimum.at(new, items, least)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def alike(nodes: DataFrame, prefix: int, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all nodes which share ``prefix`` hashes in some tree and may be as similar as asked.
+
+    Every two nodes that share a prefix are compared by their sizes and sketches.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = nodes.select("node", "label", "size", "signature", "sketch", tree)
-    path = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("path")
+    rows = nodes.select("node", "size", "signature", "sketch", tree)
+    shared = F.xxhash64("tree", F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * prefix))).alias("shared")
     least = least_agreement(similarity)
-
-    def close(size: np.ndarray, sketch: np.ndarray, other_size: np.ndarray, other_sketch: np.ndarray) -> np.ndarray:
-        near_size = np.minimum(size, other_size) >= similarity * np.maximum(size, other_size)
-        differing = sketch ^ other_sketch
-        differing = np.bitwise_count((differing | differing >> 1) & 0x55).sum(1, dtype=np.int64)
-        return near_size & (SKETCH - differing >= least)
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Carried between batches: the last rows, and the first row of the prefix open at each length.
-        path, node = np.zeros((0, DEPTH + 1), np.int64), np.zeros((0, 3), np.int64)
-        sketch = np.zeros((0, SKETCH_BYTES), np.uint8)
-        heads, head_sketches = np.zeros((DEPTH + 1, 3), np.int64), np.zeros((DEPTH + 1, SKETCH_BYTES), np.uint8)
-        for batch in batches:
-            raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
-            own = np.column_stack([batch.column(0).to_numpy(), raw.astype(np.int64)])
-            old = len(path)
-            path = np.concatenate([path, own])
-            node = np.concatenate([node, np.column_stack([batch.column(k).to_numpy() for k in (2, 3, 4)])])
-            raw = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8)
-            sketch = np.concatenate([sketch, raw.reshape(-1, SKETCH_BYTES)])
-            pairs = [np.zeros((0, 2), np.int64)]
-            for step in range(1, near + 1):
-                low = max(old, step)
-                if low >= len(node):
-                    break
-                at = low + np.flatnonzero(node[low:, 1] != node[low - step : len(node) - step, 1])
-                at = at[(path[at, : prefix + 1] == path[at - step, : prefix + 1]).all(1)]
-                at = at[close(node[at, 2], sketch[at], node[at - step, 2], sketch[at - step])]
-                pairs.append(np.column_stack([node[at - step, 0], node[at, 0]]))
-            for length in range(prefix, DEPTH + 1):
-                new = np.ones(len(path) - old, bool)
-                low = max(old, 1)
-                new[low - old :] = (path[low:, : length + 1] != path[low - 1 : -1, : length + 1]).any(1)
-                begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-                carried = begin < 0
-                begin = np.maximum(begin, 0)
-                head = np.where(carried[:, None], heads[length], node[old:][begin])
-                head_sketch = np.where(carried[:, None], head_sketches[length], sketch[old:][begin])
-                keep = (head[:, 1] != node[old:, 1]) & close(head[:, 2], head_sketch, node[old:, 2], sketch[old:])
-                pairs.append(np.column_stack([head[keep, 0], node[old:][keep, 0]]))
-                heads[length], head_sketches[length] = head[-1], head_sketch[-1]
-            path, node, sketch = path[-near:], node[-near:], sketch[-near:]
-            found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    rows = rows.select("tree", path, "node", "label", "size", "sketch").repartitionByRange("tree", "path")
-    return rows.sortWithinPartitions("tree", "path", "node").mapInArrow(neighbours, "a long, b long").distinct()
+    odd_bits = np.uint64(0x5555555555555555)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, first in whole_parts(batches):
+            side, node, size = (table.column(k).to_numpy() for k in (1, 2, 3))
+            sketch = text_bytes(table.column(4))[0].reshape(-1, SKETCH_BYTES).view(np.uint64)
+            begin = np.repeat(first[:-1], np.diff(first))
+            at, pairs = np.arange(len(node)), [np.zeros((2, 0), np.int64)]
+            for step in range(1, int(np.diff(first).max())):
+                at = at[at - step >= begin[at]]
+                x, y = at - step, at
+                close = ((side[x] < 0) | (side[x] != side[y])) & (np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y]))
+                x, y = x[close], y[close]
+                differing = sketch[x] ^ sketch[y]
+                differing = np.bitwise_count((differing | differing >> np.uint64(1)) & odd_bits).sum(1, dtype=np.int64)
+                close = SKETCH - differing >= least
+                pairs.append(np.stack([x[close], y[close]]))
+            label = least_joined(len(node), *np.concatenate(pairs, axis=1))
+            joined = np.flatnonzero(label != np.arange(len(label)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[label[joined]]), pa.array(node[joined])], ["a", "b"])
+
+    return in_parts(rows.select(shared, "node", "size", "sketch"), "shared").mapInArrow(compare, "a long, b long").distinct()
+
+
+def common_shingles(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets have in common; ``owner`` is the set of each shingle."""
+    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = times > 1
+    number = np.cumsum(shared) - 1
+    kept = shared[column]
+    column, owner = number[column[kept]], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((n, n), np.int64)
+    for low in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [low, low + COLUMNS])
+        has = np.zeros((n, min(COLUMNS, int(column[b - 1]) - low + 1)), np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        out += (has @ has.T).astype(np.int64)
+    return out
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -182,17 +231,41 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole shingle sets are as similar as asked."""
-    paired = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
-    needed = paired.join(nodes, "node").select("doc_id")
+def linked(families: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float, width: int) -> DataFrame:
+    """``node, other, n_links`` for ``families`` (``node, label``): links to nodes of the same family with as similar shingle sets.
+
+    A node has a row for each part of its family in which it has links.  ``other`` is the first node that
+    it is joined to there.
+    """
+    needed = families.join(nodes, "node").select("doc_id")
     texts = lookup_join(
         documents.select(F.col("doc_id").cast("long"), "text"), cut_lineage(needed.distinct()), "doc_id", "left_semi", row_bytes=40
     )
-    sets = cut_lineage(shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles")))
-    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    return cut_lineage(both.where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
+    sets = shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    members = cut_lineage(families.join(sets, "node").select("label", "node", "shingles"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, first in whole_parts(batches):
+            side, node = table.column(1).to_numpy(), table.column(2).to_numpy()
+            lists = table.column(3).combine_chunks()
+            lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+            size = lists.value_lengths().to_numpy().astype(np.int64)
+            shingles, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(size))
+            other, links = np.arange(len(node)), np.zeros(len(node), np.int64)
+            for a, b in zip(first[:-1], first[1:]):
+                if b - a < 2:
+                    continue
+                common = common_shingles(shingles[ends[a] : ends[b]], np.repeat(np.arange(b - a), size[a:b]), b - a)
+                similar = common >= similarity * (size[a:b, None] + size[a:b] - common)
+                similar &= (side[a:b, None] != side[a:b]) | (side[a:b] < 0)
+                np.fill_diagonal(similar, False)
+                links[a:b] = similar.sum(1)
+                other[a:b] = a + least_joined(b - a, *np.nonzero(similar))
+            has = np.flatnonzero(links)
+            columns = [pa.array(node[has]), pa.array(node[other[has]]), pa.array(links[has])]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "other", "n_links"])
+
+    return cut_lineage(in_parts(members, "label").mapInArrow(compare, "node long, other long, n_links long"))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
@@ -200,8 +273,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
 
     Documents whose shingle sets have a Jaccard similarity of at least ``similarity``, directly or
     through others, form a class; ``class_id`` is its smallest ``doc_id``, and ``kept`` marks one row of
-    each class.  ``n_links`` counts the verified links from the document's text to different texts.  In
-    a large group these are the links to neighbours that hold the class together, not all pairs.  A text
+    each class.  ``n_links`` counts all different texts as similar as that to the document's text.  A text
     with fewer words than ``width`` is one shingle; null or wordless texts are classes of their own, and
     a null ``doc_id`` ranks last.  ``row`` tells apart rows that repeat an id.  ``recall`` is the chance
     that a pair of just this similarity meets in the forest.
@@ -210,16 +282,11 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     signed = cut_lineage(signatures(documents, width))
     shared = [F.first(c).alias(c) for c in ("size", "signature", "sketch")]
     nodes = cut_lineage(signed.where("node IS NOT NULL").groupBy("node").agg(*shared, F.min("doc_id").alias("doc_id")))
-    prefix, links, done = shortest_prefix(similarity, recall), None, None
-    labelled = nodes.withColumn("label", F.col("node"))
-    for near in NEAR:
-        pairs = candidates(labelled, prefix, near, similarity)
-        pairs = cut_lineage(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
-        found = verified(pairs, nodes, documents, similarity, width)
-        links, done = (found, pairs) if links is None else (links.unionByName(found), None)
-        labels = connected(links)
-        labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    families = connected(alike(nodes, shortest_prefix(similarity, recall), similarity))
+    families = cut_lineage(families.union(families.select("label", "label")).distinct())
+    links = linked(families, nodes, documents, similarity, width)
+    labels = connected(links.where("node != other").select(F.col("node").alias("a"), F.col("other").alias("b")))
+    degree = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labels = cut_lineage(labels.join(degree, "node", "full"))
     own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row").alias("own")
     grouped = lookup_join(signed.select("node", own), labels, "node", "left", row_bytes=60)

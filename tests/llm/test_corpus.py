@@ -40,6 +40,20 @@ def test_near_duplicates(documents):
     assert sum(r.kept for r in rows if r.class_id == 1) == 1
 
 
+def test_all_links_of_near_copies_are_counted(spark):
+    base, rng = prose(120, 5).split(), random.Random(6)
+    texts = []
+    for i in range(300):  # more than a block; some pairs are similar enough and some are not
+        words = list(base)
+        for k in rng.sample(range(120), rng.randint(1, 4)):
+            words[k] = f"w{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for t in texts]
+    near = [[a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], DOCUMENT)).collect()
+    assert {r.doc_id: r.n_links for r in rows} == {i: sum(x) for i, x in enumerate(near)}
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
 def test_benchmark_windows(spark, documents, block_words):
     words = prose(200, 1).split()
