@@ -3,7 +3,7 @@
 Long unbroken strings are tested against the encoding their characters suggest: a chi-squared test for an
 evenly used alphabet, a runs test and a serial-correlation test.  A string that fails one isn't random.
 One that passes all may still be a word, so the number of equal character pairs is compared with what a
-word of that length would have.  Longer strings give smaller p-values, and over all strings of the corpus
+word of that length would have; for upper-case hex, how rarely a word has no letter after F.  Longer strings give smaller p-values, and over all strings of the corpus
 Benjamini-Hochberg control bounds the share of words among the finds.
 
 All steps are column expressions.
@@ -21,12 +21,19 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 UNBROKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: Alphabets by encoding, in order of their values.
-ALPHABETS = {
-    "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+#: Encodings from the narrowest on: the strings that suggest each, and its alphabet in order of values.
+UPPER_HEX = "^[0-9A-F]+$"
+ENCODINGS = {
+    "^[0-9a-f]+$": "0123456789abcdef",
+    UPPER_HEX: "0123456789ABCDEF",
+    "^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "^(?=.*[2-7])[a-z2-7]+$": "abcdefghijklmnopqrstuvwxyz234567",
+    "^(?=.*[0-9])[a-z0-9]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "^(?=.*[0-9])[A-Z0-9]+$": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
 }
+BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: -log of the chance that a letter of running text is one from A to F.
+HEX_LETTER = 1.15
 #: Chance that two letters, or three, of running text are equal.
 PAIR, TRIPLE = 0.065, 0.0055
 #: p-values are counted by so many steps for each factor e.
@@ -67,9 +74,7 @@ def _score(token: Column) -> Column:
     """-log of the p-value that a word looks like this, in ``STEPS``; -1 when the string fails as random."""
     body = F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", "")
     n = F.greatest(F.length(body), F.lit(2)).cast("double")
-    letters = (
-        F.when(body.rlike("^[0-9a-f]+$"), ALPHABETS["hex"]).when(body.rlike("^[A-Z2-7]+$"), ALPHABETS["base32"]).otherwise(ALPHABETS["base64"])
-    )
+    letters = F.coalesce(*[F.when(body.rlike(pattern), alphabet) for pattern, alphabet in ENCODINGS.items()], F.lit(BASE64))
     k = F.length(letters).cast("double")
     symbols = F.split(body, "")
     counts = F.transform(F.array_distinct(symbols), lambda c: F.pow(F.length(body) - F.length(F.replace(body, c, F.lit(""))), F.lit(2.0)))
@@ -83,9 +88,10 @@ def _score(token: Column) -> Column:
     serial = F.aggregate(pairs, F.lit(0.0), lambda sum, x: sum + x["a"] * x["b"]) * 12 / F.sqrt(n - 1)
     equal, expected = (squares - n) / 2, n * (n - 1) / 2 * PAIR
     spread = F.sqrt(expected * (1 - PAIR) + n * (n - 1) * (n - 2) * (TRIPLE - PAIR * PAIR))
-    word = _tail((expected - equal) / spread)
+    # Hex has as many equal pairs as words have, but hardly any word is made of its letters alone.
+    word = F.when(letters == ENCODINGS[UPPER_HEX], n * HEX_LETTER).otherwise(-F.log(_tail((expected - equal) / spread)))
     random = (uniform < 3) & (F.abs(runs) < 3) & (F.abs(serial) < 3)
-    return F.when(random, F.floor(-F.log(word) * STEPS)).otherwise(-1)
+    return F.when(random, F.floor(word * STEPS)).otherwise(-1)
 
 
 def _least_score(histogram: dict[int, int], rate: float) -> int:

@@ -94,6 +94,14 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert found[99].spans == "assign:0:30,access:32:50"
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz234567", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"])
+def test_random_strings_of_narrow_alphabets_are_found(spark, alphabet):
+    rng = random.Random(4)  # made-up keys
+    rows = [(i, f"see {''.join(rng.choices(alphabet, k=64 + i))} here", "en", "a") for i in range(40)]
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert sum(found[i] == f"random:4:{68 + i}" for i in range(40)) >= 36
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{prose(300, i % 7)}</p>" if i else None) for i in range(20)], "page_id long, url string, html string")
     rows = {r.page_id: r for r in warc.archived_pages(pages).collect()}
