@@ -9,6 +9,7 @@ first tokens.  A run that begins on most of a host's pages is boilerplate there.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -144,9 +145,9 @@ def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 5, length
 
     Blocks are joined by an empty line, white space within one becomes a space, ``text`` is empty if
     there is none.  A block is dropped as boilerplate when suffixes that begin in it are found on more
-    than ``share`` of the host's pages and on ``least_pages`` at least; a page that would lose half of
-    its text is a copy of others, not boilerplate, and stays whole.  Null html is empty; pages with a
-    null address form one host.
+    than ``share`` of the host's pages and on ``least_pages`` at least.  Pages with equal article text
+    count as one there, so an article is not boilerplate for being copied.  Null html is empty; pages
+    with a null address form one host.
     """
     with_workers(pages.sparkSession)
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host_of()).alias("host"))
@@ -155,12 +156,16 @@ def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 5, length
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                each = [np.unique(suffix_starts(article_blocks(p), length, stretch)[0]) for p in part.column(1).to_pylist()]
-                host = np.repeat(part.column(0).to_numpy(), [len(e) for e in each])
-                yield pa.RecordBatch.from_arrays([pa.array(host), pa.array(np.concatenate(each).view(np.int64))], ["host", "start"])
-
-    total = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
-    begun = keyed.select("host", "html").mapInArrow(starts, "host long, start long").groupBy("host", "start").agg(F.count(F.lit(1)).alias("n"))
+                blocks = [article_blocks(p) for p in part.column(1).to_pylist()]
+                each = [np.unique(suffix_starts(b, length, stretch)[0]).view(np.int64) for b in blocks]
+                article = [hashlib.blake2b("\n\n".join(b).encode("utf-8", "surrogatepass"), digest_size=16).digest() for b in blocks]
+                columns = [part.column(0), pa.array(article, pa.binary()), pa.array(each, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "article", "starts"])
+
+    articles = keyed.select("host", "html").mapInArrow(starts, "host long, article binary, starts array<long>")
+    articles = cut_lineage(articles.dropDuplicates(["host", "article"]))
+    total = articles.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    begun = articles.select("host", F.explode("starts").alias("start")).groupBy("host", "start").agg(F.count(F.lit(1)).alias("n"))
     common = begun.where(F.col("n") >= least_pages).join(total, "host").where(F.col("n") > share * F.col("pages"))
     common = cut_lineage(common.groupBy("host").agg(F.collect_list("start").alias("common")))
     most = (common.agg(F.max(F.size("common"))).first()[0] or 0) * 8 + 50
@@ -184,6 +189,5 @@ def _unique_text(page: str, common: list[int] | None, length: int, stretch: int)
         hashes, block = suffix_starts(blocks, length, stretch)
         seen = np.isin(hashes.view(np.int64), common)
         covered = np.bincount(block[seen], minlength=len(blocks)) > 0.5 * np.maximum(1, np.bincount(block, minlength=len(blocks)))
-        if 2 * sum(len(b) for b, c in zip(blocks, covered) if c) < sum(map(len, blocks)):
-            blocks = [b for b, c in zip(blocks, covered) if not c]
+        blocks = [b for b, c in zip(blocks, covered) if not c]
     return "\n\n".join(blocks)

@@ -125,6 +125,14 @@ def test_article_text_without_page_furniture():
     assert html_text.article_blocks(page) == ["Title", "One & two three"]
 
 
+def test_site_notice_goes_from_short_and_long_articles(spark):
+    notice, sizes = prose(40, 77), [12, 15, 60, 90, 200, 300]
+    rows = [(i, f"http://a/{i}", f"<article><p>{prose(n, i)}</p><p>{notice}</p></article>") for i, n in enumerate(sizes)]
+    rows += [(10 + i, f"http://b/{i}", f"<article><p>{prose(50, 9)}</p></article>") for i in range(8)]  # one article, copied
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(n, i) for i, n in enumerate(sizes)} | {10 + i: prose(50, 9) for i in range(8)}
+
+
 def test_languages_of_mixed_text():
     sample = {"en": "the cat and the dog were there with this thing", "de": "der Hund und die Katze sind nicht auf dem Dach"}
     texts = [(" ".join(random.Random(i).sample(t.split(), 9) * 4), k) for k, t in sample.items() for i in range(20)]
