@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,9 +194,9 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             text = batch.column(batch.schema.get_field_index("text"))
             shares, n = label_shares(text, sent.value)
             best = shares.argmax(1) if sent.value.labels else np.zeros(len(n), np.int64)
-            known = (n > 0) & bool(sent.value.labels)
-            for t in np.flatnonzero(known & (n < 20)):  # signs beyond ASCII are not letters
-                known[t] = any(map(str.isalpha, text[int(t)].as_py()))
+            # Signs beyond ASCII count as words, but are not letters.
+            letters = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            known = (n > 0) & letters & bool(sent.value.labels)
             labels = [sent.value.labels[k] if ok else UNKNOWN for k, ok in zip(best, known)]
             score = np.where(known, shares.max(1, initial=0).clip(0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(labels, pa.string()), pa.array(score)], [*batch.schema.names, *names])

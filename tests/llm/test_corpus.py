@@ -133,6 +133,13 @@ def test_site_notice_goes_from_short_and_long_articles(spark):
     assert found == {i: prose(n, i) for i, n in enumerate(sizes)} | {10 + i: prose(50, 9) for i in range(8)}
 
 
+def test_signs_without_letters_have_no_language(spark):
+    model = language.train(["the cat and the dog", "der Hund und die Katze"], ["en", "de"])
+    rows = [(1, "\u2014 \u2022 " * 30, None, None), (2, "\u2014 " * 30 + "\u4e16", None, None), (3, None, None, None)]
+    found = {r.doc_id: r.lang_pred for r in language.predict_language(spark.createDataFrame(rows, DOCUMENT), model).collect()}
+    assert found[1] == found[3] == "und" and found[2] != "und"
+
+
 def test_languages_of_mixed_text():
     sample = {"en": "the cat and the dog were there with this thing", "de": "der Hund und die Katze sind nicht auf dem Dach"}
     texts = [(" ".join(random.Random(i).sample(t.split(), 9) * 4), k) for k, t in sample.items() for i in range(20)]
