@@ -94,7 +94,7 @@ def in_parts(rows: DataFrame, group: str) -> DataFrame:
 
     A large group is cut into blocks, and each block meets itself and every other in a part.  ``side`` is
     the row's block where two blocks meet, whose rows are then compared across only, and else -1.  Rows of
-    a part follow each other.
+    a part follow each other by node, so parts with the same nodes join them to the same first one.
     """
     few, most = BLOCK
     size = F.least(F.lit(float(most)), F.greatest(F.lit(float(few)), 4 * F.sqrt("count")))
@@ -104,7 +104,7 @@ def in_parts(rows: DataFrame, group: str) -> DataFrame:
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     part = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("part")
     side = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side")
-    return cut.select(part, side, *[c for c in rows.columns if c != group]).repartition("part").sortWithinPartitions("part")
+    return cut.select(part, side, *[c for c in rows.columns if c != group]).repartition("part").sortWithinPartitions("part", "node")
 
 
 def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

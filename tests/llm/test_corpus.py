@@ -54,6 +54,13 @@ def test_all_links_of_near_copies_are_counted(spark):
     assert {r.doc_id: r.n_links for r in rows} == {i: sum(x) for i, x in enumerate(near)}
 
 
+def test_pairs_among_many_texts_of_one_template_are_found(spark):
+    template = prose(120, 8)
+    rows = [(i, f"{template} {prose(15, 1000 + i // 2)} {prose(5, 9000 + i)}", "en", "a") for i in range(2000)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(2000)}
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
 def test_benchmark_windows(spark, documents, block_words):
     words = prose(200, 1).split()
