@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import cut_lineage, lookup_join, with_workers
@@ -47,9 +47,15 @@ def shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray
         yield a, b, *windows(*word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]), width)
 
 
+def source_key() -> Column:
+    """A hash of a document's id and text, which finds the text again even if the id is null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("source")
+
+
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id, row, node, size, signature, sketch``: ``node`` is a hash of all shingles, null for a text without words.
+    """``doc_id, row, source, node, size, signature, sketch``: ``node`` is a hash of all shingles, null for a text without words.
 
+    ``source`` is the ``source_key`` by which the text is found again.
     The size is the number of distinct shingles.  The sketch has the last two bits of each of many hashes, enough to estimate a similarity.
     """
     factors = mix(np.arange(1, SKETCH + 1, dtype=U64) * U64(977)) | U64(1)
@@ -59,7 +65,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
             node, size = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
             parts: list[bytes | None] = [None] * batch.num_rows
             sketches: list[bytes | None] = [None] * batch.num_rows
-            for a, _, hashes, text in shingles(batch.column(2), width):
+            for a, _, hashes, text in shingles(batch.column(3), width):
                 if not len(hashes):
                     continue
                 own, at = np.unique(text, return_index=True)
@@ -73,11 +79,11 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 for t, row, sketch in zip(own, least[:, : TREES * DEPTH], packed):
                     parts[a + int(t)], sketches[a + int(t)] = row.tobytes(), sketch.tobytes()
             ids = pa.array(node, mask=np.array([p is None for p in parts], bool))
-            columns = [batch.column(0), batch.column(1), ids, pa.array(size), pa.array(parts, pa.binary()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "node", "size", "signature", "sketch"])
+            columns = [*batch.columns[:3], ids, pa.array(size), pa.array(parts, pa.binary()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "source", "node", "size", "signature", "sketch"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInArrow(sign, "doc_id long, row long, node long, size int, signature binary, sketch binary")
+    rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), source_key(), "text")
+    return rows.mapInArrow(sign, "doc_id long, row long, source long, node long, size int, signature binary, sketch binary")
 
 
 def least_agreement(similarity: float) -> int:
@@ -237,10 +243,8 @@ def linked(families: DataFrame, nodes: DataFrame, documents: DataFrame, similari
     A node has a row for each part of its family in which it has links.  ``other`` is the first node that
     it is joined to there.
     """
-    needed = families.join(nodes, "node").select("doc_id")
-    texts = lookup_join(
-        documents.select(F.col("doc_id").cast("long"), "text"), cut_lineage(needed.distinct()), "doc_id", "left_semi", row_bytes=40
-    )
+    needed = cut_lineage(families.join(nodes, "node").select("source"))
+    texts = lookup_join(documents.select(source_key(), "text"), needed, "source", "left_semi", row_bytes=40)
     sets = shingle_sets(texts, width).groupBy("node").agg(F.first("shingles").alias("shingles"))
     members = cut_lineage(families.join(sets, "node").select("label", "node", "shingles"))
 
@@ -281,7 +285,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     with_workers(documents.sparkSession)
     signed = cut_lineage(signatures(documents, width))
     shared = [F.first(c).alias(c) for c in ("size", "signature", "sketch")]
-    nodes = cut_lineage(signed.where("node IS NOT NULL").groupBy("node").agg(*shared, F.min("doc_id").alias("doc_id")))
+    nodes = cut_lineage(signed.where("node IS NOT NULL").groupBy("node").agg(*shared, F.min("source").alias("source")))
     families = connected(alike(nodes, shortest_prefix(similarity, recall), similarity))
     families = cut_lineage(families.union(families.select("label", "label")).distinct())
     links = linked(families, nodes, documents, similarity, width)

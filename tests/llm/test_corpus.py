@@ -61,6 +61,12 @@ def test_pairs_among_many_texts_of_one_template_are_found(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(2000)}
 
 
+def test_near_copies_without_an_id_are_found(spark):
+    rows = [(None, prose(200, 1), "en", "a"), (None, prose(200, 1) + " more words", "en", "a"), (None, prose(90, 2), "en", "a")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert sorted((r.n_links, r.kept) for r in found) == [(0, True), (1, False), (1, True)]
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
 def test_benchmark_windows(spark, documents, block_words):
     words = prose(200, 1).split()
