@@ -1,10 +1,10 @@
-"""The main text of web pages, with boilerplate found by a sparse suffix array over each host.
+"""The main text of web pages, without passages that most pages of a host share.
 
 Markup says where the article is and which of its parts are menus, adverts, comments and the like.  What a
-site puts into every article without marking it is found across pages: the token streams of a host's
-articles are compared by their suffixes.  Suffixes are taken at the start of each block and at the smallest
-hash of every stretch of tokens, so equal passages are sampled at equal places, and are sorted by their
-first tokens.  A run that begins on most of a host's pages is boilerplate there.
+site puts into every article without marking it is found across pages, by hashes of runs of a few tokens.
+Runs are taken at the start of each block and at the smallest hash of every stretch of tokens, so equal
+passages are sampled at equal places.  A run found on most of a host's pages is boilerplate there, and
+blocks made mostly of such runs are dropped whole.
 """
 
 from __future__ import annotations
