@@ -52,9 +52,10 @@ def source_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("source")
 
 
-def signatures(documents: DataFrame, width: int) -> DataFrame:
+def signatures(documents: DataFrame, width: int, row: str | None = None) -> DataFrame:
     """``doc_id, row, source, node, size, signature, sketch``: ``node`` is a hash of all shingles, null for a text without words.
 
+    ``row`` is the column of ``documents`` so named; without one, rows are numbered here.
     ``source`` is the ``source_key`` by which the text is found again.
     The size is the number of distinct shingles.  The sketch has the last two bits of each of many hashes, enough to estimate a similarity.
     """
@@ -82,7 +83,8 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
             columns = [*batch.columns[:3], ids, pa.array(size), pa.array(parts, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "source", "node", "size", "signature", "sketch"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), source_key(), "text")
+    number = F.col(row).cast("long") if row else F.monotonically_increasing_id()
+    rows = documents.select(F.col("doc_id").cast("long"), number.alias("row"), source_key(), "text")
     return rows.mapInArrow(sign, "doc_id long, row long, source long, node long, size int, signature binary, sketch binary")
 
 
@@ -272,18 +274,19 @@ def linked(families: DataFrame, nodes: DataFrame, documents: DataFrame, similari
     return cut_lineage(in_parts(members, "label").mapInArrow(compare, "node long, other long, n_links long"))
 
 
-def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
+def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999, row: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, row, class_id, n_links, kept``.
 
     Documents whose shingle sets have a Jaccard similarity of at least ``similarity``, directly or
     through others, form a class; ``class_id`` is its smallest ``doc_id``, and ``kept`` marks one row of
     each class.  ``n_links`` counts all different texts as similar as that to the document's text.  A text
     with fewer words than ``width`` is one shingle; null or wordless texts are classes of their own, and
-    a null ``doc_id`` ranks last.  ``row`` tells apart rows that repeat an id.  ``recall`` is the chance
-    that a pair of just this similarity meets in the forest.
+    a null ``doc_id`` ranks last.  ``recall`` is the chance that a pair of just this similarity meets in the
+    forest.  The result's ``row`` tells apart rows that repeat an id.  To find the rows of ``documents`` again,
+    name its column of stored, distinct numbers in ``row``: numbers made up during a scan differ between scans.
     """
     with_workers(documents.sparkSession)
-    signed = cut_lineage(signatures(documents, width))
+    signed = cut_lineage(signatures(documents, width, row))
     shared = [F.first(c).alias(c) for c in ("size", "signature", "sketch")]
     nodes = cut_lineage(signed.where("node IS NOT NULL").groupBy("node").agg(*shared, F.min("source").alias("source")))
     families = connected(alike(nodes, shortest_prefix(similarity, recall), similarity))
