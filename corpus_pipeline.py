@@ -20,8 +20,14 @@ from adtally.sources.workspace import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.4) -> DataFrame:
-    """Documents whose language is known: those without letters, or with no language on ``least_share`` of their words, go."""
-    found = predict_language(docs, fit_language_model(docs))
+    """Documents whose language is known: those without letters, or with no language on ``least_share`` of their words, go.
+
+    Documents without any language labels to learn from all stay.
+    """
+    model = fit_language_model(docs)
+    if not model.labels:
+        return docs
+    found = predict_language(docs, model)
     label, score = found.columns[-2:]
     return found.where((F.col(label) != UNKNOWN) & (F.col(score) >= least_share)).select(*docs.columns)
 
@@ -32,11 +38,12 @@ def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
-    row = free_name(docs, "row")
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("row").alias(row))
-    # The same files give the same row numbers here and within near_duplicates.
-    return lookup_join(docs.withColumn(row, F.monotonically_increasing_id()), cut_lineage(copies), row, "left_anti", row_bytes=16).select(*docs.columns)
+    """One document of each class of near copies, found by numbers that are written down before anything reads them."""
+    row, path = free_name(docs, "row"), fresh_dir(spark, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    copies = near_duplicates(numbered, row=row).where(~F.col("kept")).select(F.col("row").alias(row))
+    return lookup_join(numbered, cut_lineage(copies), row, "left_anti", row_bytes=16).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
