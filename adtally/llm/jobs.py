@@ -1,10 +1,10 @@
-"""The corpus operations as jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``)."""
+"""The corpus operations as jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``, ``labels``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import decontaminate, exact_dedup, html_text, language, line_dedup, near_duplicates, packing, secret_scan, token_counts, warc
+from adtally.llm import decontaminate, exact_dedup, html_text, language, line_dedup, near_duplicates, packing, phrases, quality, secret_scan, token_counts, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(documents.where(~language.held_out()))
     rows = documents.select("doc_id", language.held_out().alias("held_out"), "text")
     return language.predict_language(rows, model).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough, by counts and by a classifier learned from the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    return quality.rate_quality(documents, quality.fit_quality_model(documents, _table(spark, folder, "labels")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that occur far more often than chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
