@@ -4,7 +4,10 @@ Frequent phrases are mined by Toivonen's method.  A sample of the documents prop
 counts every phrase whose two parts, without its last and without its first word, were proposed: these are the
 proposed phrases and their negative border, the shortest phrases that were not.  When the border holds a phrase
 that is frequent after all, longer ones may have been missed, so it is proposed too and a further pass counts what
-that adds, until no border fails.  The counts are exact whatever the sample; only the number of passes depends on it.
+that adds, until no border fails.  The result is exact whatever the sample; only the number of passes depends on it.
+
+Borders are large and most of their phrases are rare, so these passes count short hashes, which can only count too
+much.  A last pass counts the phrases whose hash reached the least count by their words.
 
 Proposed phrases reach the tasks as a bitmap of their hashes, of a fixed greatest size.  Two phrases that share a
 bit only cause one more phrase to be counted, so nothing is lost when there are more phrases than bits.
@@ -28,7 +31,9 @@ LONGEST = 5
 #: Texts are counted in blocks of about this many bytes; a longer text is cut between its pieces.
 BLOCK_BYTES = 4 << 20
 #: Bits of the bitmap for each proposed phrase, and its least and greatest size (16 MB).
-BITS_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 27
+BITS_EACH, LEAST_BITS, MOST_BITS = 64, 1 << 20, 1 << 27
+#: The part of a phrase's hash that borders are counted by.
+SHORT = U64((1 << 40) - 1)
 #: Bits of one row of Spark's bitmap aggregation.
 BUCKET = 4096 * 8
 
@@ -109,20 +114,31 @@ def _languages(column: pa.Array) -> tuple[list[str], np.ndarray]:
     return names, np.array([_seed(n) for n in names], U64)
 
 
-def proposed_phrases(texts: DataFrame, least: int) -> DataFrame:
-    """``code``: hashes of the phrases, up to one word short of the longest, that occur ``least`` times in ``texts`` (``lang, text``)."""
+def _sums(texts: DataFrame, count) -> DataFrame:
+    """``code, times``: what ``count(words)`` gives for each block, as pairs of hashes and a mark for each, summed.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The mark is the lowest bit of ``code``; the hash, shortened, is the rest.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, seeds = _languages(batch.column(0))
+            seeds = _languages(batch.column(0))[1]
             for data, offsets, a in _blocks(batch.column(1)):
-                words = _Words(data, offsets, seeds[a:])
-                for _, codes, whole in words.phrases(LONGEST - 1):
-                    code, times = np.unique(codes[whole], return_counts=True)
+                for codes, marks in count(_Words(data, offsets, seeds[a:])):
+                    code, times = np.unique((codes & SHORT) << U64(1) | marks, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], ["code", "times"])
 
-    counted = texts.mapInArrow(count, "code long, times long")
-    return counted.groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("code")
+    return texts.mapInArrow(each, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
+
+
+def proposed_phrases(texts: DataFrame, least: int) -> DataFrame:
+    """``code``: hashes of the phrases, up to one word short of the longest, that occur ``least`` times in ``texts`` (``lang, text``)."""
+
+    def count(words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, codes, whole in words.phrases(LONGEST - 1):
+            yield codes[whole], np.zeros(int(whole.sum()), U64)
+
+    return _sums(texts, count).where(F.col("times") >= least).select(F.expr("code >> 1").alias("code"))
 
 
 def bitmap(codes: DataFrame, bits: int) -> np.ndarray:
@@ -135,63 +151,70 @@ def bitmap(codes: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def _bits_for(n: int) -> int:
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_EACH * n).bit_length()))
+
+
 def counted_phrases(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-    """``lang, phrase, code, proposed, a``: exact counts of the phrases in ``proposed`` and on its border.
+    """``code, failed, times``: counts of the phrases in ``proposed`` and on its border, by hash.
 
-    Those counted with the bitmap ``before`` are left out.  The empty phrase counts all words of a language.
+    Those counted with the bitmap ``before`` are left out.  ``failed`` marks phrases of the border that can be part of longer ones.
     """
-    spark = texts.sparkSession
-    sent = spark.sparkContext.broadcast((proposed, before))
+    sent = texts.sparkSession.sparkContext.broadcast((proposed, before))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         now, earlier = sent.value
+        known = old = np.zeros(0, bool)
+        for k, codes, whole in words.phrases(LONGEST):
+            wanted = whole
+            if k > 1:
+                wanted = whole & known[:-1] & known[1:]
+                if earlier is not None:
+                    wanted &= ~(old[:-1] & old[1:])
+            known = _inside(now, codes)
+            old = known if earlier is None else _inside(earlier, codes)
+            if k > 1 or earlier is None:
+                yield codes[wanted], (~known[wanted] & (k < LONGEST)).astype(U64)
+
+    return _sums(texts, count).select(F.expr("code >> 1").alias("code"), (F.col("code") % 2 == 1).alias("failed"), "times")
+
+
+def spelled_phrases(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``lang, phrase, a``: exact counts of all phrases whose hash is in ``frequent``; the empty phrase counts all words."""
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def rows(lang: list[str], phrase: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), phrase, pa.array(times)], ["lang", "phrase", "times"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, seeds = _languages(batch.column(0))
             for data, offsets, a in _blocks(batch.column(1)):
                 words = _Words(data, offsets, seeds[a:])
-                if not len(words.codes):
-                    continue
-                if earlier is None:
-                    text, times = np.unique(words.text, return_counts=True)
-                    yield _counts([names[a + t] for t in text], pa.array([""] * len(text)), np.zeros(len(text), U64), np.ones(len(text), bool), times)
-                parts = None
+                text, times = np.unique(words.text, return_counts=True)
+                yield rows([names[a + t] for t in text], pa.array([""] * len(text), pa.string()), times)
                 for k, codes, whole in words.phrases(LONGEST):
-                    wanted = whole
-                    if k > 1:
-                        wanted = whole & parts[0][:-1] & parts[0][1:]
-                        if earlier is not None:
-                            wanted &= ~(parts[1][:-1] & parts[1][1:])
-                    known = _inside(now, codes)
-                    parts = known, None if earlier is None else _inside(earlier, codes)
-                    if k == 1 and earlier is not None:
-                        continue
-                    where = np.flatnonzero(wanted)
-                    code, first, times = np.unique(codes[where], return_index=True, return_counts=True)
+                    where = np.flatnonzero(whole & _inside(sent.value, codes))
+                    _, first, times = np.unique(codes[where], return_index=True, return_counts=True)
                     at = where[first]
-                    yield _counts([names[a + t] for t in words.text[at]], words.spelled(at, k), code, known[at], times)
-
-    found = texts.mapInArrow(count, "lang string, phrase string, code long, proposed boolean, times long")
-    return found.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.first("proposed").alias("proposed"), F.sum("times").alias("a"))
-
+                    yield rows([names[a + t] for t in words.text[at]], words.spelled(at, k), times)
 
-def _counts(lang: list[str], phrase: pa.Array, code: np.ndarray, known: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(lang, pa.string()), phrase, pa.array(code.view(np.int64)), pa.array(known), pa.array(times)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "proposed", "times"])
+    return texts.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("a"))
 
 
 def frequent_phrases(texts: DataFrame, least: int, fraction: float, seed: int = 1) -> DataFrame:
     """``lang, phrase, a``: every phrase of up to ``LONGEST`` words that occurs ``least`` times, and the empty phrase with all words."""
     codes = cut_lineage(proposed_phrases(texts.sample(fraction, seed), max(2, round(least * fraction / 2))))
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_EACH * codes.count()).bit_length()))
+    bits = _bits_for(codes.count())
     proposed, before, found = bitmap(codes, bits), None, None
     while True:
-        new = cut_lineage(counted_phrases(texts, proposed, before).where(F.col("a") >= least))
+        new = cut_lineage(counted_phrases(texts, proposed, before).where(F.col("times") >= least))
         found = new if found is None else found.unionByName(new)
-        failed = new.where(~F.col("proposed") & (F.size(F.split("phrase", " ")) < LONGEST)).select("code")
-        more = bitmap(failed, bits)
+        more = bitmap(new.where("failed"), bits)
         if not more.any():
-            return found.select("lang", "phrase", "a")
+            break
         before, proposed = proposed, proposed | more
+    return spelled_phrases(texts, bitmap(found, _bits_for(found.count()))).where(F.col("a") >= least)
 
 
 def _exact(column: str) -> Column:
