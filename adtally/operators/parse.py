@@ -10,7 +10,9 @@ Everything stays a JVM expression, so the whole chain is one codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.casts import cast_decimal, cast_long, first_field, parse_date, path_report_date
@@ -25,8 +27,8 @@ from adtally.schema import (
 )
 
 KEY = ["report_id", "line_no"]
-#: The reader fails on lines of over 20,480 fields; only the first 34 matter, so what follows so many tabs is left out.
-MAX_TABS = 20_000
+#: The reader fails on lines of over 20,480 fields, which have at least so many characters.
+LONG_LINE = 20_000
 
 
 def _csv_options(quote: str) -> dict[str, str]:
@@ -35,6 +37,16 @@ def _csv_options(quote: str) -> dict[str, str]:
     return {"sep": "\t", "quote": quote if quote else "\u0000", "escape": "\u0000", "mode": "PERMISSIVE"}
 
 
+def _first_fields(value: str, quote: str) -> Column:
+    """The line up to the end of its last field that counts; only lines that may be too long for the reader change."""
+    field = r"[^\t]*+"
+    if quote:
+        q = re.escape(quote)
+        field = rf"(?:{q}[^{q}]*+(?:{q}[^\t]*+|\z)|(?!{q})[^\t]*+)"
+    fields = F.regexp_extract(value, rf"^(?:{field}\t){{0,{len(COLUMN_NAMES) - 1}}}+(?:{field})?", 0)
+    return F.when(F.length(value) > LONG_LINE, fields).otherwise(F.col(value))
+
+
 def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool = False) -> DataFrame:
     """Split data lines into the 34 fields, all text except ``Date``.
 
@@ -43,7 +55,7 @@ def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool
     their text exactly, white space and Unicode included.  ``keep_value``
     keeps the line itself as a last column.
     """
-    fields = F.from_csv(F.substring_index("value", "\t", MAX_TABS), raw_schema_ddl(), _csv_options(quote)).alias("f")
+    fields = F.from_csv(_first_fields("value", quote), raw_schema_ddl(), _csv_options(quote)).alias("f")
     value = ["value"] if keep_value else []
     return data_lines.select(*KEY, parse_date(first_field("value")).alias("Date"), fields, *value).select(
         *KEY, "Date", *[F.col(f"f.`{n}`").alias(n) for n in COLUMN_NAMES[1:]], *value
