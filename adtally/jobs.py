@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ml import clusters, forecast, propensity
 from adtally.operators import fetch_log, framing, parse
-from adtally.plans import loads, quality, reports, runs
+from adtally.plans import client_days, loads, quality, reports, requests, runs, targeting
 from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
@@ -285,6 +285,24 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.preview_rows(_stats(spark, folder))
 
 
+# --- targeting --------------------------------------------------------------
+
+
+def keyword_term_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance of the words and short word sequences inside keyword phrases."""
+    return targeting.keyword_term_performance(_stats(spark, folder))
+
+
+def competing_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Search phrases that one client bids on from several ad groups on the same day."""
+    return targeting.competing_keywords(_stats(spark, folder), tables.campaign_clients(spark, folder))
+
+
+def ad_ctr_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads that draw clicks more or less often than the others of their group."""
+    return targeting.ad_ctr_test(_stats(spark, folder))
+
+
 # --- fetch log and runs -----------------------------------------------------
 
 
@@ -308,6 +326,16 @@ def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.fetch_retry_summary(_final(spark, folder))
 
 
+def fetch_error_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed responses per error code and message, with the clients affected."""
+    return fetch_log.fetch_error_causes(tables.api_responses(spark, folder))
+
+
+def report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request each load run sends to the reporting service."""
+    return requests.report_requests(tables.run_requests(spark, folder))
+
+
 def run_report_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's report date: yesterday in its host's time zone."""
     return fetch_log.run_report_date(tables.run_requests(spark, folder))
@@ -344,14 +372,16 @@ def late_report_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
     """Client days in the range without a loadable report."""
-    return reports.missing_report_days(_audit(spark, folder), tables.report_files(spark, folder))
+    files = reports.files_between(tables.report_files(spark, folder))
+    lines = landing.table_lines(tables.report_lines(spark, folder))(files)
+    return reports.missing_report_days(framing.report_audit(lines, files), tables.report_files(spark, folder))
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per client and day: fetch, audit, rows loaded and success."""
-    return reports.load_status(
-        _final(spark, folder), tables.report_lines(spark, folder), _audit(spark, folder), tables.report_files(spark, folder)
-    )
+    files = reports.newest_deliveries(tables.report_files(spark, folder))
+    lines = landing.table_lines(tables.report_lines(spark, folder))(files)
+    return reports.load_status(_final(spark, folder), lines, framing.report_audit(lines, files), files)
 
 
 def _run_load(spark: SparkSession, folder: str, which) -> DataFrame:
@@ -400,6 +430,15 @@ def load_reports_replace(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_stored(spark, table)
 
 
+def merge_client_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Client-by-client corrections over a stored table that starts as ``ad_stats``."""
+    table = _stored_copy(spark, folder)
+    client_days.merge_client_days(
+        spark, tables.report_lines(spark, folder), tables.report_files(spark, folder), tables.campaign_clients(spark, folder), table
+    )
+    return stored.read_stored(spark, table)
+
+
 def load_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Strict load: all rows if every report passed, otherwise none (and nothing written)."""
     table = fresh_dir(spark, "stats")

@@ -101,6 +101,12 @@ def late_report_arrivals(files: DataFrame, max_delay_days: int = 1) -> DataFrame
     )
 
 
+def newest_deliveries(files: DataFrame) -> DataFrame:
+    """The listing of the newest delivery per client and day, the only ones whose audit a status needs."""
+    newest = files.groupBy("client_login", "report_date").agg(F.max(F.struct("landed_at", "report_id")).alias("newest"))
+    return newest.select("newest.report_id", "client_login", "report_date", "newest.landed_at")
+
+
 def latest_file_status(audit: DataFrame, files: DataFrame) -> DataFrame:
     """Per (client, day): the newest delivery whatever its status, with that status."""
     meta = files.select("report_id", "client_login", "report_date", "landed_at")
@@ -121,14 +127,23 @@ def latest_file_status(audit: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+FIRST_DAY, LAST_DAY = "2024-03-18", "2024-03-31"
+
+
+def files_between(files: DataFrame, first: dt.date | str = FIRST_DAY, last: dt.date | str = LAST_DAY) -> DataFrame:
+    """The listing of files with a report date in [first, last]."""
+    return files.where(F.col("report_date").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")))
+
+
 def missing_report_days(
     audit: DataFrame,
     files: DataFrame,
-    first: dt.date | str = "2024-03-18",
-    last: dt.date | str = "2024-03-31",
+    first: dt.date | str = FIRST_DAY,
+    last: dt.date | str = LAST_DAY,
 ) -> DataFrame:
     """Client days in [first, last] with no loadable report, and why.
 
+    ``audit`` needs the files of these days only (:func:`files_between`); ``files`` lists all, to know every client.
     The grid of clients and days is generated per client with ``sequence``
     and ``explode`` (no cross join); it is as large as the answer can be.
     """

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from adtally.operators.fetch_log import fetch_attempt_log, fetch_final_outcome, run_dates
 from adtally.operators.framing import report_audit
 from adtally.plans.loads import load_reports
-from adtally.plans.reports import run_status
+from adtally.plans.reports import newest_deliveries, run_status
+from adtally.sources.landing import LineSource, line_source
 from adtally.sources.workspace import fresh_dir
 
 STATUS_COLUMNS = ["run_id", "client_login", "report_date", "fetch_outcome", "audit_status", "rows_loaded", "succeeded"]
@@ -38,19 +39,25 @@ def load_runs(
     spark: SparkSession,
     runs: DataFrame,
     responses: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | LineSource,
     files: DataFrame,
     table: str,
     status_path: str | None = None,
 ) -> RunLoad:
     """Status per run, then one append of every accepted delivery the runs chose.
 
+    Only the newest delivery for each client and date asked for is read; ``lines`` is a table of report
+    lines or reads landed files by name (:func:`adtally.sources.landing.landed_file_lines`).
     ``runs`` is a slice of the run table (``dag_id`` tells scheduled from
     manual runs).  The status table is appended to ``status_path``; its
     ``load_id`` tells this load's rows from earlier ones, whose reports are stored already.
     """
     dated = run_dates(runs).select("run_id", "client_login", "report_date")
     final = fetch_final_outcome(fetch_attempt_log(responses), runs)
+    source, listing = line_source(lines), fresh_dir(spark, "run-files")
+    newest_deliveries(files.join(dated, ["client_login", "report_date"], "left_semi")).write.parquet(listing)
+    files = spark.read.parquet(listing)
+    lines = source(files)
     audit = report_audit(lines, files)
     status = run_status(dated, final, lines, audit, files)
     status_path = status_path or fresh_dir(spark, "run-status")
@@ -60,20 +67,19 @@ def load_runs(
     written = own.where(F.col("run_id").isNotNull())
     chosen = written.where(F.col("audit_status") == "ok").select("report_id").distinct()
     chosen_files = files.join(chosen, "report_id", "left_semi")
-    chosen_lines = lines.join(chosen, "report_id", "left_semi")
-    load_reports(spark, chosen_lines, chosen_files, table)
+    load_reports(spark, source(chosen_files), chosen_files, table)
     return RunLoad(written.join(runs.select("run_id"), "run_id", "left_semi").select(*STATUS_COLUMNS), table)
 
 
 def load_dates(
-    spark: SparkSession, runs: DataFrame, responses: DataFrame, lines: DataFrame, files: DataFrame, table: str
+    spark: SparkSession, runs: DataFrame, responses: DataFrame, lines: DataFrame | LineSource, files: DataFrame, table: str
 ) -> RunLoad:
     """Load the dates chosen by manual runs (``dag_id = 'date_load'``)."""
     return load_runs(spark, runs.where(F.col("dag_id") == "date_load"), responses, lines, files, table)
 
 
 def load_daily(
-    spark: SparkSession, runs: DataFrame, responses: DataFrame, lines: DataFrame, files: DataFrame, table: str
+    spark: SparkSession, runs: DataFrame, responses: DataFrame, lines: DataFrame | LineSource, files: DataFrame, table: str
 ) -> RunLoad:
     """Load yesterday for each scheduled run (``dag_id = 'daily_load'``)."""
     return load_runs(spark, runs.where(F.col("dag_id") == "daily_load"), responses, lines, files, table)

@@ -1,7 +1,6 @@
 """Fetch reports from the reporting service on executors, in parallel.
 
-Each request (client, date) is one row; ``fetch_reports`` gives every client's
-requests to one task, so clients do not wait for each other, and every task
+Each request (client, date) is one row; ``fetch_reports`` deals them out to tasks by client and date, and every task
 runs the polling loop for its requests:
 
 * 200: the report is ready; its text comes back as lines, after a banner line;
@@ -21,13 +20,15 @@ environment variable on the executor so it never travels with the job.
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import json
 import os
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,14 +43,34 @@ FETCHED_SCHEMA = (
 )
 
 
+#: Bytes read from a response at a time.
+PIECE_BYTES = 1 << 16
+
+
 @dataclass
 class Response:
-    """What one request attempt returned."""
+    """What one request attempt returned: the body whole in ``text``, or in pieces, which are read as they come."""
 
     status_code: int | None
     headers: dict[str, str] = field(default_factory=dict)
     text: str | None = None
     exception: str | None = None
+    pieces: Iterable[bytes] | None = None
+
+
+def body_lines(response: Response) -> Iterator[str]:
+    """The lines of a response's body; of a body in pieces only one piece and an unfinished line are held."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    texts = (decoder.decode(piece) for piece in response.pieces) if response.pieces is not None else iter([response.text or ""])
+    unfinished: list[str] = []
+    for text in itertools.chain(texts, (decoder.decode(b"", final=True) for _ in range(1))):
+        first, *others = text.split("\n")
+        unfinished.append(first)
+        for line in others:
+            yield "".join(unfinished)
+            unfinished = [line]
+    if any(unfinished):
+        yield "".join(unfinished)
 
 
 def report_request_body(report_date: str, fields: list[str] | None = None, name_prefix: str = "custom1") -> dict:
@@ -68,6 +89,18 @@ def report_request_body(report_date: str, fields: list[str] | None = None, name_
     }
 
 
+def read_pieces(stream: BinaryIO, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """What is left of ``stream``, which is closed at the end; a broken connection is a ``ConnectionError``."""
+    from http.client import HTTPException
+
+    with stream:
+        try:
+            while piece := stream.read(size):
+                yield piece
+        except (OSError, HTTPException) as err:
+            raise ConnectionError(f"{type(err).__name__}: {err}") from err
+
+
 class HttpTransport:
     """POST report requests over HTTPS, optionally through a proxy."""
 
@@ -99,8 +132,8 @@ class HttpTransport:
         opener = urllib.request.build_opener(*handlers)
         req = urllib.request.Request(self.url, data=body, headers=headers, method="POST")
         try:
-            with opener.open(req, timeout=self.timeout) as resp:
-                return Response(resp.status, dict(resp.headers), resp.read().decode("utf-8"))
+            resp = opener.open(req, timeout=self.timeout)
+            return Response(resp.status, dict(resp.headers), pieces=read_pieces(resp))
         except urllib.error.HTTPError as err:
             return Response(err.code, dict(err.headers), err.read().decode("utf-8", "replace"))
         except (urllib.error.URLError, ConnectionError, TimeoutError) as err:
@@ -147,15 +180,17 @@ def poll_report(request: dict, transport, max_attempts: int | None, sleep: Calla
                     outcome, detail = "client_error", f"unreadable retryIn: {raw!r}"
                 if wait is not None and attempt == max_attempts:
                     outcome, wait = "attempts_exhausted", None
-            elif outcome != "ready":
-                detail = resp.text
+            else:
+                try:
+                    if outcome == "ready":
+                        for i, line in enumerate(itertools.chain([BANNER_TEXT + " "], body_lines(resp)), start=1):
+                            yield (*key, "line", attempt, code, outcome, None, request_id, None, i, line)
+                    else:
+                        detail = "\n".join(body_lines(resp)) or None
+                except Exception as err:  # the body broke off: its lines so far belong to an attempt that failed
+                    outcome = "connection_error" if isinstance(err, ConnectionError) else "client_error"
+                    detail = f"{type(err).__name__}: {err}"
         yield (*key, "attempt", attempt, code, outcome, wait, request_id, detail, None, None)
-        if outcome == "ready":
-            yield (*key, "line", attempt, code, outcome, None, request_id, None, 1, BANNER_TEXT + " ")
-            text = resp.text or ""
-            for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"), start=2):
-                yield (*key, "line", attempt, code, outcome, None, request_id, None, i, line)
-            return
         if wait is None:
             return
         sleep(wait)
@@ -173,8 +208,9 @@ def fetch_reports(
 
     A report is polled until it is ready or fails; ``max_attempts`` sets a limit.
     ``max_parallel`` bounds the number of tasks where the service limits its queue.
-    Lines are handed to Spark in batches of ``batch_rows``, so a large report
-    is never held whole in memory.
+    Bodies are read in pieces and lines are handed to Spark in batches of
+    ``batch_rows``, so a large report is never held whole in memory.  Requests
+    are spread over the tasks by client and date.
     """
     columns = FETCHED_SCHEMA.split(", ")
     names = [c.split(" ")[0] for c in columns]
@@ -193,7 +229,7 @@ def fetch_reports(
 
     ship_package(requests.sparkSession)
     tasks = max_parallel or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.repartition(tasks, "client_login").mapInPandas(run, FETCHED_SCHEMA)
+    return requests.repartition(tasks, "client_login", "report_date").mapInPandas(run, FETCHED_SCHEMA)
 
 
 def attempts_of(fetched: DataFrame) -> DataFrame:
@@ -202,7 +238,10 @@ def attempts_of(fetched: DataFrame) -> DataFrame:
 
 
 def lines_of(fetched: DataFrame, landing_root: str, name_prefix: str = "custom1") -> tuple[DataFrame, DataFrame]:
-    """Landed ``(lines, files)`` relations of the ready reports, named under ``landing_root``."""
+    """Landed ``(lines, files)`` relations of the ready reports, named under ``landing_root``.
+
+    Lines of a report that broke off are left out.
+    """
     path = F.concat(
         F.lit(landing_root.rstrip("/") + "/client="),
         F.col("client_login"),
@@ -214,6 +253,8 @@ def lines_of(fetched: DataFrame, landing_root: str, name_prefix: str = "custom1"
         F.date_format("report_date", "yyyyMMdd"),
         F.lit(".tsv"),
     )
-    lines = fetched.where(F.col("kind") == "line").select(path.alias("report_id"), "line_no", "value", "client_login", "report_date")
+    attempt = ["run_id", "client_login", "report_date", "attempt"]
+    whole = fetched.where((F.col("kind") == "attempt") & (F.col("outcome") == "ready")).select(*attempt)
+    lines = fetched.where(F.col("kind") == "line").join(whole, attempt, "left_semi").select(path.alias("report_id"), "line_no", "value", "client_login", "report_date")
     files = lines.select("report_id", "client_login", "report_date").distinct()
     return lines.select("report_id", "line_no", "value"), files

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,6 +174,47 @@ def landing_listing_stream(spark: SparkSession, root: str, files_per_batch: int
     )
 
 
+#: Given a DataFrame of ``report_id`` values, the lines (``report_id, line_no, value``) of exactly those reports.
+LineSource = Callable[[DataFrame], DataFrame]
+#: So many reports are asked for by name, which lets the scan skip files and row groups without them.
+NAMED_REPORTS = 1000
+
+
+def table_lines(lines: DataFrame) -> LineSource:
+    """Lines kept in a table: few reports are picked by a filter on their names, more by a semi join."""
+
+    def pick(report_ids: DataFrame) -> DataFrame:
+        wanted = report_ids.select("report_id").distinct()
+        names = [r["report_id"] for r in wanted.limit(NAMED_REPORTS + 1).collect()]
+        if len(names) > NAMED_REPORTS:
+            return lines.join(wanted, "report_id", "left_semi")
+        return lines.where(F.col("report_id").isin(names))
+
+    return pick
+
+
+def landed_file_lines(spark: SparkSession) -> LineSource:
+    """Lines read from the landed text files themselves, only the wanted ones.
+
+    The wanted paths (a batch's files, or one day's newest deliveries) are a
+    short list, so they are read as a list of paths and no other file is
+    opened.
+    """
+
+    def pick(report_ids: DataFrame) -> DataFrame:
+        paths = [r["report_id"] for r in report_ids.select("report_id").distinct().collect()]
+        if not paths:
+            return spark.createDataFrame([], "report_id string, line_no int, value string")
+        return scan_lines(spark, paths)
+
+    return pick
+
+
+def line_source(lines: DataFrame | LineSource) -> LineSource:
+    """``lines`` itself if it is a source already, else a source over that table."""
+    return table_lines(lines) if isinstance(lines, DataFrame) else lines
+
+
 def scan_tsv(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     """Frameless tab-separated report files with the fixed 34-field schema, all as text.
 

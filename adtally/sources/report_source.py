@@ -11,6 +11,8 @@ Options:
 * ``url`` (with optional ``token_env`` and ``proxy``): the service, reached
   with :class:`adtally.sources.fetch.HttpTransport`; or ``transport``: a
   ``module:function`` path that, given the options, returns a transport.
+* ``fields`` (a comma-separated list) and ``name_prefix``: what the service is asked for and how it names the report
+  (default: all 34 fields, ``custom1``).
 * ``max_attempts``: polling limit per report (default none).
 
 Call :func:`register` once per session before reading.
@@ -55,8 +57,13 @@ class ReportReader(DataSourceReader):
             module, _, attr = spec.partition(":")
             transport = getattr(importlib.import_module(module), attr)(self.options)
         else:
+            fields = [f.strip() for f in self.options.get("fields", "").split(",") if f.strip()]
             transport = fetch.HttpTransport(
-                self.options["url"], self.options.get("token_env", "REPORTS_API_TOKEN"), self.options.get("proxy")
+                self.options["url"],
+                self.options.get("token_env", "REPORTS_API_TOKEN"),
+                self.options.get("proxy"),
+                fields=fields or None,
+                name_prefix=self.options.get("name_prefix", "custom1"),
             )
         request = {
             "run_id": partition.run_id,

@@ -36,3 +36,13 @@ def api_responses(spark: SparkSession, folder: str) -> DataFrame:
 def run_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Load runs as triggered, scheduled or manual."""
     return read_table(spark, folder, "run_requests")
+
+
+def campaign_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The client account of each campaign: ``campaign_id, client_login``."""
+    return read_table(spark, folder, "campaign_clients")
+
+
+def campaign_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned spend per campaign and month: ``campaign_id, month, budget``."""
+    return read_table(spark, folder, "campaign_budgets")

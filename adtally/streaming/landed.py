@@ -3,14 +3,15 @@
 The stream is the landing listing (one row per landed file: ``report_id,
 client_login, report_date, landed_at``); the lines of a file are read from
 the landing store when its listing row arrives, either from a lines table
-(:func:`table_lines`) or straight from the landed text files by path
-(:func:`landed_file_lines`).  Each micro-batch:
+(:func:`adtally.sources.landing.table_lines`) or straight from the landed text files by path
+(:func:`adtally.sources.landing.landed_file_lines`).  Each micro-batch:
 
 1. audits its files (frame, count and foreign dates) and writes the audit to a
-   registry table (``<registry>/audit``), in a folder of its own batch id, so
-   a replayed batch overwrites its own entries instead of adding to them;
-2. takes the days its accepted files belong to and, from the whole registry,
-   the newest accepted delivery per client for each of those days;
+   registry table (``<registry>/audit``), in folders of their report date and
+   its own batch id, so a replayed batch overwrites its own entries instead
+   of adding to them;
+2. takes the days its accepted files belong to and, from the registry folders
+   of those days, the newest accepted delivery per client for each of them;
 3. rebuilds exactly those days from those deliveries (distinct converted
    rows) and hands them to the sink, which replaces the days.
 
@@ -33,52 +34,27 @@ from pyspark.sql.types import LongType, StructType
 from adtally.operators.framing import report_audit
 from adtally.plans.loads import LOAD_REPORTS_REPLACE_SQL, REPLACE_MODE_ROWS_SQL, latest_per_client_day, loaded_rows
 from adtally.schema import COLUMN_NAMES, stored_schema
+from adtally.sources.landing import LineSource, line_source
 from adtally.sources.stored import MAX_ROWS_PER_FILE, read_stored, write_partitioned
 from adtally.sources.workspace import shared_root
 
 REGISTRY_COLUMNS = ["report_id", "client_login", "report_date", "landed_at", "status", "declared_rows", "actual_rows"]
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The audit of every file the stream has processed, one row per file (with its batch)."""
-    return spark.read.parquet(f"{path}/audit").dropDuplicates(["report_id"])
+def read_registry(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """The audit of every file the stream has processed, one row per file (with its batch).
+
+    With ``days``, only the folders of files with these report dates are listed and read.
+    """
+    folders = [f"{path}/audit"] if days is None else [f"{path}/audit/report_date={d}" for d in days]
+    return spark.read.option("basePath", f"{path}/audit").parquet(*folders).dropDuplicates(["report_id"])
 
 
-# A source of report lines: given a DataFrame of ``report_id`` values, the
-# lines (``report_id, line_no, value``) of exactly those reports.
-LineSource = Callable[[DataFrame], DataFrame]
 # A sink gets the rebuilt rows, the touched days, the batch id and the
 # registry folder (where it may keep state of its own).
 Sink = Callable[[DataFrame, list, int, str], None]
 
 
-def table_lines(lines: DataFrame) -> LineSource:
-    """Lines kept in a table: a semi join picks the wanted reports."""
-
-    def pick(report_ids: DataFrame) -> DataFrame:
-        return lines.join(report_ids.select("report_id").distinct(), "report_id", "left_semi")
-
-    return pick
-
-
-def landed_file_lines(spark: SparkSession) -> LineSource:
-    """Lines read from the landed text files themselves, only the wanted ones.
-
-    The wanted paths (a batch's files, or one day's newest deliveries) are a
-    short list, so they are read as a list of paths and no other file is
-    opened.
-    """
-    from adtally.sources.landing import scan_lines
-
-    def pick(report_ids: DataFrame) -> DataFrame:
-        paths = [r["report_id"] for r in report_ids.select("report_id").distinct().collect()]
-        if not paths:
-            return spark.createDataFrame([], "report_id string, line_no int, value string")
-        return scan_lines(spark, paths)
-
-    return pick
-
-
 def process_landed_batch(
     batch_files: DataFrame,
     batch_id: int,
@@ -93,7 +69,7 @@ def process_landed_batch(
     the rebuild.
     """
     spark = batch_files.sparkSession
-    source = table_lines(lines) if isinstance(lines, DataFrame) else lines
+    source = line_source(lines)
     files = batch_files.select("report_id", "client_login", "report_date", "landed_at").dropDuplicates(["report_id"])
     audit = report_audit(source(files), files, check_foreign=True)
     entries = audit.drop("report_date").join(files, "report_id").select(*REGISTRY_COLUMNS)
@@ -101,10 +77,14 @@ def process_landed_batch(
         entries.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("report_date", "batch")
         .parquet(f"{registry_path}/audit")
     )
-    registry = read_registry(spark, registry_path)
+    # Files without a date never count for a day.
+    own_days = [r["report_date"] for r in files.select("report_date").where(F.col("report_date").isNotNull()).distinct().collect()]
+    if not own_days:
+        return
+    registry = read_registry(spark, registry_path, own_days)
     touched = registry.where((F.col("batch") == batch_id) & (F.col("status") == "ok")).select("report_date").distinct()
     counted = latest_per_client_day(registry, registry).join(touched, "report_date", "left_semi")
     days = [r["report_date"] for r in touched.collect()]

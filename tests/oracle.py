@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["ad_stats", "report_lines", "report_files", "api_responses", "run_requests"]
+TABLES = ["ad_stats", "report_lines", "report_files", "api_responses", "run_requests", "campaign_clients", "campaign_budgets"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -116,3 +116,53 @@ def test_report_data_source(spark):
         ("up", "2024-03-19", 2, "ready"),
     ]
     assert sum(1 for r in rows if r.kind == "line") == 2 * 5
+
+
+class Body:
+    """A made-up response body that notes how it is read, and may break off."""
+
+    def __init__(self, lines: int, breaks: bool = False):
+        self.left, self.breaks, self.largest, self.closed = lines, breaks, 0, False
+
+    def read(self, size: int) -> bytes:
+        if not self.left and self.breaks:
+            raise TimeoutError("made up")
+        n = min(self.left, size // 8)
+        self.left -= n
+        self.largest = max(self.largest, n * 8)
+        return "к12345\n".encode() * n
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        self.closed = True
+
+
+def _polled(body, size):
+    request = {"run_id": 1, "client_login": "c", "report_date": dt.date(2024, 3, 18)}
+    return fetch.poll_report(request, lambda *_: fetch.Response(200, {}, pieces=fetch.read_pieces(body, size)), None, lambda s: None)
+
+
+def test_a_large_body_is_read_in_pieces():
+    body = Body(200_000)
+    rows = _polled(body, 8_000)
+    first = [next(rows)[-1] for _ in range(3)]
+    assert first[1:] == ["к12345", "к12345"] and body.left > 190_000
+    rest = list(rows)
+    assert len(rest) == 200_000 - 2 + 1 and rest[-1][6] == "ready" and body.closed and body.largest <= 8_000
+
+
+def test_characters_and_lines_may_lie_across_pieces():
+    text = "каша\r\nдва\n\n\U0001f600 конец"
+    data = text.encode()
+    for size in (1, 2, 3, 7):
+        pieces = [data[i : i + size] for i in range(0, len(data), size)]
+        assert list(fetch.body_lines(fetch.Response(200, pieces=pieces))) == text.split("\n")
+
+
+def test_a_report_that_breaks_off_is_not_landed(spark):
+    rows = list(_polled(Body(5, breaks=True), 8_000))
+    assert rows[-1][3:7] == ("attempt", 1, 200, "connection_error")
+    lines, files = fetch.lines_of(spark.createDataFrame(rows, fetch.FETCHED_SCHEMA), "/landing")
+    assert lines.count() == files.count() == 0

@@ -8,7 +8,7 @@ import pytest
 
 from adtally import jobs
 from adtally.plans import performance as perf
-from adtally.plans import quality
+from adtally.plans import quality, targeting
 from tests.oracle import assert_same
 
 CASES = {
@@ -42,6 +42,9 @@ CASES = {
     "hierarchy_conflicts": quality.HIERARCHY_CONFLICTS_SQL,
     "column_null_profile": quality.COLUMN_NULL_PROFILE_SQL,
     "duplicate_load_check": quality.DUPLICATE_LOAD_CHECK_SQL,
+    "keyword_term_performance": targeting.KEYWORD_TERM_PERFORMANCE_SQL,
+    "competing_keywords": targeting.COMPETING_KEYWORDS_SQL,
+    "ad_ctr_test": targeting.AD_CTR_TEST_SQL,
     "preview_rows": quality.PREVIEW_ROWS_SQL,
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally import jobs
 from adtally.plans import loads
 from adtally.schema import BANNER_TEXT, HEADER_LINE
-from adtally.sources import stored, tables
+from adtally.sources import landing, stored, tables
 from adtally.streaming import fetch_windows, landed
 from tests.oracle import assert_same, spark_rows
 
@@ -123,7 +123,7 @@ def test_stream_reading_landed_files_by_path(spark, sf0001):
     stored.write_partitioned(tables.ad_stats(spark, sf0001), table, "append")
     stream = spark.readStream.schema(listing.schema).parquet(src)
     landed.incremental_load(
-        stream, landed.landed_file_lines(spark), table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")
+        stream, landing.landed_file_lines(spark), table, os.path.join(scratch, "reg"), os.path.join(scratch, "ck")
     ).awaitTermination()
     assert_same(stored.read_stored(spark, table), sf0001, landed.INCREMENTAL_LOAD_SQL)
 
@@ -160,7 +160,7 @@ def test_stream_watching_the_landing_folder(spark, sf0001):
 
     def run():
         stream = landing.landing_listing_stream(spark, root, files_per_batch=4)
-        landed.incremental_load(stream, landed.landed_file_lines(spark), table, registry, checkpoint).awaitTermination()
+        landed.incremental_load(stream, landing.landed_file_lines(spark), table, registry, checkpoint).awaitTermination()
 
     half = len(names) // 2
     deliver(names[:half])
