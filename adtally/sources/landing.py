@@ -23,20 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.casts import drop_trailing_cr
+from adtally.sources.paths import file_system
 
 WRITTEN_SCHEMA = "report_id string, path string, lines long"
 
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        if root.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-        elif "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
-            fs, base = pafs.LocalFileSystem(), root
+        fs, base = file_system(root)
         current, handle, count, out, unfinished = None, None, 0, [], ""
 
         def close():
@@ -125,12 +119,7 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
     """
     import pyarrow.fs as pafs
 
-    if root.startswith("file:"):
-        fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    elif "://" in root:
-        fs, base = pafs.FileSystem.from_uri(root)
-    else:
-        fs, base = pafs.LocalFileSystem(), root
+    fs, base = file_system(root)
     store = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://[^/]*", root)
     # Paths within a bucket begin with its name, which the store's address has already.
     at = store[0].partition("://")[2] if store else ""

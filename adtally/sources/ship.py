@@ -32,14 +32,9 @@ def _zip_package(pkg: str) -> bytes:
 
 
 def _write_bytes(path: str, data: bytes) -> None:
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        fs, target = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    elif "://" in path:
-        fs, target = pafs.FileSystem.from_uri(path)
-    else:
-        fs, target = pafs.LocalFileSystem(), path
+    from adtally.sources.paths import file_system
+
+    fs, target = file_system(path)
     fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(target) as out:
         out.write(data)
