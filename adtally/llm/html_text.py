@@ -34,10 +34,17 @@ INLINE = {
 APART_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "cookie", "cookies",
     "consent", "gdpr", "notice", "notices", "notification", "alert", "newsletter", "subscribe", "subscription", "sidebar", "complementary",
-    "widget", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "masthead", "footer", "contentinfo", "comment", "comments",
+    "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "masthead", "footer", "contentinfo", "comment", "comments",
     "disqus", "reply", "replies", "respond", "share", "sharing", "social", "related", "recommended", "popup", "modal", "dialog", "paywall",
     "login", "signup", "search", "pagination", "pager", "toolbar",
 }
+#: Before such a word, these only say something about the element: ``has-sidebar``.
+ABOUT_WORDS = {"has", "with", "no", "without", "not", "is", "hide", "under", "below", "above"}
+#: Elements that may lack an end tag, and the start tags that then end them besides the end of what holds them.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+    "option": {"option", "optgroup"}, "p": None,
+}
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
@@ -51,11 +58,31 @@ def _is_apart(name: str, attributes: str) -> bool:
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and "display:none" in value.replace(" ", ""):
             return True
-        if key in ("class", "id", "role") and not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+        # A marked word within a sentence is still a word of it.
+        if key in ("class", "id", "role") and (name == "a" or name not in INLINE) and any(map(_names_apart, value.split())):
+            return True
+    return False
+
+
+def _names_apart(value: str) -> bool:
+    for word in re.split(r"[^a-z]+", value):
+        if word in ABOUT_WORDS:
+            return False
+        if word in APART_WORDS:
             return True
     return False
 
 
+def _ends_apart(apart: str, inside: list[str], name: str, ends: bool) -> bool:
+    """Whether this tag ends an element that may lack its end tag; ``inside`` lists what is open in it."""
+    if apart not in ENDED_BY or name in INLINE or name in RAW or name in VOID and name != "hr":
+        return False
+    if ends:
+        return name not in inside
+    wanted = ENDED_BY[apart]
+    return name in wanted and not inside if wanted else True
+
+
 def article_blocks(page: str) -> list[str]:
     """The text blocks of the longest article, else of the main element, else of the body."""
     found: list[tuple[int, bool, str]] = []  # article, in main, text
@@ -63,6 +90,7 @@ def article_blocks(page: str) -> list[str]:
     at = articles = depth = 0
     main = header = heading = 0
     apart, nested = "", 0
+    inside: list[str] = []
 
     def close() -> None:
         text = " ".join("".join(parts).split())
@@ -80,13 +108,21 @@ def article_blocks(page: str) -> list[str]:
         at, name, ends = tag.end(), (tag[2] or "").lower(), bool(tag[1])
         if not name:
             continue
-        if apart:  # count elements of the same name until the one that began it ends
-            if name == apart:
-                nested += -1 if ends else 1
-                if not nested:
-                    apart = ""
-            elif name in RAW and not ends:
-                at = _after(page, at, name)
+        if apart and _ends_apart(apart, inside, name, ends):
+            apart = ""
+        if apart:
+            if name in RAW:
+                at = at if ends else _after(page, at, name)
+            elif apart not in ENDED_BY:  # count elements of the same name until the one that began it ends
+                if name == apart:
+                    nested += -1 if ends else 1
+                    if not nested:
+                        apart = ""
+            elif name not in INLINE and name not in VOID:
+                if not ends:
+                    inside.append(name)
+                elif name in inside:
+                    del inside[len(inside) - 1 - inside[::-1].index(name) :]
             continue
         if name == "br":
             parts.append(" ")
@@ -96,6 +132,7 @@ def article_blocks(page: str) -> list[str]:
             at = _after(page, at, name)
         elif name not in VOID and not ends and _is_apart(name, tag[3]):
             apart, nested = name, 1
+            inside.clear()
         elif name == "article":
             depth = max(0, depth + (-1 if ends else 1))
             articles += depth == 1 and not ends
@@ -140,7 +177,7 @@ def host_of(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
-def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 5, length: int = 8, stretch: int = 16) -> DataFrame:
+def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 3, length: int = 8, stretch: int = 16) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page (``page_id, url, html``).
 
     Blocks are joined by an empty line, white space within one becomes a space, ``text`` is empty if

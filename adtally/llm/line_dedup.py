@@ -12,11 +12,17 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5, host: str = "source") -> DataFrame:
+def _least_share(on: Column, pages: Column, z: float = 1.96) -> Column:
+    """The share that ``on`` of ``pages`` shows at least: the lower end of Wilson's 95 per cent interval."""
+    share, more = on / pages, z * z / pages
+    return (share + more / 2 - z * F.sqrt(share * (1 - share) / pages + more / pages / 4)) / (1 + more)
+
+
+def site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 3, host: str = "source") -> DataFrame:
     """Lines to drop, one row per host: ``<host>, lines`` (hashes of the trimmed lines).
 
-    A line is boilerplate when it stands on more than ``ratio`` of the host's pages and on at least
-    ``least_pages``.  Pages with the same text count once, so the lines of a page that was merely
+    A line is boilerplate when it stands on more than ``ratio`` of the host's pages, beyond what chance would give at
+    that number of pages, and on at least ``least_pages``.  Pages with the same text count once, so the lines of a page that was merely
     copied often stay.  A host has at most (lines per page) / ``ratio`` such lines.
     """
     each = pages.where(F.col("text").isNotNull()).select(
@@ -29,11 +35,11 @@ def site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5, host:
     total = total.distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     seen = each.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("on")).where(F.col("on") >= least_pages)
     blank = F.xxhash64(F.lit(""))
-    over = seen.join(total, "host").where((F.col("on") > ratio * F.col("pages")) & (F.col("line") != blank))
+    over = seen.join(total, "host").where((_least_share(F.col("on"), F.col("pages")) > ratio) & (F.col("line") != blank))
     return over.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5, host: str = "source") -> DataFrame:
+def drop_site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 3, host: str = "source") -> DataFrame:
     """``pages`` with its columns, boilerplate lines taken out of ``text``, and ``lines_dropped`` added.
 
     Every row stays, also one whose lines all go (its text is then empty).  Blank lines stay.  Null

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import cut_lineage, lookup_join, with_workers
+from adtally.sources.paths import file_system
 from adtally.sources.workspace import fresh_dir
 
 SKIPPABLE, ZSTD = struct.pack("<I", 0x184D2A5D), struct.pack("<I", 0xFD2FB528)
@@ -31,12 +32,7 @@ def payload_digest(sha1: bytes) -> str:
 
 def open_path(uri: str, write: bool = False):
     """A stream on a file in any store that Arrow knows."""
-    import pyarrow.fs as pafs
-
-    if "://" in uri and not uri.startswith("file:"):
-        fs, path = pafs.FileSystem.from_uri(uri)
-    else:
-        fs, path = pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    fs, path = file_system(uri)
     if write:
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         return fs.open_output_stream(path)

@@ -162,3 +162,10 @@ def test_languages_of_mixed_text():
     shares, _ = language.label_shares(pa.array([sample["en"], sample["de"], sample["en"] + " " + sample["de"]]), model)
     assert [model.labels[k] for k in shares[:2].argmax(1)] == ["en", "de"] and 0.3 < shares[2, 0] < 0.7
     assert re.fullmatch("und", language.UNKNOWN)
+
+
+def test_lines_of_small_sites(spark):
+    rows = [(i, f"{prose(9, i)}\nOn all three pages", "en", "small") for i in range(3)]
+    rows += [(10 + i, f"{prose(9, 10 + i)}" + ("\nOn three pages of twenty" if i < 3 else ""), "en", "large") for i in range(20)]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_site_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert kept == {i: (prose(9, i) if s == "small" else t) for i, t, _, s in rows}
