@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ml import clusters, forecast, propensity
 from adtally.operators import fetch_log, framing, parse
-from adtally.plans import client_days, loads, quality, reports, requests, runs, targeting
+from adtally.plans import accounts, client_days, loads, quality, reports, requests, runs, targeting
 from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
@@ -303,6 +303,29 @@ def ad_ctr_test(spark: SparkSession, folder: str) -> DataFrame:
     return targeting.ad_ctr_test(_stats(spark, folder))
 
 
+# --- client accounts --------------------------------------------------------
+
+
+def campaign_budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date spend against the budget, and the spend expected by the month's end."""
+    return accounts.campaign_budget_pacing(_stats(spark, folder), tables.campaign_budgets(spark, folder))
+
+
+def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each campaign's cost changed from one week to the next."""
+    return accounts.cost_change_drivers(_stats(spark, folder))
+
+
+def stored_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each client's stored rows lag its landed reports."""
+    return accounts.stored_table_freshness(_stats(spark, folder), tables.report_files(spark, folder), tables.campaign_clients(spark, folder))
+
+
+def client_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each client's advertising cost and brought in per month."""
+    return accounts.client_monthly_statement(_stats(spark, folder), tables.campaign_clients(spark, folder))
+
+
 # --- fetch log and runs -----------------------------------------------------
 
 

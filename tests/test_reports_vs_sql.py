@@ -8,7 +8,7 @@ import pytest
 
 from adtally import jobs
 from adtally.plans import performance as perf
-from adtally.plans import quality, targeting
+from adtally.plans import accounts, quality, targeting
 from tests.oracle import assert_same
 
 CASES = {
@@ -45,6 +45,10 @@ CASES = {
     "keyword_term_performance": targeting.KEYWORD_TERM_PERFORMANCE_SQL,
     "competing_keywords": targeting.COMPETING_KEYWORDS_SQL,
     "ad_ctr_test": targeting.AD_CTR_TEST_SQL,
+    "campaign_budget_pacing": accounts.CAMPAIGN_BUDGET_PACING_SQL,
+    "cost_change_drivers": accounts.COST_CHANGE_DRIVERS_SQL,
+    "stored_table_freshness": accounts.STORED_TABLE_FRESHNESS_SQL,
+    "client_monthly_statement": accounts.CLIENT_MONTHLY_STATEMENT_SQL,
     "preview_rows": quality.PREVIEW_ROWS_SQL,
 }
 
