@@ -2,11 +2,14 @@
 
     spark-submit adtally/cli.py run report_audit /data/tables --out /warehouse/audit
     spark-submit adtally/cli.py load /data/tables /warehouse/ad_stats --mode replace
+    spark-submit adtally/cli.py fetch /landing /warehouse/ad_stats --url https://reports.example/v5 --clients a,b
     spark-submit adtally/cli.py list
 
 ``run`` executes any job of :mod:`adtally.jobs` on a folder of tables and
 writes its result as Parquet (or shows a few rows without ``--out``).
-``load`` loads the folder's landed reports into a stored table.
+``load`` loads the folder's landed reports into a stored table.  ``fetch`` is
+the whole daily run: it requests each client's report for yesterday (or the
+days given), lands the files and loads them; it returns 1 if any day failed.
 """
 
 from __future__ import annotations
@@ -25,6 +28,25 @@ def _job_names() -> list[str]:
     )
 
 
+def _fetch(spark, args: argparse.Namespace) -> int:
+    import datetime as dt
+
+    from adtally.plans.runs import fetch_and_load
+    from adtally.sources import fetch
+
+    now = dt.datetime.now(dt.timezone.utc)
+    days = args.dates.split(",") if args.dates else [None]
+    pairs = [(client.strip(), day) for client in args.clients.split(",") for day in days]
+    runs = spark.createDataFrame(
+        [(i, client, "date_load" if day else "daily_load", now, args.time_zone, day) for i, (client, day) in enumerate(pairs, 1)],
+        "run_id bigint, client_login string, dag_id string, fired_at timestamp, host_tz string, chosen_date string",
+    )
+    transport = fetch.HttpTransport(args.url, args.token_env, args.proxy)
+    status = fetch_and_load(spark, runs, transport, args.landing, args.table, args.mode, max_attempts=args.max_attempts).status
+    status.orderBy("run_id").show(len(pairs), truncate=False)
+    return int(status.where("NOT succeeded").count() > 0)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="adtally")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,6 +60,17 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("table")
     load.add_argument("--mode", choices=["append", "replace"], default="append")
     load.add_argument("--strict", action="store_true")
+    fetch = sub.add_parser("fetch", help="fetch, land and load each client's reports")
+    fetch.add_argument("landing")
+    fetch.add_argument("table")
+    fetch.add_argument("--url", required=True, help="address of the reporting service")
+    fetch.add_argument("--clients", required=True, help="client logins, separated by commas")
+    fetch.add_argument("--dates", help="days as yyyy-mm-dd, separated by commas; default: yesterday in --time-zone")
+    fetch.add_argument("--time-zone", default="UTC")
+    fetch.add_argument("--token-env", default="REPORTS_API_TOKEN", help="variable that holds the token on the executors")
+    fetch.add_argument("--proxy")
+    fetch.add_argument("--mode", choices=["append", "replace"], default="replace")
+    fetch.add_argument("--max-attempts", type=int)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -59,6 +92,9 @@ def main(argv: list[str] | None = None) -> int:
             result.show(20, truncate=80)
         return 0
 
+    if args.command == "fetch":
+        return _fetch(spark, args)
+
     from adtally.plans.loads import RejectedReportsError, load_reports
     from adtally.sources import tables
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ml import clusters, forecast, propensity
 from adtally.operators import fetch_log, framing, parse
-from adtally.plans import accounts, client_days, loads, quality, reports, requests, runs, targeting
+from adtally.plans import accounts, changes, client_days, loads, quality, reports, requests, runs, targeting
 from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
@@ -316,6 +316,11 @@ def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.cost_change_drivers(_stats(spark, folder))
 
 
+def cost_change_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Which segments are behind the last week's change in cost and conversions."""
+    return changes.cost_change_segments(_stats(spark, folder))
+
+
 def stored_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How many days each client's stored rows lag its landed reports."""
     return accounts.stored_table_freshness(_stats(spark, folder), tables.report_files(spark, folder), tables.campaign_clients(spark, folder))
@@ -462,6 +467,12 @@ def merge_client_days(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_stored(spark, table)
 
 
+def table_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a replace-mode load adds to and removes from a stored table that starts as ``ad_stats``."""
+    table = _stored_copy(spark, folder)
+    return changes.replace_with_changes(spark, tables.report_lines(spark, folder), tables.report_files(spark, folder), table)
+
+
 def load_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Strict load: all rows if every report passed, otherwise none (and nothing written)."""
     table = fresh_dir(spark, "stats")

@@ -8,7 +8,7 @@ import pytest
 
 from adtally import jobs
 from adtally.plans import performance as perf
-from adtally.plans import accounts, quality, targeting
+from adtally.plans import accounts, changes, quality, targeting
 from tests.oracle import assert_same
 
 CASES = {
@@ -49,6 +49,7 @@ CASES = {
     "cost_change_drivers": accounts.COST_CHANGE_DRIVERS_SQL,
     "stored_table_freshness": accounts.STORED_TABLE_FRESHNESS_SQL,
     "client_monthly_statement": accounts.CLIENT_MONTHLY_STATEMENT_SQL,
+    "cost_change_segments": changes.COST_CHANGE_SEGMENTS_SQL,
     "preview_rows": quality.PREVIEW_ROWS_SQL,
 }
 
