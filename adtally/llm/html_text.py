@@ -1,26 +1,33 @@
 """The main text of web pages, without passages that most pages of a host share.
 
 Markup says where the article is and which of its parts are menus, adverts, comments and the like.  What a
-site puts into every article without marking it is found across pages, by hashes of runs of a few tokens.
-Runs are taken at the start of each block and at the smallest hash of every stretch of tokens, so equal
-passages are sampled at equal places.  A run found on most of a host's pages is boilerplate there, and
-blocks made mostly of such runs are dropped whole.
+site puts into every article without marking it is found across pages: the words of a host's articles form
+one stream, whose suffixes are sorted.  Suffixes that begin alike then stand together, and where they come
+from enough different pages, their common beginning is boilerplate.  It is cut out wherever it stands, also
+inside a paragraph; the words around it stay.
+
+A large host is sorted in chunks of its pages.  A passage on more than a given share of all pages is on more
+than that share of some chunk's, so no chunk has to see the others; what the chunks find is then counted on
+all pages.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import cut_lineage, lookup_join, with_workers
-from adtally.llm.words import text_bytes, windows, word_hashes
+from adtally.llm.words import U64, groups, mix, run_edges, span_hashes, text_bytes
+from adtally.sources.workspace import fresh_dir
+
+#: Bytes of a host's text that are sorted at a time, and the pages that this takes at least.
+CHUNK = (1 << 20, 16)
 
 #: Elements whose content is never text, and those that hold no article text.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "noembed", "noframes", "xmp"}
@@ -158,73 +165,162 @@ def _after(page: str, at: int, name: str) -> int:
     return end.end() if end else len(page)
 
 
-def suffix_starts(blocks: list[str], length: int, stretch: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first ``length`` tokens of the sampled suffixes, and the block each begins in."""
-    if not blocks:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    words, first = word_hashes(*text_bytes(pa.array(blocks)))
-    hashes, block = windows(words, first, length)
-    if not len(hashes):
-        return hashes, block
-    taken = np.unique(block, return_index=True)[1]
-    if len(hashes) >= stretch:
-        view = np.lib.stride_tricks.sliding_window_view(hashes, stretch)
-        taken = np.union1d(taken, np.arange(len(view)) + view.argmin(1))
-    return hashes[taken], block[taken]
+def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words between spaces and line ends of all texts, and the index of each text's first (one more than texts)."""
+    data, offsets = text_bytes(texts)
+    starts, ends = run_edges((data != 0x20) & (data != 0x0A), offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def passage_hashes(tokens: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """One hash for the ``length`` tokens from each position ``at``."""
+    out = np.zeros(len(at), U64)
+    for k in range(length):
+        out = mix(out * U64(0x9E3779B97F4A7C15) + tokens[at + k])
+    return out.view(np.int64)
+
 
+def sorted_suffixes(tokens: np.ndarray, page: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all suffixes in the order of their first ``length`` tokens, and a rank that is equal where these are.
 
-def host_of(url: str = "url"):
+    A suffix ends with its page.  Ranks by one token give ranks by two, those give ranks by four, and so on.
+    """
+    rank, known = np.unique(tokens, return_inverse=True)[1] + 1, 1
+    while known < length and known < len(tokens):
+        step = min(known, length - known)
+        later = np.zeros_like(rank)
+        later[:-step] = np.where(page[:-step] == page[step:], rank[step:], 0)
+        rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1] + 1
+        known += step
+    order = np.argsort(rank, kind="stable")
+    return order, rank[order]
+
+
+def shared_passages(texts: pa.Array, share: float, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` tokens that are on more than ``share`` of the texts.
+
+    Longer passages are found by the runs they consist of.
+    """
+    tokens, first = token_stream(texts)
+    page = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    if len(tokens) < length:
+        return np.zeros(0, np.int64)
+    order, rank = sorted_suffixes(tokens, page, length)
+    begins = np.append(True, rank[1:] != rank[:-1])
+    another = begins | np.append(True, page[order[1:]] != page[order[:-1]])
+    pages = np.add.reduceat(another.astype(np.int64), np.flatnonzero(begins))
+    at = order[begins][pages > share * len(texts)]
+    at = at[at + length <= len(tokens)]
+    return passage_hashes(tokens, at[page[at] == page[at + length - 1]], length)
+
+
+def known_passages(texts: pa.Array, known: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text that holds some of its ``known`` passages: its number, where they begin, and a mask of their tokens."""
+    _, offsets = text_bytes(texts)
+    for a, b in groups(offsets):
+        tokens, first = token_stream(texts.slice(a, b - a))
+        for i in range(b - a):
+            own = tokens[first[i] : first[i + 1]]
+            if len(own) < length or not known[a + i].is_valid:
+                continue
+            hashes = passage_hashes(own, np.arange(len(own) - length + 1), length)
+            hit = np.isin(hashes, known[a + i].values.to_numpy())
+            if hit.any():
+                edges = np.zeros(len(own) + 1, np.int64)
+                edges[:-length] += hit
+                edges[length:] -= hit
+                yield a + i, hashes[hit], np.cumsum(edges[:-1]) > 0
+
+
+def without(text: str, covered: np.ndarray) -> str:
+    """The text without its ``covered`` tokens, and without blocks of which nothing is left."""
+    blocks, at = [], 0
+    for block in text.split("\n\n"):
+        words = block.split(" ")
+        kept = [w for w, c in zip(words, covered[at : at + len(words)]) if not c]
+        at += len(words)
+        if kept:
+            blocks.append(" ".join(kept))
+    return "\n\n".join(blocks)
+
+
+def host_of(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
-def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 3, length: int = 8, stretch: int = 16) -> DataFrame:
+def articles(pages: DataFrame) -> DataFrame:
+    """``page_id, url, host, row, text``: every page's article, written to shared storage and read back; ``row`` tells rows apart."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = ["\n\n".join(article_blocks(page)) for page in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(texts, pa.string())], ["page_id", "url", "host", "row", "text"])
+
+    keyed = pages.select("page_id", "url", F.xxhash64(host_of()).alias("host"), F.monotonically_increasing_id().alias("row"), F.coalesce("html", F.lit("")))
+    kind = pages.schema["page_id"].dataType.simpleString()
+    path = fresh_dir(pages.sparkSession, "articles")
+    texts = keyed.mapInArrow(extract, f"page_id {kind}, url string, host long, row long, text string")
+    texts.write.option("compression", "zstd").parquet(path)
+    return pages.sparkSession.read.schema(texts.schema).parquet(path)
+
+
+def host_boilerplate(texts: DataFrame, share: float, least_pages: int, length: int, chunk: tuple[int, int]) -> DataFrame:
+    """``host, common``: hashes of the runs of ``length`` tokens on more than ``share`` of a host's pages, and on ``least_pages``.
+
+    Equal articles of a host count as one page.
+    """
+    different = texts.where("text != ''").groupBy("host", F.xxhash64("text").alias("article"))
+    different = cut_lineage(different.agg(F.min("row").alias("row"), F.first(F.octet_length("text")).alias("bytes")))
+    total = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("bytes").alias("bytes")).where(F.col("pages") >= least_pages)
+    chunks = F.greatest(F.lit(1), F.least(F.ceil(F.col("bytes") / chunk[0]), F.floor(F.col("pages") / chunk[1]))).alias("chunks")
+    total = cut_lineage(total.select("host", "pages", chunks))
+    chosen = cut_lineage(lookup_join(different.select("host", "row"), total, "host", "inner", row_bytes=40).select("row", "chunks"))
+    streams = lookup_join(texts.select("row", "host", "text"), chosen, "row", "inner", row_bytes=40)
+
+    def search(part: pa.Table) -> pa.Table:
+        found = shared_passages(part.column("text"), share, length)
+        return pa.table({"host": pa.array(np.full(len(found), part.column("host")[0].as_py())), "passage": pa.array(found)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, hashes, _ in known_passages(batch.column(1), batch.column(2), length):
+                hashes = np.unique(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), batch.column(0)[i].as_py())), pa.array(hashes)], ["host", "passage"])
+
+    part = F.pmod(F.xxhash64("row"), "chunks").alias("part")
+    found = streams.select("host", "text", part).groupBy("host", "part").applyInArrow(search, "host long, passage long")
+    found = cut_lineage(found.groupBy("host").agg(F.collect_set("passage").alias("found")))
+    seen = with_passages(streams, found, "inner").select("host", "text", "found").mapInArrow(count, "host long, passage long")
+    seen = seen.groupBy("host", "passage").count().where(F.col("count") >= least_pages)
+    common = lookup_join(seen, total, "host", "inner", row_bytes=40).where(F.col("count") > share * F.col("pages"))
+    return cut_lineage(common.groupBy("host").agg(F.collect_list("passage").alias("common")))
+
+
+def with_passages(texts: DataFrame, passages: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the list of passages of their host."""
+    most = passages.agg(F.max(F.size(passages.columns[1]))).first()[0] or 0
+    return lookup_join(texts, passages, "host", how, row_bytes=most * 8 + 50)
+
+
+def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 3, length: int = 8, chunk: tuple[int, int] = CHUNK) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page (``page_id, url, html``).
 
     Blocks are joined by an empty line, white space within one becomes a space, ``text`` is empty if
-    there is none.  A block is dropped as boilerplate when suffixes that begin in it are found on more
-    than ``share`` of the host's pages and on ``least_pages`` at least.  Pages with equal article text
-    count as one there, so an article is not boilerplate for being copied.  Null html is empty; pages
-    with a null address form one host.
+    there is none.  Passages of ``length`` words or more that are on more than ``share`` of the host's pages,
+    and on ``least_pages`` at least, are cut out.  Pages with equal article text count as one there, so an
+    article is not boilerplate for being copied.  Null html is empty; pages with a null address form one
+    host; repeated rows stay; an empty table gives an empty result.
     """
     with_workers(pages.sparkSession)
-    keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host_of()).alias("host"))
+    texts = articles(pages)
+    rows = with_passages(texts, host_boilerplate(texts, share, least_pages, length, chunk), "left").select("page_id", "url", "text", "common")
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                blocks = [article_blocks(p) for p in part.column(1).to_pylist()]
-                each = [np.unique(suffix_starts(b, length, stretch)[0]).view(np.int64) for b in blocks]
-                article = [hashlib.blake2b("\n\n".join(b).encode("utf-8", "surrogatepass"), digest_size=16).digest() for b in blocks]
-                columns = [part.column(0), pa.array(article, pa.binary()), pa.array(each, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["host", "article", "starts"])
-
-    articles = keyed.select("host", "html").mapInArrow(starts, "host long, article binary, starts array<long>")
-    articles = cut_lineage(articles.dropDuplicates(["host", "article"]))
-    total = articles.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
-    begun = articles.select("host", F.explode("starts").alias("start")).groupBy("host", "start").agg(F.count(F.lit(1)).alias("n"))
-    common = begun.where(F.col("n") >= least_pages).join(total, "host").where(F.col("n") > share * F.col("pages"))
-    common = cut_lineage(common.groupBy("host").agg(F.collect_list("start").alias("common")))
-    most = (common.agg(F.max(F.size("common"))).first()[0] or 0) * 8 + 50
-    rows = lookup_join(keyed, common, "host", "left", row_bytes=most).select("page_id", "url", "html", "common")
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                out = [_unique_text(p, c, length, stretch) for p, c in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
-                columns = [part.column(0), part.column(1), pa.array(out, pa.string()), pa.array([len(t) for t in out], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
+            out = batch.column(2).to_pylist()
+            for i, _, covered in known_passages(batch.column(2), batch.column(3), length):
+                out[i] = without(out[i], covered)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.mapInArrow(texts, f"page_id {kind}, url string, text string, n_chars long")
-
-
-def _unique_text(page: str, common: list[int] | None, length: int, stretch: int) -> str:
-    blocks = article_blocks(page)
-    if common:
-        hashes, block = suffix_starts(blocks, length, stretch)
-        seen = np.isin(hashes.view(np.int64), common)
-        covered = np.bincount(block[seen], minlength=len(blocks)) > 0.5 * np.maximum(1, np.bincount(block, minlength=len(blocks)))
-        blocks = [b for b, c in zip(blocks, covered) if not c]
-    return "\n\n".join(blocks)
+    return rows.mapInArrow(cut, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
