@@ -244,23 +244,38 @@ def without(text: str, covered: np.ndarray) -> str:
     return "\n\n".join(blocks)
 
 
+def packed(text: str) -> tuple[bytes, int]:
+    """The text in compressed UTF-8, in which it is stored and shuffled, and its bytes before."""
+    data = text.encode()
+    return pa.compress(data, "zstd", asbytes=True), len(data)
+
+
+def unpacked(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+    data = (pa.decompress(t, n, "zstd", asbytes=True) if n else b"" for t, n in zip(texts.to_pylist(), sizes.to_pylist()))
+    return pa.array([d.decode() for d in data], pa.string())
+
+
 def host_of(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
 def articles(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, row, text``: every page's article, written to shared storage and read back; ``row`` tells rows apart."""
+    """``page_id, url, host, row, text, bytes``: every page's article, written to shared storage and read back.
+
+    ``row`` tells rows apart; ``text, bytes`` are the ``packed`` article.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(article_blocks(page)) for page in batch.column(4).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(texts, pa.string())], ["page_id", "url", "host", "row", "text"])
+            texts = [packed("\n\n".join(article_blocks(page))) for page in batch.column(4).to_pylist()]
+            columns = [*batch.columns[:4], pa.array([t for t, _ in texts], pa.binary()), pa.array([n for _, n in texts], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "row", "text", "bytes"])
 
     keyed = pages.select("page_id", "url", F.xxhash64(host_of()).alias("host"), F.monotonically_increasing_id().alias("row"), F.coalesce("html", F.lit("")))
     kind = pages.schema["page_id"].dataType.simpleString()
     path = fresh_dir(pages.sparkSession, "articles")
-    texts = keyed.mapInArrow(extract, f"page_id {kind}, url string, host long, row long, text string")
-    texts.write.option("compression", "zstd").parquet(path)
+    texts = keyed.mapInArrow(extract, f"page_id {kind}, url string, host long, row long, text binary, bytes long")
+    texts.write.parquet(path)
     return pages.sparkSession.read.schema(texts.schema).parquet(path)
 
 
@@ -269,28 +284,28 @@ def host_boilerplate(texts: DataFrame, share: float, least_pages: int, length: i
 
     Equal articles of a host count as one page.
     """
-    different = texts.where("text != ''").groupBy("host", F.xxhash64("text").alias("article"))
-    different = cut_lineage(different.agg(F.min("row").alias("row"), F.first(F.octet_length("text")).alias("bytes")))
+    different = texts.where("bytes > 0").groupBy("host", F.xxhash64("text").alias("article"))
+    different = cut_lineage(different.agg(F.min("row").alias("row"), F.first("bytes").alias("bytes")))
     total = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("bytes").alias("bytes")).where(F.col("pages") >= least_pages)
     chunks = F.greatest(F.lit(1), F.least(F.ceil(F.col("bytes") / chunk[0]), F.floor(F.col("pages") / chunk[1]))).alias("chunks")
     total = cut_lineage(total.select("host", "pages", chunks))
     chosen = cut_lineage(lookup_join(different.select("host", "row"), total, "host", "inner", row_bytes=40).select("row", "chunks"))
-    streams = lookup_join(texts.select("row", "host", "text"), chosen, "row", "inner", row_bytes=40)
+    streams = lookup_join(texts.select("row", "host", "text", "bytes"), chosen, "row", "inner", row_bytes=40)
 
     def search(part: pa.Table) -> pa.Table:
-        found = shared_passages(part.column("text"), share, length)
+        found = shared_passages(unpacked(part.column("text"), part.column("bytes")), share, length)
         return pa.table({"host": pa.array(np.full(len(found), part.column("host")[0].as_py())), "passage": pa.array(found)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, hashes, _ in known_passages(batch.column(1), batch.column(2), length):
+            for i, hashes, _ in known_passages(unpacked(batch.column(1), batch.column(2)), batch.column(3), length):
                 hashes = np.unique(hashes)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), batch.column(0)[i].as_py())), pa.array(hashes)], ["host", "passage"])
 
     part = F.pmod(F.xxhash64("row"), "chunks").alias("part")
-    found = streams.select("host", "text", part).groupBy("host", "part").applyInArrow(search, "host long, passage long")
+    found = streams.select("host", "text", "bytes", part).groupBy("host", "part").applyInArrow(search, "host long, passage long")
     found = cut_lineage(found.groupBy("host").agg(F.collect_set("passage").alias("found")))
-    seen = with_passages(streams, found, "inner").select("host", "text", "found").mapInArrow(count, "host long, passage long")
+    seen = with_passages(streams, found, "inner").select("host", "text", "bytes", "found").mapInArrow(count, "host long, passage long")
     seen = seen.groupBy("host", "passage").count().where(F.col("count") >= least_pages)
     common = lookup_join(seen, total, "host", "inner", row_bytes=40).where(F.col("count") > share * F.col("pages"))
     return cut_lineage(common.groupBy("host").agg(F.collect_list("passage").alias("common")))
@@ -313,12 +328,13 @@ def main_text(pages: DataFrame, share: float = 0.5, least_pages: int = 3, length
     """
     with_workers(pages.sparkSession)
     texts = articles(pages)
-    rows = with_passages(texts, host_boilerplate(texts, share, least_pages, length, chunk), "left").select("page_id", "url", "text", "common")
+    rows = with_passages(texts, host_boilerplate(texts, share, least_pages, length, chunk), "left").select("page_id", "url", "text", "bytes", "common")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = batch.column(2).to_pylist()
-            for i, _, covered in known_passages(batch.column(2), batch.column(3), length):
+            texts = unpacked(batch.column(2), batch.column(3))
+            out = texts.to_pylist()
+            for i, _, covered in known_passages(texts, batch.column(4), length):
                 out[i] = without(out[i], covered)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.string())], ["page_id", "url", "text"])
 
