@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ml import clusters, forecast, propensity
 from adtally.operators import fetch_log, framing, parse
-from adtally.plans import accounts, changes, client_days, loads, quality, reports, requests, runs, targeting
+from adtally.plans import accounts, changes, client_days, header_loads, loads, quality, reports, requests, runs, targeting
 from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
@@ -298,6 +298,11 @@ def competing_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return targeting.competing_keywords(_stats(spark, folder), tables.campaign_clients(spark, folder))
 
 
+def cross_negative_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative keywords that leave searches to a campaign's more specific phrases."""
+    return targeting.cross_negative_keywords(_stats(spark, folder))
+
+
 def ad_ctr_test(spark: SparkSession, folder: str) -> DataFrame:
     """Ads that draw clicks more or less often than the others of their group."""
     return targeting.ad_ctr_test(_stats(spark, folder))
@@ -458,6 +463,13 @@ def load_reports_replace(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_stored(spark, table)
 
 
+def load_reports_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the reports with unusual headers into a new stored table; return its rows."""
+    table = fresh_dir(spark, "stats")
+    header_loads.load_reports_by_header(spark, tables.report_lines(spark, folder), tables.report_files(spark, folder), table)
+    return stored.read_stored(spark, table)
+
+
 def merge_client_days(spark: SparkSession, folder: str) -> DataFrame:
     """Client-by-client corrections over a stored table that starts as ``ad_stats``."""
     table = _stored_copy(spark, folder)

@@ -47,6 +47,11 @@ def _first_fields(value: str, quote: str) -> Column:
     return F.when(F.length(value) > LONG_LINE, fields).otherwise(F.col(value))
 
 
+def split_fields(value: str, quote: str = '"') -> Column:
+    """A line's first 34 fields as text, in a struct that names them in stored order."""
+    return F.from_csv(_first_fields(value, quote), raw_schema_ddl(), _csv_options(quote))
+
+
 def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool = False) -> DataFrame:
     """Split data lines into the 34 fields, all text except ``Date``.
 
@@ -55,7 +60,7 @@ def parse_report_rows(data_lines: DataFrame, quote: str = '"', keep_value: bool
     their text exactly, white space and Unicode included.  ``keep_value``
     keeps the line itself as a last column.
     """
-    fields = F.from_csv(_first_fields("value", quote), raw_schema_ddl(), _csv_options(quote)).alias("f")
+    fields = split_fields("value", quote).alias("f")
     value = ["value"] if keep_value else []
     return data_lines.select(*KEY, parse_date(first_field("value")).alias("Date"), fields, *value).select(
         *KEY, "Date", *[F.col(f"f.`{n}`").alias(n) for n in COLUMN_NAMES[1:]], *value
@@ -151,15 +156,14 @@ def foreign_date_rows(parsed: DataFrame) -> DataFrame:
 # --- the same steps in DuckDB SQL, used by the tests --------------------------
 
 
-def parse_rows_sql(data_lines_sql: str = REPORT_DATA_LINES_SQL) -> str:
-    """DuckDB: split data lines into the 34 fields with the CSV quote rule.
+def fields_sql(data_lines_sql: str) -> str:
+    """DuckDB: split data lines into a list ``f`` of 34 fields with the CSV quote rule.
 
     A field starting with a double quote and ending with one (no quote
     inside) loses its quotes; a field whose opening quote is never closed on
     the line takes the rest of the line, tabs included, and later fields are
     NULL; any other field stays as written; empty fields are NULL.
     """
-    fields = ",\n       ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(COLUMN_NAMES) if i > 0)
     return f"""
 WITH dl AS ({data_lines_sql}),
 sp AS (SELECT *, string_split(value, chr(9)) AS parts FROM dl),
@@ -174,9 +178,17 @@ p AS (SELECT report_id, line_no, value,
               ELSE nullif(parts[i], '') END
          FOR i IN range(1, 35)] AS f
       FROM u)
+SELECT * FROM p
+"""
+
+
+def parse_rows_sql(data_lines_sql: str = REPORT_DATA_LINES_SQL) -> str:
+    """DuckDB: the 34 fields of data lines by position, the date parsed."""
+    fields = ",\n       ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(COLUMN_NAMES) if i > 0)
+    return f"""
 SELECT report_id, line_no, {date_sql("nullif(split_part(value, chr(9), 1), '')")} AS Date,
        {fields}
-FROM p
+FROM ({fields_sql(data_lines_sql)})
 """
 
 

@@ -72,6 +72,31 @@ def competing_keywords(stats: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def cross_negative_keywords(stats: DataFrame) -> DataFrame:
+    """For each general phrase of a campaign, the words that would leave searches to its more specific phrases.
+
+    A word is such a negative if the campaign also has the phrase with just this word added, and that phrase excludes
+    nothing that the general one does not.  Each specific phrase looks up the phrases that lack one of its words, so
+    phrases are never compared pair by pair.  Phrases with quotes, brackets or ``!`` match only certain word forms or
+    orders and are left out.
+    """
+    phrase = keyword_normal_form("Criterion").alias("criterion")
+    keywords = stats.where("CriterionType = 'KEYWORD' AND CampaignId IS NOT NULL AND Criterion IS NOT NULL").select("CampaignId", phrase).distinct()
+    parts = F.split("criterion", " ")
+    words = F.transform(F.filter(parts, lambda p: ~p.startswith("-")), lambda p: F.replace(p, F.lit("+"), F.lit("")))
+    minus = F.transform(F.filter(parts, lambda p: p.startswith("-")), lambda p: F.ltrim(p, F.lit("-")))
+    sets = [F.array_sort(F.array_distinct(F.filter(a, lambda w: w != ""))).alias(n) for a, n in ((words, "words"), (minus, "minus"))]
+    phrases = keywords.where(~F.col("criterion").rlike(r'["\[\]!]')).select("CampaignId", "criterion", *sets).where(F.size("words") > 0)
+    # Phrases that differ only in order or repetition are one here.
+    specific = phrases.where(F.size("words") > 1).select("CampaignId", "words", F.col("minus").alias("excluded")).distinct()
+    specific = specific.select("CampaignId", "words", "excluded", F.explode("words").alias("negative"))
+    specific = specific.select("CampaignId", F.array_remove("words", F.col("negative")).alias("words"), "excluded", "negative")
+    found = phrases.join(specific, ["CampaignId", "words"]).where(
+        ~F.array_contains("minus", F.col("negative")) & (F.size(F.array_except("excluded", "minus")) == 0)
+    )
+    return found.groupBy("CampaignId", "criterion").agg(F.array_sort(F.collect_set("negative")).alias("negatives"))
+
+
 def ad_ctr_test(stats: DataFrame) -> DataFrame:
     """Each ad's click rate against that of the other ads of its group and network, by a two-proportion z-test."""
     complete = F.col("AdGroupId").isNotNull() & F.col("AdId").isNotNull() & F.col("Impressions").isNotNull() & F.col("Clicks").isNotNull()
@@ -118,6 +143,21 @@ SELECT client_login, criterion, count(DISTINCT Date)::BIGINT AS overlap_days, li
 FROM r JOIN d USING (client_login, criterion, Date) GROUP BY 1, 2
 """
 
+CROSS_NEGATIVE_KEYWORDS_SQL = r"""
+WITH k AS (
+  SELECT DISTINCT CampaignId, trim(regexp_replace(lower(Criterion), '\s+', ' ', 'g')) AS criterion
+  FROM ad_stats WHERE CriterionType = 'KEYWORD' AND CampaignId IS NOT NULL AND Criterion IS NOT NULL),
+p AS (
+  SELECT CampaignId, criterion, string_split(criterion, ' ') AS parts,
+         list_distinct(list_filter(list_transform(list_filter(parts, lambda x: NOT starts_with(x, '-')), lambda x: replace(x, '+', '')), lambda x: x <> '')) AS w,
+         list_distinct(list_filter(list_transform(list_filter(parts, lambda x: starts_with(x, '-')), lambda x: ltrim(x, '-')), lambda x: x <> '')) AS m
+  FROM k WHERE NOT regexp_matches(criterion, '["\[\]!]') AND len(w) > 0),
+n AS (
+  SELECT p.CampaignId, p.criterion, p.m, list_filter(q.w, lambda x: NOT list_contains(p.w, x))[1] AS negative
+  FROM p JOIN p q ON p.CampaignId = q.CampaignId AND len(q.w) = len(p.w) + 1 AND list_has_all(q.w, p.w) AND list_has_all(p.m, q.m))
+SELECT CampaignId, criterion, list_sort(list(DISTINCT negative)) AS negatives FROM n WHERE NOT list_contains(m, negative) GROUP BY ALL
+"""
+
 AD_CTR_TEST_SQL = """
 WITH a AS (
   SELECT AdGroupId, AdNetworkType AS network, AdId, sum(Impressions)::BIGINT AS n1, sum(Clicks)::BIGINT AS x1

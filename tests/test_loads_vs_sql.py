@@ -7,12 +7,13 @@ import os
 import pytest
 
 from adtally import jobs
-from adtally.plans import changes, client_days, loads, reports
+from adtally.plans import changes, client_days, header_loads, loads, reports
 from tests.oracle import assert_same
 
 CASES = {
     "load_reports": loads.LOAD_REPORTS_SQL,
     "load_reports_replace": loads.LOAD_REPORTS_REPLACE_SQL,
+    "load_reports_by_header": header_loads.LOAD_REPORTS_BY_HEADER_SQL,
     "merge_client_days": client_days.MERGE_CLIENT_DAYS_SQL,
     "table_change_feed": changes.TABLE_CHANGE_FEED_SQL,
     "load_reports_strict": loads.LOAD_REPORTS_STRICT_SQL,

@@ -44,6 +44,7 @@ CASES = {
     "duplicate_load_check": quality.DUPLICATE_LOAD_CHECK_SQL,
     "keyword_term_performance": targeting.KEYWORD_TERM_PERFORMANCE_SQL,
     "competing_keywords": targeting.COMPETING_KEYWORDS_SQL,
+    "cross_negative_keywords": targeting.CROSS_NEGATIVE_KEYWORDS_SQL,
     "ad_ctr_test": targeting.AD_CTR_TEST_SQL,
     "campaign_budget_pacing": accounts.CAMPAIGN_BUDGET_PACING_SQL,
     "cost_change_drivers": accounts.COST_CHANGE_DRIVERS_SQL,

@@ -44,3 +44,13 @@ def test_overlaps_are_found_within_a_client_and_day(spark):
     clients = spark.createDataFrame([(1, "a"), (2, "b")], "campaign_id long, client_login string")
     found = targeting.competing_keywords(stats(spark, rows), clients).select("client_login", "criterion", "overlap_days", "ad_groups", F.col("clicks")).collect()
     assert [tuple(r) for r in found] == [("a", "red shoes", 1, [1, 2], 2)]
+
+
+def test_negatives_leave_searches_to_specific_phrases(spark):
+    phrases = {
+        1: ["Shoes", "red  +shoes", "shoes blue -cheap", "shoes -green", "green shoes", "red shoes sale", '"shoes old"', "shoes -cheap", "-- -a"],
+        2: ["shoes new"],
+    }
+    rows = [{"CampaignId": c, "Criterion": p, "CriterionType": "KEYWORD"} for c, ps in phrases.items() for p in [*ps, ps[0]]]
+    found = {r.criterion: r.negatives for r in targeting.cross_negative_keywords(stats(spark, rows)).collect()}
+    assert found == {"shoes": ["green", "red"], "shoes -green": ["red"], "red +shoes": ["sale"], "shoes -cheap": ["blue", "green", "red"]}
