@@ -20,7 +20,7 @@ from adtally.plans import performance as perf
 from adtally.schema import stored_schema
 from adtally.sources import landing, stored, tables
 from adtally.sources.workspace import fresh_dir
-from adtally.streaming import fetch_windows, landed
+from adtally.streaming import budget_alerts, fetch_windows, landed
 
 log = logging.getLogger(__name__)
 
@@ -547,6 +547,22 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_stored(spark, table)
 
 
+def budget_overrun_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing listing into a stored table that starts as ``ad_stats``, and into alerts on overrun budgets."""
+    alerts = fresh_dir(spark, "alerts")
+    q = budget_alerts.budget_overrun_alerts(
+        _stream_table(spark, folder, "report_files"),
+        tables.report_lines(spark, folder),
+        tables.campaign_budgets(spark, folder),
+        _stored_copy(spark, folder),
+        alerts,
+        fresh_dir(spark, "registry"),
+        fresh_dir(spark, "checkpoint"),
+    )
+    q.awaitTermination()
+    return budget_alerts.read_alerts(spark, alerts)
+
+
 def streaming_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing listing into a spend table per day and campaign."""
     path = fresh_dir(spark, "daily-spend")

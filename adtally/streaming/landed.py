@@ -103,10 +103,10 @@ def _format(path: str) -> str:
     return "orc" if path.rstrip("/").endswith("/base") else "parquet"
 
 
-def _empty_days(spark: SparkSession, path: str, days: list, schema: StructType, file_format: str) -> None:
-    """Give each of these days a file of zero rows in place of its rows."""
-    for day in days:
-        spark.createDataFrame([], schema).write.mode("overwrite").format(file_format).save(f"{path}/Date={day}")
+def empty_partitions(spark: SparkSession, path: str, values: list, schema: StructType, file_format: str, column: str = "Date") -> None:
+    """Give each of these days, or other values of the partition column, a file of zero rows in place of its rows."""
+    for value in values:
+        spark.createDataFrame([], schema).write.mode("overwrite").format(file_format).save(f"{path}/{column}={value}")
 
 
 def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Sink:
@@ -157,7 +157,7 @@ def stored_table_sink(table: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
         restore = [d for d in days if d not in loaded_days and d in saved]
         kept = _days_in(spark, base_path) if restore else set()
         stored_columns = StructType([f for f in stored_schema() if f.name != "Date"])
-        _empty_days(spark, table, [d for d in restore if d not in kept], stored_columns, "orc")
+        empty_partitions(spark, table, [d for d in restore if d not in kept], stored_columns, "orc")
         if kept.intersection(restore):
             base_schema = stored_schema().add("batch", LongType())
             base = spark.read.schema(base_schema).orc(base_path).where(F.col("Date").isin(restore))
@@ -190,7 +190,7 @@ def daily_spend_sink(path: str) -> Sink:
         )
         filled = {r["Date"] for r in spend.select("Date").distinct().collect()}
         emptied = [d for d in days if d is not None and d not in filled]
-        _empty_days(spark, path, emptied, spend.drop("Date").schema, "parquet")
+        empty_partitions(spark, path, emptied, spend.drop("Date").schema, "parquet")
 
     return write
 

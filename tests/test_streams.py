@@ -13,12 +13,13 @@ from adtally import jobs
 from adtally.plans import loads
 from adtally.schema import BANNER_TEXT, HEADER_LINE
 from adtally.sources import landing, stored, tables
-from adtally.streaming import fetch_windows, landed
+from adtally.streaming import budget_alerts, fetch_windows, landed
 from tests.oracle import assert_same, spark_rows
 
 CASES = {
     "incremental_load": landed.INCREMENTAL_LOAD_SQL,
     "streaming_daily_spend": landed.STREAMING_DAILY_SPEND_SQL,
+    "budget_overrun_alerts": budget_alerts.BUDGET_OVERRUN_ALERTS_SQL,
     "fetch_error_windows": fetch_windows.FETCH_ERROR_WINDOWS_SQL,
 }
 
@@ -228,3 +229,18 @@ def test_daily_spend_drops_a_superseded_delivery(spark):
     landed.streaming_daily_spend(stream, lines, spend, registry, checkpoint).awaitTermination()
     assert landed.read_daily_spend(spark, spend).count() == 0
     assert os.path.isdir(os.path.join(spend, "Date=2031-01-05"))
+
+
+def test_a_corrected_report_takes_its_budget_alert_back(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-alerts-")
+    day = dt.date(2031, 1, 5)
+    lines, listing, _ = _delivery_then_one_without_dates(spark, day, scratch)
+    budgets = spark.createDataFrame([(1, day.replace(day=1), 150), (2, day.replace(day=1), 0)], "campaign_id long, month date, budget long")
+    alerts, registry = os.path.join(scratch, "alerts"), os.path.join(scratch, "reg")
+    sink = budget_alerts.alert_sink(os.path.join(scratch, "stats"), alerts, budgets)
+    first, second = (listing.where(F.col("report_id").endswith(name)) for name in ("/r.tsv", "fix1.tsv"))
+    for _ in range(2):  # a replayed batch changes nothing
+        landed.process_landed_batch(first, 0, lines, registry, sink)
+        assert [tuple(r) for r in budget_alerts.read_alerts(spark, alerts).collect()] == [(1, day.replace(day=1), 150, day, 200)]
+    landed.process_landed_batch(second, 1, lines, registry, sink)
+    assert budget_alerts.read_alerts(spark, alerts).count() == 0
