@@ -19,6 +19,7 @@ from adtally.operators.fetch_log import WAITING, attempt_log_sql, classify_attem
 # How late a log row may arrive, plus one hour of margin.
 LATENESS = "25 hours"
 OK_OUTCOMES = ("ready",) + WAITING
+WINDOWS = "client_login string, window_start timestamp, attempts bigint, failures bigint, batch bigint"
 
 
 def failure_windows(responses: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def start_failure_windows(
 def read_failure_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """Current counts per (client, hour) with at least one failure."""
     latest = (
-        spark.read.parquet(out_path)
+        spark.read.schema(WINDOWS).parquet(out_path)
         .groupBy("client_login", "window_start")
         .agg(F.max_by(F.struct("attempts", "failures"), F.col("batch")).alias("v"))
     )

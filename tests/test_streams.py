@@ -14,7 +14,7 @@ from adtally.plans import loads
 from adtally.schema import BANNER_TEXT, HEADER_LINE
 from adtally.sources import landing, stored, tables
 from adtally.streaming import budget_alerts, fetch_windows, landed
-from tests.oracle import assert_same, spark_rows
+from tests.oracle import TABLES, assert_same, spark_rows
 
 CASES = {
     "incremental_load": landed.INCREMENTAL_LOAD_SQL,
@@ -31,6 +31,21 @@ def test_stream_final_result_matches_sql(spark, name, scale):
     assert_same(getattr(jobs, name)(spark, folder), folder, CASES[name])
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_streams_read_tables_kept_as_folders_of_files(spark, sf0001, tmp_path, name):
+    for table in TABLES:
+        rows = tables.read_table(spark, sf0001, table)
+        rows.repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same(getattr(jobs, name)(spark, str(tmp_path)), sf0001, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["fetch_error_windows"])
+def test_streams_without_input_give_no_rows(spark, sf0001, tmp_path, name):
+    for table in TABLES:
+        tables.read_table(spark, sf0001, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert getattr(jobs, name)(spark, str(tmp_path)).count() == 0
+
+
 def _split_by(spark, df, order_col, parts, out_dir, name):
     """Write ``df`` as ``parts`` files in ``order_col`` order, oldest first."""
     rows = df.orderBy(order_col).collect()
