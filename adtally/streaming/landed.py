@@ -39,6 +39,7 @@ from adtally.sources.stored import MAX_ROWS_PER_FILE, read_stored, write_partiti
 from adtally.sources.workspace import shared_root
 
 REGISTRY_COLUMNS = ["report_id", "client_login", "report_date", "landed_at", "status", "declared_rows", "actual_rows"]
+DAILY_SPEND = "CampaignId bigint, cost bigint, clicks bigint, impressions bigint, Date date"
 
 
 def read_registry(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
@@ -239,12 +240,13 @@ def streaming_daily_spend(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep spend per day and campaign current as reports land."""
+    # So that the spend can be read before any report counts.
+    files_stream.sparkSession.createDataFrame([], DAILY_SPEND).write.mode("ignore").partitionBy("Date").parquet(spend_path)
     return start_landed_stream(files_stream, lines, registry_path, checkpoint, daily_spend_sink(spend_path), available_now)
 
 
 def read_daily_spend(spark: SparkSession, path: str) -> DataFrame:
-    schema = "CampaignId bigint, cost bigint, clicks bigint, impressions bigint, Date date"
-    return spark.read.schema(schema).parquet(path).select("Date", "CampaignId", "cost", "clicks", "impressions")
+    return spark.read.schema(DAILY_SPEND).parquet(path).select("Date", "CampaignId", "cost", "clicks", "impressions")
 
 
 # --- final results in DuckDB SQL, used by the tests ---------------------------

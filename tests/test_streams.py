@@ -39,7 +39,7 @@ def test_streams_read_tables_kept_as_folders_of_files(spark, sf0001, tmp_path, n
     assert_same(getattr(jobs, name)(spark, str(tmp_path)), sf0001, CASES[name])
 
 
-@pytest.mark.parametrize("name", ["fetch_error_windows"])
+@pytest.mark.parametrize("name", ["fetch_error_windows", "streaming_daily_spend"])
 def test_streams_without_input_give_no_rows(spark, sf0001, tmp_path, name):
     for table in TABLES:
         tables.read_table(spark, sf0001, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
