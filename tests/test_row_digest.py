@@ -7,6 +7,7 @@ import re
 from adtally.functions.digests import row_digest
 from adtally.plans.performance import campaign_daily_spend, unique_rows
 from adtally.schema import COLUMN_NAMES, stored_schema
+from adtally.sources.stored import duplicate_days
 
 
 def _row(**values):
@@ -28,6 +29,7 @@ def test_digest_is_the_same_for_identical_rows_only(spark):
 
 def test_unused_texts_are_not_shuffled(spark):
     rows = spark.createDataFrame(ALIKE, stored_schema())
-    plan = campaign_daily_spend(rows)._jdf.queryExecution().executedPlan().toString()
-    keys = [line for line in plan.splitlines() if re.search(r"Aggregate\(", line)]
-    assert keys and not any("Placement" in line or "Criterion" in line for line in keys)
+    for result in (campaign_daily_spend(rows), duplicate_days(rows)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        keys = [line for line in plan.splitlines() if re.search(r"Aggregate\(", line)]
+        assert keys and not any("Placement" in line or "Criterion" in line for line in keys)
