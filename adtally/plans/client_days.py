@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.casts import first_field, parse_date
+from adtally.functions.digests import row_digest
 from adtally.operators.framing import report_audit, report_data_lines
 from adtally.operators.parse import PARSE_REPORT_DATE_SQL
 from adtally.plans.loads import COUNTED_REPORTS_SQL, REPLACE_MODE_ROWS_SQL, LoadOutcome, latest_per_client_day, loaded_rows, write_audit
@@ -30,19 +31,21 @@ def rows_to_keep(stored: DataFrame, loaded: DataFrame, client_days: DataFrame, c
     identical to a loaded row.  Other rows without a campaign stay.
     """
     owner = clients.select(F.col("campaign_id").alias("CampaignId"), "client_login")
-    owned = stored.join(owner, "CampaignId", "left").join(client_days, ["client_login", "Date"], "left_anti")
+    owned = stored.join(owner, "CampaignId", "left").join(_written(client_days), ["client_login", "Date"], "left_anti")
     # Only rows without a client carry the campaign into the second join, so one large campaign isn't one task.
     orphan = F.when(F.col("client_login").isNull(), F.col("CampaignId"))
-    campaigns = loaded.select(F.col("CampaignId").alias("orphan"), "Date").distinct()
+    campaigns = _written(loaded.select(F.col("CampaignId").alias("orphan"), "Date").distinct())
     owned = owned.withColumn("orphan", orphan).join(campaigns, ["orphan", "Date"], "left_anti").select(*COLUMN_NAMES)
-    # A hash of the whole row spreads the comparison; the columns themselves decide it.
-    new = loaded.select(F.xxhash64(*COLUMN_NAMES).alias("row_hash"), F.struct(*COLUMN_NAMES).alias("row"))
-    old = owned.withColumn("old_hash", F.xxhash64(*COLUMN_NAMES))
-    same = [F.col(c).eqNullSafe(F.col(f"row.{c}")) for c in COLUMN_NAMES]
-    condition = F.col("old_hash") == F.col("row_hash")
-    for c in same:
-        condition = condition & c
-    return old.join(new, condition, "left_anti").select(*COLUMN_NAMES)
+    digest = row_digest().alias("digest")
+    identical = _written(owned.select(digest).join(loaded.select(digest), "digest", "left_semi").distinct())
+    return owned.select("*", digest).join(identical, "digest", "left_anti").select(*COLUMN_NAMES)
+
+
+def _written(keys: DataFrame) -> DataFrame:
+    """The same rows from a new folder: Spark then knows their size, and need not shuffle stored rows to meet a few keys."""
+    path = fresh_dir(keys.sparkSession, "merge-keys")
+    keys.write.parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
 
 
 def merge_client_days(
@@ -86,7 +89,8 @@ def merge_client_days(
         merged = loaded
     merged_path = fresh_dir(spark, "merge-days")
     write_partitioned(merged, merged_path, max_rows_per_file=max_rows_per_file)
-    write_partitioned(read_stored(spark, merged_path), table, "replace", max_rows_per_file)
+    # The files hold whole days already.
+    write_partitioned(read_stored(spark, merged_path), table, "replace", max_rows_per_file, rebalance=False)
     return outcome
 
 
