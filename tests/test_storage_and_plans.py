@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import framing
 from adtally.plans import loads
+from adtally.schema import COLUMN_NAMES, stored_schema
 from adtally.sources import stored, tables
 
 
@@ -88,3 +90,19 @@ def test_repair_rewrites_only_days_with_repeats(spark, sf001):
     assert stored.duplicate_days(fixed).count() == 0
     per_file = spark.read.orc(table).groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 1000
+
+
+def test_texts_are_moved_as_one_column_and_stored_unchanged(spark):
+    # Made-up texts that are awkward to quote, and missing ones.
+    texts = [None, "", "null", '"', "\\", "a,b", "[1]", "\t\r\n\x00\x01", " \u2028\x7f ", "Цветы 😀", "x" * 100_000]
+    day = datetime.date(2024, 3, 1)
+    rows = [tuple({"Date": day, "Criterion": t, "Slot": t, "Cost": i}.get(c) for c in COLUMN_NAMES) for i, t in enumerate(texts)]
+    stats = spark.createDataFrame(rows, stored_schema())
+    moved = stored.rebalanced_by_day(stats)
+    child = moved._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1].splitlines()[1]
+    assert "AS texts#" in child
+    table = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    stored.write_partitioned(stats, table)
+    back = stored.read_stored(spark, table)
+    assert moved.schema == back.schema == stats.schema
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[COLUMN_NAMES.index("Cost")]) == rows
