@@ -24,6 +24,7 @@ ALIKE = [
 def test_digest_is_the_same_for_identical_rows_only(spark):
     rows = spark.createDataFrame(ALIKE * 2, stored_schema())
     assert rows.select(row_digest()).distinct().count() == len(ALIKE)
+    assert {len(digest) for (digest,) in rows.select(row_digest()).collect()} == {16}
     assert sorted(map(str, unique_rows(rows).collect())) == sorted(map(str, rows.distinct().collect()))
 
 
