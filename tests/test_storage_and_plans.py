@@ -106,3 +106,9 @@ def test_texts_are_moved_as_one_column_and_stored_unchanged(spark):
     back = stored.read_stored(spark, table)
     assert moved.schema == back.schema == stats.schema
     assert sorted(map(tuple, back.collect()), key=lambda r: r[COLUMN_NAMES.index("Cost")]) == rows
+
+
+def test_bytes_that_are_not_utf8_are_stored_unchanged(spark, sf0001):
+    # A made-up damaged text.
+    damaged = tables.ad_stats(spark, sf0001).limit(3).withColumn("Slot", F.unhex(F.lit("61FF62")).cast("string"))
+    assert {r[0] for r in stored.rebalanced_by_day(damaged).select(F.hex("Slot")).collect()} == {"61FF62"}
